@@ -180,7 +180,7 @@ def test_firm_client_breakdown(spark):
     rows += [("k", 100, "Lonely", 2, "x", None, "UNKNOWN")]
     df = spark.createDataFrame(rows, "keyword string, pos int, law_firm string, firm_rank int,"
                                      " lifecycle_category string, filing_date date, company string")
-    got = sorted((r.law_firm, r.segment_no, r.segment, r.count, r.offset, r.major)
+    got = sorted((r.law_firm, r.segment_no, r.segment, r["count"], r.offset, r.major)
                  for r in A.firm_client_breakdown(df).collect())
     assert got == [("Firm", 1, "Acme", 12, 0, True), ("Firm", 2, "Beta", 6, 12, True),
                    ("Firm", 3, "Cora", 1, 18, False), ("Firm", 4, "Others/Unknown", 6, 19, True),
