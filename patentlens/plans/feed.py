@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from patentlens.operators.corpus import corpus
 from patentlens.operators.numbering import number_within_groups
 from patentlens.operators.search import match_targets, newest_first
-from patentlens.session import materialize
+from patentlens.session import materialize, stored_table
 from patentlens.sources.raw import RawTables, read_raw
 from patentlens.sources.watchlists import read_watch_targets
 
@@ -45,9 +45,12 @@ class Feed:
 
     @cached_property
     def corpus(self) -> DataFrame:
-        """The current-state corpus, written once to the shared folder since
-        the search and the joins after it both read it."""
-        return materialize(corpus(self.raw.app_records, self.raw.search_pages, CORPUS_PAYLOAD), "corpus")
+        """The current-state corpus as a stored table under the shared
+        folder: built once per version of the feed tables, then read by every
+        search and join instead of being derived again."""
+        inputs = [f"{self.folder.rstrip('/')}/{n}.parquet" for n in ("app_records", "search_pages")]
+        return stored_table(lambda: corpus(self.raw.app_records, self.raw.search_pages, CORPUS_PAYLOAD),
+                            self.spark, "corpus", inputs)
 
     def hits(self, kinds: list[str] | None = None, limit: int | None = None) -> DataFrame:
         """(kind, target, description, pos, app_number, record_id, filing_date),

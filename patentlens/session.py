@@ -73,3 +73,48 @@ def materialize(df, purpose: str):
     df.write.mode("errorifexists").parquet(path)
     from patentlens.sources.raw import spread
     return spread(spark.read.parquet(path))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification
+    times), so a derived table can be reused exactly while its inputs are
+    unchanged."""
+    import hashlib
+    h = hashlib.sha256()
+    for path in paths:
+        fs, p, _ = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode())
+    return h.hexdigest()[:24]
+
+
+def stored_table(df_builder, spark: SparkSession, name: str, inputs: list[str]):
+    """Read the committed copy of a derived table for these inputs, or build
+    it with ``df_builder()``, write it under the shared folder and commit it.
+
+    Each writer uses its own attempt folder and commits with a marker file
+    written last, so concurrent or interrupted builds never expose a partial
+    table.
+    """
+    from patentlens.sources.raw import spread
+    base = f"{shared_dir(spark)}/patentlens/stored/{name}/{input_fingerprint(spark, inputs)}"
+    fs, p, jvm = _fs(spark, base)
+    if fs.exists(p):
+        for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_COMMITTED")):
+                return spread(spark.read.parquet(st.getPath().toString()))
+    attempt = f"{base}/{uuid.uuid4().hex}"
+    df_builder().write.mode("errorifexists").parquet(attempt)
+    fs.create(jvm.org.apache.hadoop.fs.Path(attempt, "_COMMITTED"), True).close()
+    return spread(spark.read.parquet(attempt))
