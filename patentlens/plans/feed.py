@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from patentlens.operators.corpus import corpus
 from patentlens.operators.numbering import number_within_groups
 from patentlens.operators.search import match_targets, newest_first
-from patentlens.session import materialize, stored_table
+from patentlens.session import stored_table
 from patentlens.sources.raw import RawTables, read_raw
 from patentlens.sources.watchlists import read_watch_targets
 
@@ -48,18 +48,39 @@ class Feed:
         """The current-state corpus as a stored table under the shared
         folder: built once per version of the feed tables, then read by every
         search and join instead of being derived again."""
-        inputs = [f"{self.folder.rstrip('/')}/{n}.parquet" for n in ("app_records", "search_pages")]
         return stored_table(lambda: corpus(self.raw.app_records, self.raw.search_pages, CORPUS_PAYLOAD),
-                            self.spark, "corpus", inputs)
+                            self.spark, "corpus", self._inputs("app_records", "search_pages"))
+
+    def _inputs(self, *names: str) -> list[str]:
+        return [f"{self.folder.rstrip('/')}/{n}.parquet" for n in names]
+
+    @cached_property
+    def all_hits(self) -> DataFrame:
+        """Every hit of every target, numbered newest first per target, as a
+        stored table: one search pass per version of the feed and watch
+        lists, read by every search, table and report."""
+        def build() -> DataFrame:
+            matches = match_targets(self.corpus, self.targets)
+            described = matches.join(F.broadcast(self.targets.select("kind", "target", "description")),
+                                     ["kind", "target"])
+            numbered = number_within_groups(described, ["kind", "target"], newest_first())
+            return numbered.select("kind", "target", "description", "pos", "app_number", "record_id",
+                                   "filing_date")
+        return stored_table(build, self.spark, "hits",
+                            self._inputs("app_records", "search_pages", "watch_targets"))
 
     def hits(self, kinds: list[str] | None = None, limit: int | None = None) -> DataFrame:
         """(kind, target, description, pos, app_number, record_id, filing_date),
-        numbered newest first per target; ``limit`` keeps ``pos < limit``."""
-        targets = self.targets if kinds is None else self.targets.where(F.col("kind").isin(kinds))
-        matches = match_targets(self.corpus, targets)
-        described = matches.join(F.broadcast(targets.select("kind", "target", "description")), ["kind", "target"])
-        numbered = number_within_groups(described, ["kind", "target"], newest_first(), limit=limit)
-        return numbered.select("kind", "target", "description", "pos", "app_number", "record_id", "filing_date")
+        numbered newest first per target; ``limit`` keeps ``pos < limit``.
+
+        Numbering is per target, so a capped search of some kinds is the
+        full numbering filtered on kind and position."""
+        out = self.all_hits
+        if kinds is not None:
+            out = out.where(F.col("kind").isin(kinds))
+        if limit is not None:
+            out = out.where(F.col("pos") < limit)
+        return out
 
     def hit_rows(self, kind: str, limit: int | None = None, columns: list[str] | None = None) -> DataFrame:
         """Hits of one kind joined to the corpus columns they need."""
@@ -72,17 +93,15 @@ class Feed:
         from patentlens.operators.technology import load_vocabulary
         return load_vocabulary(self.raw.tech_terms)
 
-    # Processed tables, built once per feed and written to the shared folder
-    # when several outputs read them.
-    def table(self, kind: str, materialized: bool = False) -> DataFrame:
+    # Processed tables, stored once per version of the feed tables: every
+    # report, ranking and dashboard of a kind reads the same stored table.
+    def table(self, kind: str) -> DataFrame:
         from patentlens.plans import pipelines as P
-        key = f"_table_{kind}_{materialized}"
+        key = f"_table_{kind}"
         if key not in self.__dict__:
             build = {"company": P.company_table, "keyword": P.keyword_table, "cpc": P.cpc_table,
                      "firm": P.firm_table}[kind]
-            df = build(self)
-            # Tables carrying resolved names are always written once: the
-            # resolvers are the costly part and every reader reuses them.
-            keep = materialized or kind in ("keyword", "firm")
-            self.__dict__[key] = materialize(df, f"table_{kind}") if keep else df
+            self.__dict__[key] = stored_table(
+                lambda: build(self), self.spark, f"table_{kind}",
+                self._inputs("app_records", "search_pages", "watch_targets", "tech_terms"))
         return self.__dict__[key]

@@ -246,8 +246,8 @@ def owner_portfolio_health(spark: SparkSession, folder: str, as_of: dt.date = DE
 # ---------------------------------------------------------------------------
 
 
-def _company(spark, folder, materialized=False):
-    return Feed(spark, folder).table("company", materialized)
+def _company(spark, folder):
+    return Feed(spark, folder).table("company")
 
 
 def portfolio_health(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -255,7 +255,7 @@ def portfolio_health(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_
 
 
 def counsel_of_record(spark: SparkSession, folder: str) -> DataFrame:
-    return A.counsel_of_record(_company(spark, folder, True))
+    return A.counsel_of_record(_company(spark, folder))
 
 
 def status_mix_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,12 +283,12 @@ def filing_date_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def diligence_memo(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    rows = _company(spark, folder, True)
+    rows = _company(spark, folder)
     return RP.diligence_memo(A.portfolio_health(rows, as_of), A.counsel_of_record(rows), A.status_mix_raw(rows), as_of)
 
 
 def dashboard_company(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _company(spark, folder, True)
+    rows = _company(spark, folder)
     return D.company_dashboard(A.lifecycle_mix(rows),
                                A.filings_by_year_status(rows, "target_company", "business_category", True),
                                A.top_firms_company(rows))
@@ -299,8 +299,8 @@ def dashboard_company(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _keyword(spark, folder, materialized=False):
-    return Feed(spark, folder).table("keyword", materialized)
+def _keyword(spark, folder):
+    return Feed(spark, folder).table("keyword")
 
 
 def in_house_by_company(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,17 +312,17 @@ def top_external_firms(spark: SparkSession, folder: str, k: int = 5) -> DataFram
 
 
 def top_firm_cases(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    ih = A.in_house_by_company(_keyword(spark, folder, True))
+    ih = A.in_house_by_company(_keyword(spark, folder))
     return A.top_firm_cases(ih, k).drop("company")
 
 
 def firm_status_matrix(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    ih = A.in_house_by_company(_keyword(spark, folder, True))
+    ih = A.in_house_by_company(_keyword(spark, folder))
     return A.firm_status_matrix(A.top_firm_cases(ih, k))
 
 
 def firm_client_breakdown(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    ih = A.in_house_by_company(_keyword(spark, folder, True))
+    ih = A.in_house_by_company(_keyword(spark, folder))
     return A.firm_client_breakdown(A.top_firm_cases(ih, k))
 
 
@@ -335,7 +335,7 @@ def top_companies_keyword(spark: SparkSession, folder: str, k: int = 5) -> DataF
 
 
 def dashboard_keyword(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _keyword(spark, folder, True)
+    rows = _keyword(spark, folder)
     cases = A.top_firm_cases(A.in_house_by_company(rows), 5)
     return D.keyword_dashboard(A.filings_by_year_status(rows, "keyword", "lifecycle_category", True),
                                A.top_companies_keyword(rows), A.firm_status_matrix(cases),
@@ -347,8 +347,8 @@ def dashboard_keyword(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _cpc(spark, folder, materialized=False):
-    return Feed(spark, folder).table("cpc", materialized)
+def _cpc(spark, folder):
+    return Feed(spark, folder).table("cpc")
 
 
 def top_companies_cpc(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -364,12 +364,12 @@ def filing_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landscape_report(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _cpc(spark, folder, True)
+    rows = _cpc(spark, folder)
     return RP.landscape_report(rows, A.top_companies_cpc(rows), A.top_firms_cpc(rows))
 
 
 def dashboard_cpc(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _cpc(spark, folder, True)
+    rows = _cpc(spark, folder)
     return D.cpc_dashboard(A.top_companies_cpc(rows), A.top_firms_cpc(rows), A.filing_trend(rows))
 
 
@@ -378,8 +378,8 @@ def dashboard_cpc(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _firm(spark, folder, materialized=False):
-    return Feed(spark, folder).table("firm", materialized)
+def _firm(spark, folder):
+    return Feed(spark, folder).table("firm")
 
 
 def tech_area_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -395,7 +395,7 @@ def top_clients_firm(spark: SparkSession, folder: str, k: int = 7) -> DataFrame:
 
 
 def dashboard_firm(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _firm(spark, folder, True)
+    rows = _firm(spark, folder)
     return D.firm_dashboard(A.tech_area_mix(rows),
                             A.filings_by_year_status(rows, "target_firm", "pipeline_status", False),
                             A.top_clients_firm(rows))

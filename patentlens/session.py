@@ -99,6 +99,11 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:24]
 
 
+# Session setting naming the set of stored tables to use.  Jobs that share a
+# namespace reuse each other's derived tables; a new namespace starts cold.
+STORE_NAMESPACE_CONF = "patentlens.store.namespace"
+
+
 def stored_table(df_builder, spark: SparkSession, name: str, inputs: list[str]):
     """Read the committed copy of a derived table for these inputs, or build
     it with ``df_builder()``, write it under the shared folder and commit it.
@@ -108,7 +113,8 @@ def stored_table(df_builder, spark: SparkSession, name: str, inputs: list[str]):
     table.
     """
     from patentlens.sources.raw import spread
-    base = f"{shared_dir(spark)}/patentlens/stored/{name}/{input_fingerprint(spark, inputs)}"
+    namespace = spark.conf.get(STORE_NAMESPACE_CONF, "default")
+    base = f"{shared_dir(spark)}/patentlens/stored/{namespace}/{name}/{input_fingerprint(spark, inputs)}"
     fs, p, jvm = _fs(spark, base)
     if fs.exists(p):
         for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
+import uuid
 
 import pytest
 
@@ -27,7 +28,10 @@ def spark():
     # Tests run on one machine: use a fresh local folder when the session
     # does not name a shared one.
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="patentlens-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="patentlens-tests-"))
+    # Stored derived tables are keyed by their inputs, not by the code that
+    # built them: each test run starts from its own empty namespace.
+    session.conf.set("patentlens.store.namespace", f"tests-{uuid.uuid4().hex}")
     yield session
 
 
