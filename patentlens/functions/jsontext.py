@@ -89,3 +89,25 @@ def string_values(tokens: Column) -> Column:
 def json_array_elements(text: Column) -> Column:
     """The elements of a JSON array as JSON text; null when ``text`` is not an array."""
     return F.from_json(text, "array<string>")
+
+
+# A string token, with ``: "string"`` after it when it is an object key
+# holding a string value.
+STRING_MEMBER_TOKEN = r'"(?:[^"\\]++|\\.)*+"(?:\s*+:\s*+"(?:[^"\\]++|\\.)*+")?'
+
+
+def string_members_named(text: Column, keys: list[str]) -> Column:
+    """The string values of the object members whose key is one of ``keys``,
+    unescaped, in document order, at any depth.
+
+    One scan of the text consumes every string token (so it never starts
+    inside a string); the few tokens that are one of the wanted members are
+    then decoded together in one JSON parse.
+    """
+    tokens = F.regexp_extract_all(text, F.lit(STRING_MEMBER_TOKEN), 0)
+    wanted = "|".join(keys)
+    picked = F.filter(tokens, lambda t: t.rlike(rf'^"(?:{wanted})"\s*:'))
+    objects = F.from_json(F.concat(F.lit("[{"), F.array_join(picked, "},{"), F.lit("}]")),
+                          "array<map<string,string>>")
+    return F.when(F.size(picked) == 0, F.array().cast("array<string>")).otherwise(
+        F.transform(objects, lambda o: F.map_values(o)[0]))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentlens.functions.jsontext import member_scalars, scalar_tokens
+from patentlens.functions.jsontext import string_members_named
 from patentlens.functions.text import norm
 from patentlens.session import materialize
 
@@ -25,10 +25,7 @@ MAX_ROUNDS = 100
 
 def name_edges(records: DataFrame) -> DataFrame:
     """Distinct (record_id, name); a name's identity is its normal form."""
-    members = member_scalars(scalar_tokens(F.col("doc")))
-    names = F.transform(
-        F.filter(members, lambda m: m["is_string"] & m["key"].isin(NAME_KEYS)),
-        lambda m: F.trim(norm(m["value"])))
+    names = F.transform(string_members_named(F.col("doc"), NAME_KEYS), lambda v: F.trim(norm(v)))
     edges = records.select("record_id", F.explode(F.array_distinct(names)).alias("name"))
     return edges.where(F.col("name") != "")
 

@@ -117,7 +117,13 @@ def wrapper_records(app_records: DataFrame, search_pages: DataFrame) -> DataFram
     classification codes as written), doc, t (top level, fields as JSON
     text), md (metadata fields).
     """
-    recs = parsed_records(app_records, search_pages).where(F.col("valid") & (F.col("envelope") == WRAPPER))
+    return wrapper_fields(parsed_records(app_records, search_pages))
+
+
+def wrapper_fields(parsed: DataFrame) -> DataFrame:
+    """:func:`wrapper_records` on the output of :func:`parsed_records`, so a
+    caller that also needs the bad records parses each document once."""
+    recs = parsed.where(F.col("valid") & (F.col("envelope") == WRAPPER))
     recs = recs.withColumn("md", F.from_json(F.col("t.applicationMetaData"), MD_SCHEMA))
     firm, notes = counsel_exprs(F.col("t"))
     status = F.col("md.applicationStatusDescriptionText")
@@ -144,7 +150,11 @@ def ingest(app_records: DataFrame, search_pages: DataFrame) -> tuple[DataFrame,
     The three envelope shapes unwrap into one schema; a record that is not a
     JSON object goes to the quarantine with its id and a reason.
     """
-    recs = parsed_records(app_records, search_pages)
+    return ingest_parsed(parsed_records(app_records, search_pages))
+
+
+def ingest_parsed(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`ingest` on the output of :func:`parsed_records`."""
     t = F.col("t")
     md = F.from_json(t["applicationMetaData"], MD_SCHEMA)
     env = F.col("envelope")

@@ -40,8 +40,9 @@ def quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_applications(spark: SparkSession, folder: str) -> DataFrame:
-    feed = Feed(spark, folder)
-    return C.current_applications(feed.raw.app_records, feed.raw.search_pages)
+    """The current-state table: the stored corpus (one row per app number,
+    from its newest wrapper record) with the columns of the state table."""
+    return Feed(spark, folder).corpus.select(*C.CURRENT_COLUMNS)
 
 
 def read_watch_targets(spark: SparkSession, folder: str) -> DataFrame:

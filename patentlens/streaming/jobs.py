@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,9 +95,15 @@ def stream_current_applications(spark: SparkSession, folder: str, work_dir: str
     store, quarantine = f"{work}/store", f"{work}/quarantine"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _, bad = R.ingest(batch, pages)
-        write_batch_once(bad, quarantine, batch_id)
-        C.merge_into_store(spark, store, R.wrapper_records(batch, pages))
+        # Each document is parsed once per batch; the bad ones go to the
+        # quarantine and the wrapper records into the store.
+        parsed = R.parsed_records(batch, pages).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _, bad = R.ingest_parsed(parsed)
+            write_batch_once(bad, quarantine, batch_id)
+            C.merge_into_store(spark, store, R.wrapper_fields(parsed))
+        finally:
+            parsed.unpersist()
 
     _run(record_stream(spark, folder).writeStream.foreachBatch(apply), f"{work}/checkpoint")
     current = C.read_store(spark, store)
@@ -164,13 +171,18 @@ def stream_new_hits(spark: SparkSession, folder: str, work_dir: str | None = Non
     store = f"{work}/store"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        recs = R.wrapper_records(batch, pages).where(F.col("app_number").isNotNull())
-        m = match_targets(recs.select("record_id", "app_number", "filing_date", "title", "l1", "l2", "codes", "doc"),
-                          targets)
-        arrivals = recs.select("record_id", "received_at")
-        write_batch_once(m.join(arrivals, "record_id").select("kind", "target", "record_id", "app_number",
-                                                              "received_at"), f"{work}/matches", batch_id)
-        C.merge_into_store(spark, store, recs)
+        # Parsed once per batch, read by both the matcher and the store merge.
+        recs = R.wrapper_records(batch, pages).where(F.col("app_number").isNotNull()) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            m = match_targets(recs.select("record_id", "app_number", "filing_date", "title", "l1", "l2", "codes",
+                                          "doc"), targets)
+            arrivals = recs.select("record_id", "received_at")
+            write_batch_once(m.join(arrivals, "record_id").select("kind", "target", "record_id", "app_number",
+                                                                  "received_at"), f"{work}/matches", batch_id)
+            C.merge_into_store(spark, store, recs)
+        finally:
+            recs.unpersist()
 
     _run(record_stream(spark, folder).writeStream.foreachBatch(apply), f"{work}/checkpoint")
     matches = read_batches(spark, f"{work}/matches", _MATCH_SCHEMA).dropDuplicates(["kind", "target", "record_id"])
