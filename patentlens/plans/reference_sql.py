@@ -31,6 +31,17 @@ def _date(x: str) -> str:
             f"THEN try_strptime(substr({x}, 1, 10), '%Y-%m-%d')::DATE END")
 
 
+def _firm_tokens(x: str) -> str:
+    """Partner-name tokens of a firm name: noise words removed twice (a
+    match consumes the separator the next one needs), &,. to spaces, split
+    on white space, empty pieces and 'and'/'the' dropped."""
+    noise = ("'(?i)(^|[^\\p{L}\\p{N}_])(LLP|LLC|P\\.C\\.|PC|PLLC|INC\\.|LAW|FIRM|GROUP)"
+             "($|[^\\p{L}\\p{N}_])'")
+    stripped = f"regexp_replace(regexp_replace({x}, {noise}, '\\1 \\3', 'g'), {noise}, '\\1 \\3', 'g')"
+    return (f"list_filter(string_split_regex(trim(translate({stripped}, '&,.', '   ')), '\\s+'), "
+            "lambda x: x <> '' AND lower(x) NOT IN ('and', 'the'))")
+
+
 TARGETS_CTE = """
 wt AS (
     SELECT *, regexp_replace(target, '^\\s+|\\s+$', '', 'g') AS t,
@@ -84,14 +95,7 @@ corpus AS (
 SEARCH_CTE = f"""
 firm_tokens AS (
     SELECT kind, target,
-           list_filter(string_split_regex(trim(translate(
-               regexp_replace(regexp_replace(target,
-                   '(?i)(^|[^\\p{{L}}\\p{{N}}_])(LLP|LLC|P\\.C\\.|PC|PLLC|INC\\.|LAW|FIRM|GROUP)($|[^\\p{{L}}\\p{{N}}_])',
-                   '\\1 \\3', 'g'),
-                   '(?i)(^|[^\\p{{L}}\\p{{N}}_])(LLP|LLC|P\\.C\\.|PC|PLLC|INC\\.|LAW|FIRM|GROUP)($|[^\\p{{L}}\\p{{N}}_])',
-                   '\\1 \\3', 'g'),
-               '&,.', '   ')), '\\s+'),
-               lambda x: x <> '' AND lower(x) NOT IN ('and', 'the')) AS tokens
+           {_firm_tokens("target")} AS tokens
     FROM targets WHERE kind = 'firm'
 ),
 probe AS (
@@ -310,7 +314,7 @@ SELECT k.kind, k.target, (k.page_no * 100 + r.pos)::INTEGER AS pos, r.record_id,
 FROM app_records r JOIN kept k USING (page_id)
 WHERE coalesce(CASE WHEN json_valid(r.doc) THEN json_type(r.doc) END = 'OBJECT', false)"""
 
-TECHNOLOGY_SCORES_SQL = BASE + """,
+_TECH_POINTS_CTE = """,
 words AS (
     SELECT app_number, title, lower(title) AS lt,
            regexp_extract_all(lower(title), '[\\p{L}\\p{N}]+') AS ws
@@ -323,7 +327,9 @@ term_points AS (
                 WHEN len(list_intersect(w.ws, list_transform(t.forms, lambda f: lower(f)))) > 0 THEN 1
                 ELSE 0 END AS points
     FROM words w, tech_terms t
-)
+)"""
+
+TECHNOLOGY_SCORES_SQL = BASE + _TECH_POINTS_CTE + """
 SELECT app_number, category, priority::INTEGER AS priority, sum(points)::BIGINT AS score
 FROM term_points GROUP BY ALL"""
 
@@ -339,6 +345,175 @@ SELECT b.app_number, c.title, CASE WHEN b.score > 0 THEN b.category ELSE 'Other
        CASE WHEN b.score > 0 THEN b.score ELSE 0 END::BIGINT AS best_score
 FROM best b JOIN corpus c USING (app_number) WHERE b.rn = 1""")
 
+# The publication date as written, per envelope.
+_PUBLICATION_TEXT = """CASE envelope
+                WHEN 'patentFileWrapperDataBag' THEN json_extract_string(doc, '$.applicationMetaData.earliestPublicationDate')
+                WHEN 'results' THEN json_extract_string(doc, '$.publicationDate')
+                WHEN 'patents' THEN json_extract_string(doc, '$.patent_date') END"""
+
+# The typed applications table: every JSON-object record, three envelopes unwrapped.
+_INGESTED = BASE + f""",
+ingested AS (
+    SELECT record_id, page_id, received_at, envelope, dataset,
+           json_extract_string(doc, '$.applicationNumberText') AS app_number,
+           CASE envelope WHEN 'patentFileWrapperDataBag' THEN json_extract_string(doc, '$.applicationMetaData.patentNumber')
+                         WHEN 'results' THEN json_extract_string(doc, '$.patentDocumentNumber')
+                         WHEN 'patents' THEN json_extract_string(doc, '$.patent_number') END AS patent_number,
+           CASE envelope WHEN 'patentFileWrapperDataBag' THEN json_extract_string(doc, '$.applicationMetaData.inventionTitle')
+                         WHEN 'results' THEN json_extract_string(doc, '$.inventionTitle')
+                         WHEN 'patents' THEN json_extract_string(doc, '$.patent_title') END AS title,
+           CASE WHEN envelope = 'patentFileWrapperDataBag'
+                THEN json_extract_string(doc, '$.applicationMetaData.applicationStatusDescriptionText') END AS raw_status,
+           CASE WHEN envelope = 'patentFileWrapperDataBag'
+                THEN {_date("json_extract_string(doc, '$.applicationMetaData.filingDate')")} END AS filing_date,
+           {_date(_PUBLICATION_TEXT)} AS publication_date,
+           CASE WHEN envelope = 'patentFileWrapperDataBag' AND json_type(doc, '$.cpcClassificationBag') = 'ARRAY'
+                  THEN list_filter(json_extract_string(doc, '$.cpcClassificationBag[*].cpcClassificationCode'),
+                                   lambda x: x IS NOT NULL)
+                WHEN envelope = 'patents' AND json_type(doc, '$.cpcs') = 'ARRAY'
+                  THEN list_filter(json_extract_string(doc, '$.cpcs[*].cpc_subgroup_id'),
+                                   lambda x: x IS NOT NULL AND x <> '')
+                ELSE []::VARCHAR[] END AS cpc_codes,
+           doc
+    FROM recs WHERE valid
+),
+candidates AS (
+    SELECT *, CASE WHEN envelope = 'patentFileWrapperDataBag'
+                   THEN CASE WHEN patent_number IS NOT NULL THEN 'grants' ELSE 'publications' END
+                   ELSE dataset END AS ds,
+           list_transform(cpc_codes, lambda x: upper(regexp_replace(x, '\\s+', '', 'g'))) AS norms
+    FROM ingested
+)"""
+
+INGEST_APPLICATIONS_SQL = _INGESTED + """
+SELECT record_id, page_id, received_at, envelope, dataset, app_number, patent_number, title, raw_status,
+       filing_date, publication_date, cpc_codes, doc
+FROM ingested"""
+
+# Default probe: class G06F among grants, any year, first five.
+SEARCH_CPC_YEAR_SQL = _INGESTED + """,
+matches AS (
+    SELECT DISTINCT patent_number, app_number, title, publication_date FROM candidates
+    WHERE ds = 'grants' AND coalesce(list_bool_or(list_transform(norms, lambda x: starts_with(x, 'G06F'))), false)
+)
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY publication_date DESC NULLS LAST, patent_number ASC NULLS LAST,
+                                       app_number ASC NULLS LAST, title ASC NULLS LAST)::INTEGER AS rank,
+           patent_number, app_number, title, publication_date, count(*) OVER () AS match_count
+    FROM matches
+) WHERE rank <= 5"""
+
+# Default probe: granted patents carrying subgroup G06F 16/00, first five.
+SEARCH_CPC_SUBGROUP_SQL = _INGESTED + """,
+matches AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY patent_number ORDER BY received_at DESC, record_id DESC) AS rn
+        FROM candidates
+        WHERE ds = 'grants' AND patent_number IS NOT NULL AND list_contains(norms, 'G06F16/00')
+    ) WHERE rn = 1
+)
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY publication_date DESC NULLS LAST, patent_number)::INTEGER AS rank,
+           patent_number, title, publication_date, list_filter(cpc_codes, lambda x: x <> '') AS codes,
+           count(*) OVER () AS match_count
+    FROM matches
+) WHERE rank <= 5"""
+
+# Applications whose lifecycle category differs between their wrapper records.
+STATUS_CHANGES_SQL = BASE + """,
+seq AS (
+    SELECT app_number, category, received_at, record_id,
+           lag(category) OVER (PARTITION BY app_number ORDER BY received_at, record_id) AS prev
+    FROM wrap_cat WHERE app_number IS NOT NULL
+)
+SELECT app_number,
+       first(category ORDER BY received_at, record_id) AS first_category,
+       first(received_at ORDER BY received_at, record_id) AS first_at,
+       last(category ORDER BY received_at, record_id) AS last_category,
+       last(received_at ORDER BY received_at, record_id) AS last_at,
+       (count(*) FILTER (WHERE prev IS NOT NULL AND prev <> category))::BIGINT AS changes
+FROM seq GROUP BY app_number HAVING count(DISTINCT category) > 1"""
+
+# Data-quality counts per envelope.
+INGEST_QUALITY_REPORT_SQL = BASE + f""",
+q AS (
+    SELECT envelope, valid, envelope = 'patentFileWrapperDataBag' AS wrapper,
+           CASE WHEN valid THEN json_extract_string(doc, '$.applicationNumberText') END AS app_number,
+           CASE WHEN valid THEN json_type(doc, '$.applicationMetaData.filingDate') END AS date_type,
+           CASE WHEN valid THEN json_extract_string(doc, '$.applicationMetaData.filingDate') END AS date_text,
+           CASE WHEN valid THEN json_extract_string(doc, '$.applicationMetaData.applicationStatusDescriptionText')
+                END AS status
+    FROM recs WHERE envelope IS NOT NULL
+),
+good_apps AS (
+    SELECT app_number, count(*) AS n FROM q WHERE valid AND app_number IS NOT NULL GROUP BY app_number
+)
+SELECT envelope, count(*)::BIGINT AS records,
+       (count(*) FILTER (WHERE NOT valid))::BIGINT AS bad_json,
+       (count(*) FILTER (WHERE valid AND q.app_number IS NULL))::BIGINT AS no_app_number,
+       (count(*) FILTER (WHERE valid AND wrapper AND date_type = 'VARCHAR' AND date_text <> ''
+                         AND {_date("date_text")} IS NULL))::BIGINT AS bad_date,
+       (count(*) FILTER (WHERE valid AND wrapper AND coalesce(date_text, '') = ''))::BIGINT AS no_date,
+       (count(*) FILTER (WHERE valid AND wrapper AND status IS NULL))::BIGINT AS no_status,
+       (count(*) FILTER (WHERE valid AND g.n > 1))::BIGINT AS repeated
+FROM q LEFT JOIN good_apps g ON q.app_number = g.app_number
+GROUP BY envelope"""
+
+# Watched companies and watched firms that share applications.
+COMPANY_FIRM_OVERLAP_SQL = SEARCHED + """
+SELECT c.target AS company_target, f.target AS firm_target, count(DISTINCT c.app_number) AS shared,
+       max(c.filing_date) AS newest
+FROM hits c JOIN hits f ON c.app_number = f.app_number
+WHERE c.kind = 'company' AND f.kind = 'firm'
+GROUP BY ALL"""
+
+# Search keys of every firm list, the bank list included.
+FIRM_MATCH_KEYS_SQL = f"""
+WITH wt AS (
+    SELECT *, regexp_replace(target, '^\\s+|\\s+$', '', 'g') AS t FROM watch_targets
+    WHERE target IS NOT NULL AND kind = 'firm'
+),
+firsts AS (
+    SELECT list_name, t AS target FROM (
+        SELECT *, row_number() OVER (PARTITION BY list_name, t ORDER BY line_no, row_id) AS rn
+        FROM wt WHERE t <> '' AND NOT starts_with(t, '#')
+    ) WHERE rn = 1
+)
+SELECT list_name, target, target AS phrase, {_firm_tokens("target")} AS tokens,
+       len({_firm_tokens("target")}) >= 2 AS use_tokens
+FROM firsts"""
+
+# Firm hits with their lifecycle category and technology area.
+_FIRM_TECH = SEARCHED + _TECH_POINTS_CTE + """,
+scores AS (
+    SELECT app_number, category, priority, sum(points)::BIGINT AS score FROM term_points GROUP BY ALL
+),
+best AS (
+    SELECT app_number, CASE WHEN score > 0 THEN category ELSE 'Other / General' END AS tech_area FROM (
+        SELECT *, row_number() OVER (PARTITION BY app_number ORDER BY score DESC, priority, category) AS rn
+        FROM scores) WHERE rn = 1
+),
+firm_rows AS (
+    SELECT h.target AS target_firm, h.pos, h.filing_date, c.category AS pipeline_status, b.tech_area
+    FROM hits h JOIN corpus c USING (record_id) JOIN best b ON b.app_number = c.app_number
+    WHERE h.kind = 'firm'
+)"""
+
+TECH_AREA_MIX_SQL = _FIRM_TECH + """
+SELECT target_firm, tech_area, count(*) AS count,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY target_firm) AS pct,
+       (row_number() OVER (PARTITION BY target_firm ORDER BY count(*) DESC, tech_area))::INTEGER AS rank
+FROM firm_rows GROUP BY target_firm, tech_area"""
+
+FILINGS_BY_YEAR_STATUS_FIRM_SQL = _FIRM_TECH + """
+SELECT target_firm, year(filing_date)::INTEGER AS year,
+       count(*) FILTER (WHERE pipeline_status = 'Provisional') AS provisional,
+       count(*) FILTER (WHERE pipeline_status = 'PCT (Intl)') AS pct,
+       count(*) FILTER (WHERE pipeline_status = 'Granted') AS granted,
+       count(*) FILTER (WHERE pipeline_status = 'Abandoned') AS abandoned,
+       count(*) FILTER (WHERE pipeline_status = 'Pending') AS pending
+FROM firm_rows WHERE filing_date IS NOT NULL GROUP BY ALL"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "read_watch_targets": READ_WATCH_TARGETS_SQL,
@@ -366,4 +541,14 @@ REFERENCE_SQL = {
     "filing_trend": FILING_TREND_SQL,
     "technology_scores": TECHNOLOGY_SCORES_SQL,
     "classify_technology": CLASSIFY_TECHNOLOGY_SQL,
+    "stream_current_applications": CURRENT_APPLICATIONS_SQL,
+    "ingest_applications": INGEST_APPLICATIONS_SQL,
+    "search_cpc_year": SEARCH_CPC_YEAR_SQL,
+    "search_cpc_subgroup": SEARCH_CPC_SUBGROUP_SQL,
+    "status_changes": STATUS_CHANGES_SQL,
+    "ingest_quality_report": INGEST_QUALITY_REPORT_SQL,
+    "company_firm_overlap": COMPANY_FIRM_OVERLAP_SQL,
+    "firm_match_keys": FIRM_MATCH_KEYS_SQL,
+    "tech_area_mix": TECH_AREA_MIX_SQL,
+    "filings_by_year_status_firm": FILINGS_BY_YEAR_STATUS_FIRM_SQL,
 }

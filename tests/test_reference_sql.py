@@ -24,7 +24,9 @@ def test_job_matches_reference_sql(spark, sf001, duck, name):
     assert normalised_rows(got) == normalised_rows(want), diff(got, want)
 
 
-@pytest.mark.parametrize("name", ["search_all_targets", "current_applications", "company_due_diligence"])
+@pytest.mark.parametrize("name", ["search_all_targets", "current_applications", "company_due_diligence",
+                                  "ingest_applications", "ingest_quality_report", "status_changes",
+                                  "tech_area_mix", "firm_match_keys"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     duck = duckdb_connection(odd)
     got = getattr(jobs, name)(spark, odd).collect()
