@@ -514,6 +514,58 @@ SELECT target_firm, year(filing_date)::INTEGER AS year,
        count(*) FILTER (WHERE pipeline_status = 'Pending') AS pending
 FROM firm_rows WHERE filing_date IS NOT NULL GROUP BY ALL"""
 
+# One text report per classification code: technology, top ten owners, top ten firms.
+LANDSCAPE_REPORT_SQL = _CPC_ROWS + """,
+owners AS (
+    SELECT * FROM (
+        SELECT cpc_code, row_number() OVER (PARTITION BY cpc_code ORDER BY count(*) DESC, company) AS rank,
+               company AS name, count(*) AS n
+        FROM cpc_rows WHERE upper(company) <> 'UNASSIGNED' GROUP BY cpc_code, company
+    ) WHERE rank <= 10
+),
+firms AS (
+    SELECT * FROM (
+        SELECT cpc_code, row_number() OVER (PARTITION BY cpc_code ORDER BY count(*) DESC, law_firm) AS rank,
+               law_firm AS name, count(*) AS n
+        FROM cpc_rows GROUP BY cpc_code, law_firm
+    ) WHERE rank <= 10
+),
+heads AS (
+    SELECT cpc_code, first(technology ORDER BY pos) AS technology FROM cpc_rows GROUP BY cpc_code
+),
+owner_lines AS (
+    SELECT cpc_code, string_agg(printf('  [%03d Patents] %s', n, name) || chr(10), '' ORDER BY rank) AS body
+    FROM owners GROUP BY cpc_code
+),
+firm_lines AS (
+    SELECT cpc_code, string_agg(printf('  [%03d Patents] %s', n, name) || chr(10), '' ORDER BY rank) AS body
+    FROM firms GROUP BY cpc_code
+)
+SELECT h.cpc_code,
+       'INDUSTRY LANDSCAPE REPORT: ' || upper(h.technology) || ' (' || h.cpc_code || ')' || chr(10)
+       || repeat('=', 70) || chr(10) || chr(10)
+       || '1. TOP 10 COMPANIES DOMINATING THIS SPACE' || chr(10) || repeat('-', 70) || chr(10)
+       || coalesce(o.body, '') || chr(10)
+       || '2. TOP 10 LAW FIRMS IN THIS SPACE (Your Targets!)' || chr(10) || repeat('-', 70) || chr(10)
+       || coalesce(f.body, '') AS report
+FROM heads h LEFT JOIN owner_lines o USING (cpc_code) LEFT JOIN firm_lines f USING (cpc_code)"""
+
+# Received records per arrival hour and page kind.
+STREAM_RECORDS_PER_HOUR_SQL = BASE + """
+SELECT date_trunc('hour', received_at) AS window_start, kind, count(*) AS records,
+       count(*) FILTER (WHERE NOT valid) AS bad,
+       count(DISTINCT CASE WHEN valid THEN json_extract_string(doc, '$.applicationNumberText') END) AS apps
+FROM recs GROUP BY ALL"""
+
+# Every wrapper record searched on its own; a pair counts when the corpus
+# record matches, and is first seen at its earliest matching record.
+STREAM_NEW_HITS_SQL = _with(TARGETS_CTE, RECORDS_CTE, SEARCH_CTE.replace(
+    "    FROM corpus c\n),", "    FROM wrap_cat c WHERE c.app_number IS NOT NULL\n),")) + """
+SELECT m.kind, m.target, m.app_number, min(w.received_at) AS first_seen
+FROM matched m JOIN wrap_cat w USING (record_id)
+GROUP BY m.kind, m.target, m.app_number
+HAVING bool_or(m.record_id IN (SELECT record_id FROM corpus))"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "read_watch_targets": READ_WATCH_TARGETS_SQL,
@@ -551,4 +603,7 @@ REFERENCE_SQL = {
     "firm_match_keys": FIRM_MATCH_KEYS_SQL,
     "tech_area_mix": TECH_AREA_MIX_SQL,
     "filings_by_year_status_firm": FILINGS_BY_YEAR_STATUS_FIRM_SQL,
+    "landscape_report": LANDSCAPE_REPORT_SQL,
+    "stream_records_per_hour": STREAM_RECORDS_PER_HOUR_SQL,
+    "stream_new_hits": STREAM_NEW_HITS_SQL,
 }
