@@ -150,9 +150,11 @@ def search_cpc_subgroup(spark: SparkSession, folder: str, subgroup: str = "G06F
     cand = _code_candidates(spark, folder).where((F.col("dataset") == "grants") & F.col("patent_number").isNotNull())
     target = code_norm(F.lit(subgroup))
     matches = cand.where(F.exists("code_norms", lambda c: c == target))
-    latest = matches.groupBy("patent_number").agg(F.max_by(
+    # The dataset column stays a column (not a literal), so the count joins
+    # back on it as an equi-join rather than a cross join.
+    latest = matches.groupBy("dataset", "patent_number").agg(F.max_by(
         F.struct("title", "publication_date", "cpc_codes"), F.struct("received_at", "record_id")).alias("r"))
-    latest = latest.select(F.lit("grants").alias("dataset"), "patent_number", "r.title", "r.publication_date",
+    latest = latest.select("dataset", "patent_number", "r.title", "r.publication_date",
                            F.filter("r.cpc_codes", lambda c: c.isNotNull() & (c != "")).alias("codes"))
     order = [F.col("publication_date").desc_nulls_last(), F.col("patent_number").asc()]
     return _first_with_count(latest, order, limit).select(
