@@ -181,10 +181,11 @@ def top_external_firms(in_house: DataFrame, k: int = 5) -> DataFrame:
 
 def top_firm_cases(in_house: DataFrame, k: int = 5) -> DataFrame:
     """Rows handled by the keyword's top ``k`` external firms, with the
-    firm's rank.  The top list is at most k rows per keyword, so it is
-    broadcast into a semi-join-like inner join."""
+    firm's rank.  The top list holds at most k rows per keyword; adaptive
+    execution broadcasts it once its measured size is under the threshold,
+    and keeps a shuffle join otherwise."""
     top = top_external_firms(in_house, k).select("keyword", "law_firm", F.col("rank").alias("firm_rank"))
-    return in_house.join(F.broadcast(top), ["keyword", "law_firm"]).select(
+    return in_house.join(top, ["keyword", "law_firm"]).select(
         "keyword", "pos", "law_firm", "firm_rank", "lifecycle_category", "filing_date", "company")
 
 

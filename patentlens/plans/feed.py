@@ -61,8 +61,9 @@ class Feed:
         lists, read by every search, table and report."""
         def build() -> DataFrame:
             matches = match_targets(self.corpus, self.targets)
-            described = matches.join(F.broadcast(self.targets.select("kind", "target", "description")),
-                                     ["kind", "target"])
+            # The watch list is small; Spark's size threshold broadcasts it,
+            # and a longer list falls back to a keyed shuffle join.
+            described = matches.join(self.targets.select("kind", "target", "description"), ["kind", "target"])
             numbered = number_within_groups(described, ["kind", "target"], newest_first())
             return numbered.select("kind", "target", "description", "pos", "app_number", "record_id",
                                    "filing_date")
