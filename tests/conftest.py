@@ -48,3 +48,9 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_dir(), "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_sf001(sf001):
+    from tests.compare import duckdb_connection
+    return duckdb_connection(sf001)
