@@ -45,7 +45,11 @@ LEGACY_NAMES = {"company": "*_diligence_data.csv", "keyword": "tech_*_landscape.
 _CSV_WRITE = {"header": "true", "escape": '"', "quote": '"', "emptyValue": '""', "nullValue": "",
               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "dateFormat": "yyyy-MM-dd",
               "encoding": "UTF-8"}
-_CSV_READ = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true", "nullValue": "",
+# On read, Spark nulls any value equal to nullValue, and a quoted "" reads as
+# emptyValue; a marker no field holds as nullValue keeps "" an empty string
+# while an unquoted empty field still reads as null.
+_READ_NULL_MARKER = "\u0000null\u0000"
+_CSV_READ = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true", "nullValue": _READ_NULL_MARKER,
              "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
              "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8", "mode": "FAILFAST"}
 
