@@ -185,3 +185,26 @@ def test_firm_client_breakdown(spark):
     assert got == [("Firm", 1, "Acme", 12, 0, True), ("Firm", 2, "Beta", 6, 12, True),
                    ("Firm", 3, "Cora", 1, 18, False), ("Firm", 4, "Others/Unknown", 6, 19, True),
                    ("Lonely", 1, "Others/Unknown", 1, 0, True)]
+
+
+def test_name_components_follow_a_long_chain(spark):
+    # Made-up records: record i names "Chain i" and "Chain i+1", so one
+    # component spans 401 names and the graph's diameter is far larger than
+    # any fixed number of propagation rounds.  Odd rows: a record with no
+    # names, one with a blank name, one name written two ways, and a pair of
+    # names apart from the chain.
+    from patentlens.operators.components import party_name_components
+
+    def doc(*names):
+        return json.dumps({"applicationMetaData": {"applicantBag": [{"applicantNameText": n} for n in names]}})
+
+    rows = [(i, doc(f"Chain {i:03d}", f"Chain {i + 1:03d}")) for i in range(400)]
+    rows += [(1000, doc()), (1001, doc("   ")), (1002, doc("Solo Works, Inc.", "SOLO WORKS INC")),
+             (1003, doc("Pair Alpha", "Pair Beta")), (1004, doc("pair beta"))]
+    got = {r["name"]: (r["component"], r["size"], r["records"])
+           for r in party_name_components(spark.createDataFrame(rows, "record_id long, doc string")).collect()}
+    want = {f"chain {i:03d}": ("chain 000", 401, 1 if i in (0, 400) else 2) for i in range(401)}
+    want["solo works inc"] = ("solo works inc", 1, 1)
+    want["pair alpha"] = ("pair alpha", 2, 1)
+    want["pair beta"] = ("pair alpha", 2, 2)
+    assert got == want
