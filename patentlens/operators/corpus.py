@@ -1,5 +1,5 @@
 """The current-state corpus: one row per application number, from its newest
-wrapper record, and an idempotent merge into a stored copy of it.
+wrapper record.
 
 Picking the newest record is an aggregation keyed by application number with
 ``max_by`` over ``(received_at, record_id)``; its partial step runs before
@@ -9,7 +9,7 @@ map task, not one row per fetch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentlens.operators.records import wrapper_records
@@ -40,81 +40,3 @@ def corpus(app_records: DataFrame, search_pages: DataFrame, payload: list[str] |
 
 def current_applications(app_records: DataFrame, search_pages: DataFrame) -> DataFrame:
     return corpus(app_records, search_pages).select(*CURRENT_COLUMNS)
-
-
-# ---------------------------------------------------------------------------
-# Stored current-state table
-# ---------------------------------------------------------------------------
-#
-# The store is a folder of numbered versions.  A version holds two Parquet
-# tables: ``current`` (one row per app number) and ``seen`` (every valid
-# wrapper record id applied so far, with its app number), which makes the
-# version count exact and a replayed batch a no-op.  A merge reads the latest
-# committed version, writes the next one and commits it by writing a marker
-# file last, so a crash mid-write leaves the previous version in force.
-
-_SEEN_COLUMNS = ["record_id", "app_number", "received_at"]
-
-
-def _versions(spark: SparkSession, store: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(store)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_COMMITTED")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def _commit(spark: SparkSession, folder: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(folder, "_COMMITTED")
-    marker.getFileSystem(conf).create(marker, True).close()
-
-
-def read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    versions = _versions(spark, store)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{store}/v={versions[-1]:06d}/current")
-
-
-def merge_into_store(spark: SparkSession, store: str, records: DataFrame) -> DataFrame:
-    """Upsert a batch of wrapper records (as from :func:`wrapper_records`)
-    into the stored table and return the new current table.
-
-    The newer received_at wins (ties to the larger record_id), records already
-    applied are ignored, and invalid records never reach this point, so
-    applying the feed in any order, in several batches, or twice gives the
-    same table.
-    """
-    versions = _versions(spark, store)
-    payload = ["raw_status", "category", "filing_date", "owner", "firm", "title"]
-    batch = records.where(F.col("app_number").isNotNull()).select(*_SEEN_COLUMNS, *payload)
-    if versions:
-        prev = f"{store}/v={versions[-1]:06d}"
-        old_seen = spark.read.parquet(f"{prev}/seen")
-        old_current = spark.read.parquet(f"{prev}/current")
-        fresh = batch.join(old_seen.select("record_id"), "record_id", "left_anti")
-        seen = old_seen.unionByName(fresh.select(*_SEEN_COLUMNS))
-        counts = seen.groupBy("app_number").agg(F.count("*").alias("versions"))
-        candidates = old_current.drop("versions").unionByName(
-            newest_per_app(fresh, payload).drop("versions"))
-        winners = newest_per_app(candidates, payload).drop("versions")
-        current = winners.join(counts, "app_number").select(*CURRENT_COLUMNS)
-        nxt = versions[-1] + 1
-    else:
-        seen = batch.select(*_SEEN_COLUMNS).dropDuplicates(["record_id"])
-        current = newest_per_app(batch.dropDuplicates(["record_id"]), payload).select(*CURRENT_COLUMNS)
-        nxt = 1
-    folder = f"{store}/v={nxt:06d}"
-    seen.write.mode("overwrite").parquet(f"{folder}/seen")
-    current.write.mode("overwrite").parquet(f"{folder}/current")
-    _commit(spark, folder)
-    return spark.read.parquet(f"{folder}/current")

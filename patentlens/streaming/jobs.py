@@ -1,8 +1,9 @@
 """Streaming versions of the incremental jobs.
 
-* :func:`stream_current_applications` upserts every micro-batch into the
-  stored current-state table (see :mod:`patentlens.operators.corpus`) and
-  quarantines bad records as they arrive.
+* :func:`stream_current_applications` keeps the current-state table as a
+  streaming aggregation whose state store holds one row per app number;
+  each micro-batch appends the rows it changed, and bad records go to a
+  quarantine as they arrive.
 * :func:`stream_records_per_hour` keeps arrival counts per hour and page
   kind; late rows still count in their own hour.
 * :func:`stream_new_hits` matches every arriving record against the watch
@@ -10,7 +11,8 @@
 
 Micro-batch outputs go to per-batch folders committed with a marker file;
 a replayed batch finds its committed folder and skips, so restarts neither
-lose nor repeat rows.  No watermark drops late data: the hourly counts are
+lose nor repeat rows.  Readers resolve the committed batches at read time,
+so no batch rewrites what earlier batches wrote.  No watermark drops late data: the hourly counts are
 summed from the batch outputs at read time.
 """
 
@@ -85,35 +87,67 @@ def _run(query_builder, checkpoint: str) -> None:
 # ---------------------------------------------------------------------------
 
 _QUARANTINE_SCHEMA = "record_id bigint, page_id bigint, received_at timestamp, reason string, doc string"
+_CURRENT_SCHEMA = ("app_number string, record_id bigint, received_at timestamp, raw_status string, "
+                   "category string, filing_date date, owner string, firm string, title string, versions bigint")
+_CURRENT_PAYLOAD = ["raw_status", "category", "filing_date", "owner", "firm", "title"]
+
+
+def _start(query_builder, checkpoint: str):
+    return query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def current_state_updates(records: DataFrame, pages: DataFrame) -> DataFrame:
+    """The current-state table as a streaming aggregation over the record
+    stream: per app number, the newest wrapper record (latest received_at,
+    ties to the larger record_id) and the number of wrapper records.
+
+    The state store keeps one row per app number, so a late record is
+    compared with the state, never dropped, and an older record never
+    replaces a newer one.  In update mode each micro-batch emits only the
+    app numbers it changed.
+    """
+    wrappers = R.wrapper_fields(R.parsed_records(records, pages))
+    return C.newest_per_app(wrappers, _CURRENT_PAYLOAD).select(*C.CURRENT_COLUMNS)
+
+
+def read_current_state(spark: SparkSession, store: str) -> DataFrame:
+    """Resolve the committed updates into the current table: per app number,
+    the row of the latest batch that changed it."""
+    parts = read_batches(spark, store, _CURRENT_SCHEMA + ", batch_id bigint")
+    latest = parts.groupBy("app_number").agg(
+        F.max_by(F.struct(*[c for c in C.CURRENT_COLUMNS if c != "app_number"]), "batch_id").alias("_w"))
+    return latest.select("app_number", "_w.*")
 
 
 def stream_current_applications(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Keep the current-state table up to date from the record stream and
-    return it once the stream has caught up."""
+    return it once the stream has caught up.
+
+    Two queries read the same stream: one keeps the state and appends each
+    batch's changed rows to the store, one writes bad records to the
+    quarantine through the exactly-once Parquet file sink.  Both resume from
+    their checkpoints after a stop, without loss or repeats.
+    """
     work = work_dir or fresh_dir(spark, "stream_current")
     pages = read_table(spark, folder, "search_pages")
-    store, quarantine = f"{work}/store", f"{work}/quarantine"
+    store = f"{work}/store"
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # Each document is parsed once per batch; the bad ones go to the
-        # quarantine and the wrapper records into the store.
-        parsed = R.parsed_records(batch, pages).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _, bad = R.ingest_parsed(parsed)
-            write_batch_once(bad, quarantine, batch_id)
-            C.merge_into_store(spark, store, R.wrapper_fields(parsed))
-        finally:
-            parsed.unpersist()
+    def save(updates: DataFrame, batch_id: int) -> None:
+        write_batch_once(updates.withColumn("batch_id", F.lit(batch_id).cast("bigint")), store, batch_id)
 
-    _run(record_stream(spark, folder).writeStream.foreachBatch(apply), f"{work}/checkpoint")
-    current = C.read_store(spark, store)
-    if current is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in C.CURRENT_COLUMNS))
-    return current
+    state = _start(current_state_updates(record_stream(spark, folder), pages)
+                   .writeStream.outputMode("update").foreachBatch(save), f"{work}/checkpoint")
+    _, bad = R.ingest_parsed(R.parsed_records(record_stream(spark, folder), pages))
+    quarantine = _start(bad.writeStream.format("parquet").option("path", f"{work}/quarantine"),
+                        f"{work}/checkpoint_quarantine")
+    state.awaitTermination()
+    quarantine.awaitTermination()
+    return read_current_state(spark, store)
 
 
 def stream_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
-    return read_batches(spark, f"{work_dir}/quarantine", _QUARANTINE_SCHEMA).dropDuplicates(["record_id"])
+    """Bad records quarantined by :func:`stream_current_applications`."""
+    return spark.read.schema(_QUARANTINE_SCHEMA).parquet(f"{work_dir}/quarantine")
 
 
 # ---------------------------------------------------------------------------
@@ -154,6 +188,14 @@ def stream_records_per_hour(spark: SparkSession, folder: str, work_dir: str | No
 # ---------------------------------------------------------------------------
 
 _MATCH_SCHEMA = "kind string, target string, record_id bigint, app_number string, received_at timestamp"
+_NEWEST_SCHEMA = "app_number string, record_id bigint, received_at timestamp"
+
+
+def _newest_record(records: DataFrame) -> DataFrame:
+    """(app_number, record_id, received_at) of each app number's newest record;
+    applied per batch and again over all batches, as max_by composes."""
+    newest = F.max_by(F.struct("record_id", "received_at"), F.struct("received_at", "record_id"))
+    return records.groupBy("app_number").agg(newest.alias("_n")).select("app_number", "_n.*")
 
 
 def stream_new_hits(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
@@ -161,17 +203,17 @@ def stream_new_hits(spark: SparkSession, folder: str, work_dir: str | None = Non
     corpus: when a record of that application first matched the target.
 
     Each batch matches its own wrapper records against the watch lists and
-    logs (target, record, arrival time); it also upserts the batch into the
-    current-state store.  At the end, a hit counts only if the application's
-    current record is among its matches.
+    logs (target, record, arrival time), and logs the newest record of each
+    app number it carries.  At the end, a hit counts only if the
+    application's current record (the newest over all batches) is among its
+    matches.
     """
     work = work_dir or fresh_dir(spark, "stream_hits")
     pages = read_table(spark, folder, "search_pages")
     targets = read_watch_targets(read_table(spark, folder, "watch_targets"))
-    store = f"{work}/store"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Parsed once per batch, read by both the matcher and the store merge.
+        # Parsed once per batch, read by both the matcher and the newest-record log.
         recs = R.wrapper_records(batch, pages).where(F.col("app_number").isNotNull()) \
             .persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -180,15 +222,13 @@ def stream_new_hits(spark: SparkSession, folder: str, work_dir: str | None = Non
             arrivals = recs.select("record_id", "received_at")
             write_batch_once(m.join(arrivals, "record_id").select("kind", "target", "record_id", "app_number",
                                                                   "received_at"), f"{work}/matches", batch_id)
-            C.merge_into_store(spark, store, recs)
+            write_batch_once(_newest_record(recs), f"{work}/newest", batch_id)
         finally:
             recs.unpersist()
 
     _run(record_stream(spark, folder).writeStream.foreachBatch(apply), f"{work}/checkpoint")
     matches = read_batches(spark, f"{work}/matches", _MATCH_SCHEMA).dropDuplicates(["kind", "target", "record_id"])
-    current = C.read_store(spark, store)
-    if current is None:
-        return spark.createDataFrame([], "kind string, target string, app_number string, first_seen timestamp")
+    current = _newest_record(read_batches(spark, f"{work}/newest", _NEWEST_SCHEMA))
     final_pairs = matches.join(current.select("record_id"), "record_id").select("kind", "target", "app_number")
     first = matches.groupBy("kind", "target", "app_number").agg(F.min("received_at").alias("first_seen"))
     return final_pairs.join(first, ["kind", "target", "app_number"])

@@ -65,6 +65,20 @@ def test_raw_hit_export_rerun_leaves_one_line_per_hit(spark, odd):
         assert list(obj)[-1] == "pos"
 
 
+def test_current_state_stream_restarts_without_repeats(spark, odd):
+    from patentlens.streaming.jobs import stream_current_applications, stream_quarantine
+    work = _fresh()
+    first = stream_current_applications(spark, odd, work).collect()
+    again = stream_current_applications(spark, odd, work).collect()
+    want = jobs.current_applications(spark, odd).collect()
+    assert normalised_rows(first) == normalised_rows(want), diff(first, want)
+    assert normalised_rows(again) == normalised_rows(want), diff(again, want)
+    assert len({r["app_number"] for r in again}) == len(again)
+    bad = stream_quarantine(spark, work).collect()
+    want_bad = jobs.quarantine(spark, odd).collect()
+    assert Counter(r["record_id"] for r in bad) == Counter(r["record_id"] for r in want_bad)
+
+
 # ---------------------------------------------------------------------------
 # Audits against brute force
 # ---------------------------------------------------------------------------
