@@ -35,11 +35,15 @@ def _categories(vocab: list[dict]) -> list[tuple[str, int]]:
     return sorted(cats.items(), key=lambda kv: (kv[1], kv[0]))
 
 
-def category_scores(title: Column, vocab: list[dict]) -> Column:
-    """array<struct<category, priority, score>>, one entry per category in
-    priority order; all zeros for a null title or the title ``Unknown``."""
+def title_words(title: Column) -> Column:
+    """The words of a lower-cased title: maximal runs of letters and digits."""
+    return F.regexp_extract_all(F.lower(title), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _category_points(title: Column, vocab: list[dict], words: Column) -> list[tuple[str, int, Column]]:
+    """(category, priority, score) per category in priority order; the
+    scores are zero for a null title or the title ``Unknown``."""
     lowered = F.lower(title)
-    title_words = F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), 0)
     scorable = title.isNotNull() & (title != F.lit("Unknown"))
     out = []
     for cat, prio in _categories(vocab):
@@ -52,29 +56,52 @@ def category_scores(title: Column, vocab: list[dict]) -> Column:
                 points = F.when(F.contains(lowered, F.lit(term)), F.lit(2)).otherwise(F.lit(0))
             else:
                 forms = F.array(*[F.lit(f.lower()) for f in (r["forms"] or [term])])
-                points = F.when(F.arrays_overlap(title_words, forms), F.lit(1)).otherwise(F.lit(0))
+                points = F.when(F.arrays_overlap(words, forms), F.lit(1)).otherwise(F.lit(0))
             score = score + points
-        out.append(F.struct(F.lit(cat).alias("category"), F.lit(prio).alias("priority"),
-                            F.when(scorable, score).otherwise(F.lit(0)).cast("bigint").alias("score")))
-    return F.array(*out)
+        out.append((cat, prio, F.when(scorable, score).otherwise(F.lit(0)).cast("bigint")))
+    return out
 
 
-def best_area(scores: Column) -> Column:
-    """struct<tech_area, best_score>: highest score, lowest priority on ties."""
-    best = F.array_max(F.transform(scores, lambda s: F.struct(
+def category_scores(title: Column, vocab: list[dict], words: Column | None = None) -> Column:
+    """array<struct<category, priority, score>>, one entry per category in
+    priority order; all zeros for a null title or the title ``Unknown``.
+
+    ``words`` is a column already holding :func:`title_words` of the title;
+    every single-word term is tested against it, so it should be computed
+    once per row rather than once per term."""
+    points = _category_points(title, vocab, title_words(title) if words is None else words)
+    return F.array(*[F.struct(F.lit(cat).alias("category"), F.lit(prio).alias("priority"), score.alias("score"))
+                     for cat, prio, score in points])
+
+
+def top_category(title: Column, vocab: list[dict], words: Column | None = None) -> Column:
+    """struct<score, neg_priority, category> of the highest score, the lowest
+    priority winning ties.  Built without lambdas, so it compiles with the
+    rest of the projection."""
+    scores = category_scores(title, vocab, words)
+    return F.array_max(F.transform(scores, lambda s: F.struct(
         s["score"].alias("score"), (-s["priority"]).alias("neg_priority"), s["category"].alias("category"))))
-    return F.when(best["score"] > 0, F.struct(best["category"].alias("tech_area"), best["score"].alias("best_score"))) \
+
+
+def best_area(top: Column) -> Column:
+    """struct<tech_area, best_score> from :func:`top_category`: ``Other /
+    General`` when no category scores."""
+    return F.when(top["score"] > 0, F.struct(top["category"].alias("tech_area"), top["score"].alias("best_score"))) \
         .otherwise(F.struct(F.lit(OTHER_AREA).alias("tech_area"), F.lit(0).cast("bigint").alias("best_score")))
 
 
 def technology_scores(df: DataFrame, vocab: list[dict], title_col: str = "title") -> DataFrame:
     """(app_number, category, priority, score): every category per row, zeros included."""
-    return df.select("app_number", F.explode(category_scores(F.col(title_col), vocab)).alias("s")) \
+    scores = category_scores(F.col(title_col), vocab, F.col("_words"))
+    return df.select("app_number", title_col, title_words(F.col(title_col)).alias("_words")) \
+        .select("app_number", F.explode(scores).alias("s")) \
         .select("app_number", "s.category", F.col("s.priority").cast("int").alias("priority"), "s.score")
 
 
 def classify_technology(df: DataFrame, vocab: list[dict], title_col: str = "title") -> DataFrame:
     """Add ``tech_area`` and ``best_score``."""
-    best = best_area(category_scores(F.col(title_col), vocab))
-    return df.withColumn("_best", best).withColumn("tech_area", F.col("_best.tech_area")) \
-        .withColumn("best_score", F.col("_best.best_score")).drop("_best")
+    top = top_category(F.col(title_col), vocab, F.col("_words"))
+    return df.withColumn("_words", title_words(F.col(title_col))).withColumn("_top", top) \
+        .withColumn("_best", best_area(F.col("_top"))) \
+        .withColumn("tech_area", F.col("_best.tech_area")) \
+        .withColumn("best_score", F.col("_best.best_score")).drop("_best", "_top", "_words")
