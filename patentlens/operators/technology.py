@@ -1,7 +1,7 @@
 """Technology area of a title from a vocabulary of terms and word forms.
 
-The vocabulary (``tech_terms``: category, priority, term, forms) is a small
-curated table.  It is read once, its size checked, and compiled into one
+The vocabulary (``tech_terms``: term_id, category, priority, term, forms) is
+a small curated table.  It is read once, its size checked, and compiled into one
 column expression, so scoring a title is a projection with no join and no
 shuffle.  A phrase term (one with a space) scores 2 when it is a plain
 substring of the lower-cased title; a single-word term scores 1 when one of
@@ -24,7 +24,7 @@ def load_vocabulary(tech_terms: DataFrame) -> list[dict]:
     n = tech_terms.count()
     if n > MAX_TERMS:
         raise ValueError(f"technology vocabulary has {n} terms; at most {MAX_TERMS} are supported")
-    rows = tech_terms.select("category", "priority", "term", "forms").collect()
+    rows = tech_terms.select("term_id", "category", "priority", "term", "forms").orderBy("term_id").collect()
     return [r.asDict() for r in rows]
 
 
@@ -40,6 +40,16 @@ def title_words(title: Column) -> Column:
     return F.regexp_extract_all(F.lower(title), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def _term_points(lowered: Column, words: Column, r: dict) -> Column:
+    """Points of one vocabulary term for a title: 2 for a phrase found as a
+    substring, 1 for a single word whose forms include a title word."""
+    term = r["term"].lower()
+    if " " in term:
+        return F.when(F.contains(lowered, F.lit(term)), F.lit(2)).otherwise(F.lit(0))
+    forms = F.array(*[F.lit(f.lower()) for f in (r["forms"] or [term])])
+    return F.when(F.arrays_overlap(words, forms), F.lit(1)).otherwise(F.lit(0))
+
+
 def _category_points(title: Column, vocab: list[dict], words: Column) -> list[tuple[str, int, Column]]:
     """(category, priority, score) per category in priority order; the
     scores are zero for a null title or the title ``Unknown``."""
@@ -49,15 +59,8 @@ def _category_points(title: Column, vocab: list[dict], words: Column) -> list[tu
     for cat, prio in _categories(vocab):
         score = F.lit(0).cast("bigint")
         for r in vocab:
-            if r["category"] != cat:
-                continue
-            term = r["term"].lower()
-            if " " in term:
-                points = F.when(F.contains(lowered, F.lit(term)), F.lit(2)).otherwise(F.lit(0))
-            else:
-                forms = F.array(*[F.lit(f.lower()) for f in (r["forms"] or [term])])
-                points = F.when(F.arrays_overlap(words, forms), F.lit(1)).otherwise(F.lit(0))
-            score = score + points
+            if r["category"] == cat:
+                score = score + _term_points(lowered, words, r)
         out.append((cat, prio, F.when(scorable, score).otherwise(F.lit(0)).cast("bigint")))
     return out
 
@@ -98,10 +101,40 @@ def technology_scores(df: DataFrame, vocab: list[dict], title_col: str = "title"
         .select("app_number", "s.category", F.col("s.priority").cast("int").alias("priority"), "s.score")
 
 
-def classify_technology(df: DataFrame, vocab: list[dict], title_col: str = "title") -> DataFrame:
-    """Add ``tech_area`` and ``best_score``."""
-    top = top_category(F.col(title_col), vocab, F.col("_words"))
-    return df.withColumn("_words", title_words(F.col(title_col))).withColumn("_top", top) \
-        .withColumn("_best", best_area(F.col("_top"))) \
+def classify_technology(df: DataFrame, vocab: list[dict], title_col: str = "title",
+                        words_col: str | None = None) -> DataFrame:
+    """Add ``tech_area`` and ``best_score``.  ``words_col`` names a column
+    already holding :func:`title_words` of the title, kept in the output."""
+    words = words_col or "_words"
+    if words_col is None:
+        df = df.withColumn(words, title_words(F.col(title_col)))
+    top = top_category(F.col(title_col), vocab, F.col(words))
+    out = df.withColumn("_top", top).withColumn("_best", best_area(F.col("_top"))) \
         .withColumn("tech_area", F.col("_best.tech_area")) \
-        .withColumn("best_score", F.col("_best.best_score")).drop("_best", "_top", "_words")
+        .withColumn("best_score", F.col("_best.best_score")).drop("_best", "_top")
+    return out if words_col else out.drop(words)
+
+
+def matched_terms(title: Column, vocab: list[dict], words: Column | None = None) -> Column:
+    """array<struct<category, term, points>>: the vocabulary terms a title
+    scores on, by category priority and then vocabulary order; empty for a
+    null title or the title ``Unknown``."""
+    words = title_words(title) if words is None else words
+    lowered = F.lower(title)
+    scorable = title.isNotNull() & (title != F.lit("Unknown"))
+    order = {cat: i for i, (cat, _) in enumerate(_categories(vocab))}
+    entries = []
+    for r in sorted(vocab, key=lambda r: (order[r["category"]], r["term_id"])):
+        points = _term_points(lowered, words, r)
+        entries.append(F.when(scorable & (points > 0), F.struct(
+            F.lit(r["category"]).alias("category"), F.lit(r["term"]).alias("term"),
+            points.cast("bigint").alias("points"))))
+    return F.array_compact(F.array(*entries))
+
+
+def technology_term_matches(df: DataFrame, vocab: list[dict], title_col: str = "title") -> DataFrame:
+    """Add ``tech_area``, ``best_score`` and ``matched_terms`` (see
+    :func:`matched_terms`), so each area can be traced to the terms that
+    gave it."""
+    out = classify_technology(df.withColumn("_words", title_words(F.col(title_col))), vocab, title_col, "_words")
+    return out.withColumn("matched_terms", matched_terms(F.col(title_col), vocab, F.col("_words"))).drop("_words")

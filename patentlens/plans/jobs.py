@@ -235,6 +235,15 @@ def classify_technology(spark: SparkSession, folder: str) -> DataFrame:
         .select("app_number", "title", "tech_area", "best_score")
 
 
+def technology_term_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per corpus application: its technology area and best score, with the
+    vocabulary terms the title matched (category, term, points), to audit
+    why a title got its area."""
+    feed = Feed(spark, folder)
+    return T.technology_term_matches(feed.corpus.select("app_number", "title"), feed.vocabulary) \
+        .select("app_number", "title", "tech_area", "best_score", "matched_terms")
+
+
 def firm_client_pairs(spark: SparkSession, folder: str) -> DataFrame:
     c = PT.resolve_client(_corpus(spark, folder).select("app_number", "firm", "filing_date", "doc"))
     return A.firm_client_pairs(c)

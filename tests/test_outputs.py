@@ -214,3 +214,42 @@ def test_filing_date_quantiles_are_dates_near_their_ranks(spark, sf001):
             lo, hi = bisect.bisect_left(ds, value), bisect.bisect_right(ds, value) - 1
             target = q * (n - 1)
             assert lo - slack <= target <= hi + slack, (company, col)
+
+
+def test_technology_term_matches_agree_with_python(spark, sf001):
+    import regex
+
+    terms = sorted(pq.read_table(f"{sf001}/tech_terms.parquet").to_pylist(), key=lambda r: r["term_id"])
+    prio = {}
+    for t in terms:
+        prio[t["category"]] = min(t["priority"], prio.get(t["category"], t["priority"]))
+    cat_order = sorted(prio, key=lambda c: (prio[c], c))
+
+    def expected(title):
+        if title is None or title == "Unknown":
+            return "Other / General", 0, []
+        low = title.lower()
+        words = set(regex.findall(r"[\p{L}\p{N}]+", low))
+        hits = []
+        for t in terms:
+            term = t["term"].lower()
+            if " " in term:
+                pts = 2 if term in low else 0
+            else:
+                pts = 1 if words & {f.lower() for f in (t["forms"] or [term])} else 0
+            if pts:
+                hits.append((t["category"], t["term"], pts))
+        hits.sort(key=lambda h: cat_order.index(h[0]))
+        score = Counter()
+        for cat, _, pts in hits:
+            score[cat] += pts
+        best = max(((score[c], -prio[c], c) for c in cat_order), default=(0, 0, ""))
+        area = best[2] if best[0] > 0 else "Other / General"
+        return area, best[0], hits
+
+    got = jobs.technology_term_matches(spark, sf001).collect()
+    assert got
+    for r in got:
+        area, score, hits = expected(r["title"])
+        assert (r["tech_area"], r["best_score"]) == (area, score), r
+        assert [(m["category"], m["term"], m["points"]) for m in r["matched_terms"]] == hits, r
