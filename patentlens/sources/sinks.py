@@ -199,9 +199,18 @@ def raw_hit_lines(hits_with_doc: DataFrame) -> DataFrame:
 
 
 def write_raw_hits(lines: DataFrame, out_dir: str) -> str:
+    """Write the lines under ``run/kind=.../slug=.../`` in hit order.
+
+    Rows are range partitioned on (kind, slug, pos): each task writes a
+    contiguous run of targets, so the file count stays near the task count
+    rather than tasks x targets, and a large target is still split over
+    several tasks."""
     spark = lines.sparkSession
     run = new_run(out_dir)
-    frame = lines.select(F.col("kind"), slug(F.col("kind"), F.col("target")).alias("slug"), F.col("line"))
+    frame = lines.select(F.col("kind"), slug(F.col("kind"), F.col("target")).alias("slug"), "pos", "line")
+    order = [F.col("kind"), F.col("slug"), F.col("pos")]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    frame = frame.repartitionByRange(parts, *order).sortWithinPartitions(*order).drop("pos")
     frame.write.partitionBy("kind", "slug").mode("errorifexists").text(run)
     commit_run(spark, run)
     return run

@@ -13,7 +13,8 @@ READ_ONLY_JOBS = [
     "company_due_diligence", "keyword_landscape", "cpc_landscape", "firm_profile", "search_company",
     "search_keyword", "search_cpc", "firm_match_keys", "search_firm", "search_cpc_year", "search_cpc_subgroup",
     "newest_per_target", "top_firm_cases", "party_fields", "resolve_company", "resolve_client",
-    "in_house_by_company", "technology_scores", "classify_technology", "owner_resolution_compare",
+    "in_house_by_company", "technology_scores", "classify_technology", "technology_term_matches",
+    "owner_resolution_compare",
     "classify_status", "firm_client_pairs", "portfolio_health", "counsel_of_record", "status_mix_raw",
     "lifecycle_mix", "tech_area_mix", "filings_by_year_status_company", "filings_by_year_status_keyword",
     "filings_by_year_status_firm", "filing_trend", "counsel_timeline", "top_companies_cpc",
