@@ -73,12 +73,13 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(links: DataFrame) -> bool:
-    """True when every source has one target and no target is a source."""
-    fan_out = links.groupBy("src").agg(F.count("*").alias("n"))
-    if fan_out.where(F.col("n") > 1).limit(1).count() > 0:
-        return False
-    centres_with_links = links.select(F.col("dst").alias("src")).join(fan_out.select("src"), "src", "left_semi")
-    return centres_with_links.limit(1).count() == 0
+    """True when every source has one target and no target is a source,
+    checked in one aggregation over the names."""
+    ends = links.select(F.col("src").alias("name"), F.lit(1).alias("out"), F.lit(0).alias("inn")).unionByName(
+        links.select(F.col("dst").alias("name"), F.lit(0).alias("out"), F.lit(1).alias("inn")))
+    per_name = ends.groupBy("name").agg(F.sum("out").alias("out"), F.max("inn").alias("inn"))
+    broken = per_name.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inn") > 0)))
+    return broken.limit(1).count() == 0
 
 
 def component_labels(links: DataFrame) -> DataFrame:
