@@ -301,6 +301,70 @@ FILING_TREND_SQL = _CPC_ROWS + """
 SELECT cpc_code, year(filing_date)::INTEGER AS year, count(*) AS count
 FROM cpc_rows WHERE filing_date IS NOT NULL GROUP BY ALL"""
 
+# Dashboards in long form: (target, panel, ordinal, label, series, value).
+DASHBOARD_COMPANY_SQL = _COMPANY_ROWS + """,
+mix AS (
+    SELECT target_company, business_category, count(*) AS count,
+           row_number() OVER (PARTITION BY target_company ORDER BY count(*) DESC, business_category) AS rank
+    FROM company_rows GROUP BY target_company, business_category
+),
+years AS (
+    SELECT target_company, year(filing_date) AS year,
+           count(*) FILTER (WHERE business_category = 'Provisional (Placeholder)') AS provisional,
+           count(*) FILTER (WHERE business_category = 'PCT (Intl. Placeholder)') AS pct,
+           count(*) FILTER (WHERE business_category = 'Enforceable (Granted)') AS granted,
+           count(*) FILTER (WHERE business_category = 'Abandoned (Wastage)') AS abandoned,
+           count(*) FILTER (WHERE business_category = 'Pipeline (Active/Pending)') AS pending
+    FROM company_rows WHERE filing_date IS NOT NULL GROUP BY ALL
+),
+numbered_years AS (
+    SELECT *, row_number() OVER (PARTITION BY target_company ORDER BY year) AS ordinal FROM years
+),
+firms AS (
+    SELECT * FROM (
+        SELECT target_company, law_firm, count(*) AS count,
+               row_number() OVER (PARTITION BY target_company ORDER BY count(*) DESC, law_firm) AS rank
+        FROM company_rows GROUP BY target_company, law_firm
+    ) WHERE rank <= 5
+)
+SELECT target_company AS target, 'lifecycle' AS panel, rank::INTEGER AS ordinal, business_category AS label,
+       'count' AS series, count AS value FROM mix
+UNION ALL
+SELECT target_company, 'year_status', ordinal::INTEGER, year::VARCHAR, series, value
+FROM numbered_years UNPIVOT (value FOR series IN (provisional, pct, granted, abandoned, pending))
+UNION ALL
+SELECT target_company, 'top_firms', rank::INTEGER,
+       CASE WHEN length(law_firm) > 30 THEN left(law_firm, 30) || '...' ELSE law_firm END, 'count', count
+FROM firms"""
+
+DASHBOARD_CPC_SQL = _CPC_ROWS + """,
+owners AS (
+    SELECT * FROM (
+        SELECT cpc_code, company, count(*) AS count,
+               row_number() OVER (PARTITION BY cpc_code ORDER BY count(*) DESC, company) AS rank
+        FROM cpc_rows WHERE upper(company) <> 'UNASSIGNED' GROUP BY cpc_code, company
+    ) WHERE rank <= 10
+),
+firms AS (
+    SELECT * FROM (
+        SELECT cpc_code, law_firm, count(*) AS count,
+               row_number() OVER (PARTITION BY cpc_code ORDER BY count(*) DESC, law_firm) AS rank
+        FROM cpc_rows GROUP BY cpc_code, law_firm
+    ) WHERE rank <= 10
+),
+trend AS (
+    SELECT cpc_code, year, count, row_number() OVER (PARTITION BY cpc_code ORDER BY year) AS ordinal FROM (
+        SELECT cpc_code, year(filing_date) AS year, count(*) AS count
+        FROM cpc_rows WHERE filing_date IS NOT NULL GROUP BY ALL
+    )
+)
+SELECT cpc_code AS target, 'top_companies' AS panel, rank::INTEGER AS ordinal, company AS label,
+       'count' AS series, count AS value FROM owners
+UNION ALL
+SELECT cpc_code, 'top_firms', rank::INTEGER, law_firm, 'count', count FROM firms
+UNION ALL
+SELECT cpc_code, 'trend', ordinal::INTEGER, year::VARCHAR, 'count', count FROM trend"""
+
 HITS_FROM_PAGES_SQL = f"""
 WITH kept AS (
     SELECT * FROM (
@@ -568,6 +632,8 @@ HAVING bool_or(m.record_id IN (SELECT record_id FROM corpus))"""
 
 # Query name -> reference SQL.
 REFERENCE_SQL = {
+    "dashboard_company": DASHBOARD_COMPANY_SQL,
+    "dashboard_cpc": DASHBOARD_CPC_SQL,
     "read_watch_targets": READ_WATCH_TARGETS_SQL,
     "current_applications": CURRENT_APPLICATIONS_SQL,
     "classify_status": CLASSIFY_STATUS_SQL,
