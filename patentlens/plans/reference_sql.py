@@ -301,6 +301,19 @@ FILING_TREND_SQL = _CPC_ROWS + """
 SELECT cpc_code, year(filing_date)::INTEGER AS year, count(*) AS count
 FROM cpc_rows WHERE filing_date IS NOT NULL GROUP BY ALL"""
 
+FILINGS_BY_YEAR_STATUS_KEYWORD_SQL = SEARCHED + f""",
+keyword_rows AS (
+    SELECT h.target AS keyword, h.filing_date, {_LONG.format(c="c.category")} AS lifecycle_category
+    FROM hits h JOIN corpus c USING (record_id) WHERE h.kind = 'keyword'
+)
+SELECT keyword, year(filing_date)::INTEGER AS year,
+       count(*) FILTER (WHERE lifecycle_category = 'Provisional (Placeholder)') AS provisional,
+       count(*) FILTER (WHERE lifecycle_category = 'PCT (Intl. Placeholder)') AS pct,
+       count(*) FILTER (WHERE lifecycle_category = 'Enforceable (Granted)') AS granted,
+       count(*) FILTER (WHERE lifecycle_category = 'Abandoned (Wastage)') AS abandoned,
+       count(*) FILTER (WHERE lifecycle_category = 'Pipeline (Active/Pending)') AS pending
+FROM keyword_rows WHERE filing_date IS NOT NULL GROUP BY ALL"""
+
 # Dashboards in long form: (target, panel, ordinal, label, series, value).
 DASHBOARD_COMPANY_SQL = _COMPANY_ROWS + """,
 mix AS (
@@ -632,6 +645,7 @@ HAVING bool_or(m.record_id IN (SELECT record_id FROM corpus))"""
 
 # Query name -> reference SQL.
 REFERENCE_SQL = {
+    "filings_by_year_status_keyword": FILINGS_BY_YEAR_STATUS_KEYWORD_SQL,
     "dashboard_company": DASHBOARD_COMPANY_SQL,
     "dashboard_cpc": DASHBOARD_CPC_SQL,
     "read_watch_targets": READ_WATCH_TARGETS_SQL,
