@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from patentlens.functions.dates import parse_feed_date
 from patentlens.functions.status import category
 from patentlens.operators import records as R
-from patentlens.operators.numbering import number_within_groups
+from patentlens.operators.numbering import HOT_GROUP_ROWS, number_spread_groups, split_hot_groups
 
 
 def ingest_quality_report(app_records: DataFrame, search_pages: DataFrame) -> DataFrame:
@@ -56,20 +56,36 @@ def repeated_applications(app_records: DataFrame, search_pages: DataFrame) -> Da
     return agg.where(F.col("copies") >= 2)
 
 
-def status_changes(app_records: DataFrame, search_pages: DataFrame) -> DataFrame:
+def status_changes(app_records: DataFrame, search_pages: DataFrame,
+                   hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Applications whose lifecycle category changed between fetches.
 
-    Records are numbered per application in arrival order (skew-safe
-    numbering), and each is joined to its predecessor on (app number,
-    position), so even an application fetched millions of times is spread
-    over many tasks.
+    Each record is compared with its predecessor in arrival order.  For an
+    ordinary application that is a ``lag`` window, and the per-application
+    aggregate reuses the window's partitioning.  An application fetched more
+    than ``hot_rows`` times would make that window one task, so its records
+    are numbered with the skew-safe numbering instead and joined to their
+    predecessors on (app number, position), spread over many tasks.
     """
     recs = R.wrapper_records(app_records, search_pages).where(F.col("app_number").isNotNull()) \
         .select("app_number", "record_id", "received_at", "category")
-    numbered = number_within_groups(recs, ["app_number"], [F.col("received_at").asc(), F.col("record_id").asc()],
-                                    pos_col="seq")
-    prev = numbered.select("app_number", (F.col("seq") + 1).alias("seq"), F.col("category").alias("prev_category"))
-    paired = numbered.join(prev, ["app_number", "seq"], "left")
+    arrival = [F.col("received_at").asc(), F.col("record_id").asc()]
+    cold, hot = split_hot_groups(recs, ["app_number"], hot_rows)
+    w = Window.partitionBy("app_number").orderBy(*arrival)
+    paired = cold.withColumn("prev_category", F.lag("category").over(w))
+    out = _change_summary(paired)
+    if hot is not None:
+        numbered = number_spread_groups(hot, ["app_number"], arrival, pos_col="seq")
+        prev = numbered.select("app_number", (F.col("seq") + 1).alias("seq"),
+                               F.col("category").alias("prev_category"))
+        out = out.unionByName(_change_summary(numbered.join(prev, ["app_number", "seq"], "left")))
+    return out
+
+
+def _change_summary(paired: DataFrame) -> DataFrame:
+    """Per app number from records carrying their predecessor's category:
+    first and last category and time, and the count of changes; only app
+    numbers with more than one category."""
     order = F.struct("received_at", "record_id")
     agg = paired.groupBy("app_number").agg(
         F.min_by("category", order).alias("first_category"),
