@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from patentlens.operators.corpus import corpus
 from patentlens.operators.numbering import number_within_groups
 from patentlens.operators.search import match_targets, newest_first
-from patentlens.session import stored_table
+from patentlens.session import materialize, stored_table
 from patentlens.sources.raw import RawTables, read_raw
 from patentlens.sources.watchlists import read_watch_targets
 
@@ -64,6 +64,9 @@ class Feed:
             # The watch list is small; Spark's size threshold broadcasts it,
             # and a longer list falls back to a keyed shuffle join.
             described = matches.join(self.targets.select("kind", "target", "description"), ["kind", "target"])
+            # Written once: the group sizes and the numbering both read it,
+            # rather than each running the search again.
+            described = materialize(described, "matches")
             numbered = number_within_groups(described, ["kind", "target"], newest_first())
             return numbered.select("kind", "target", "description", "pos", "app_number", "record_id",
                                    "filing_date")
