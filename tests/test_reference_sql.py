@@ -24,11 +24,14 @@ def test_job_matches_reference_sql(spark, sf001, duck, name):
     assert normalised_rows(got) == normalised_rows(want), diff(got, want)
 
 
-@pytest.mark.parametrize("name", ["search_all_targets", "current_applications", "company_due_diligence",
-                                  "ingest_applications", "ingest_quality_report", "status_changes",
-                                  "tech_area_mix", "firm_match_keys"])
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
-    duck = duckdb_connection(odd)
+@pytest.fixture(scope="module")
+def duck_odd(odd):
+    return duckdb_connection(odd)
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, name):
+    duck = duck_odd
     got = getattr(jobs, name)(spark, odd).collect()
     want = duck.execute(REFERENCE_SQL[name]).fetchall()
     assert normalised_rows(got) == normalised_rows(want), diff(got, want)
