@@ -63,6 +63,20 @@ def owner_portfolio_health(corpus: DataFrame, as_of: dt.date) -> DataFrame:
     return _allowance(agg).select("owner", "total", "granted", "pending", "abandoned", "allowance_rate", "velocity")
 
 
+def firm_portfolio_health(corpus: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per correspondence firm over the whole corpus, as written (the
+    sentinels ``Unknown`` and ``Unknown / Pro Se`` included): lifecycle
+    counts, allowance rate, filings in the 24 months before ``as_of`` and the
+    number of distinct owners it files for.  One grouped aggregate with
+    map-side partial counts, so a firm on a third of the corpus costs one
+    partial row per map task."""
+    agg = corpus.groupBy("firm").agg(
+        *health_aggregates("firm", "category", ("Granted", "Pending", "Abandoned"), as_of),
+        F.countDistinct("owner").alias("owners"))
+    return _allowance(agg).select("firm", "total", "granted", "pending", "abandoned", "allowance_rate",
+                                  "velocity", "owners")
+
+
 def counsel_of_record(company_rows: DataFrame) -> DataFrame:
     """Cases and share per (company, firm), plus the firm's first two
     distinct non-empty notes in hit order.  Notes are reduced to their first

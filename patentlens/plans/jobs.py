@@ -253,6 +253,13 @@ def owner_portfolio_health(spark: SparkSession, folder: str, as_of: dt.date = DE
     return A.owner_portfolio_health(_corpus(spark, folder), as_of)
 
 
+def firm_portfolio_health(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per correspondence firm in the corpus, with no watch list: lifecycle
+    counts, allowance rate, recent filings and distinct owners, to compare
+    firms' prosecution outcomes side by side."""
+    return A.firm_portfolio_health(_corpus(spark, folder), as_of)
+
+
 # ---------------------------------------------------------------------------
 # Company aggregates
 # ---------------------------------------------------------------------------

@@ -175,6 +175,18 @@ SELECT owner, count(*) AS total, count(*) FILTER (WHERE category = 'Granted') AS
        count(*) FILTER (WHERE filing_date > DATE '2024-12-01') AS velocity
 FROM corpus GROUP BY owner"""
 
+FIRM_PORTFOLIO_HEALTH_SQL = BASE + """
+SELECT firm, count(*) AS total, count(*) FILTER (WHERE category = 'Granted') AS granted,
+       count(*) FILTER (WHERE category = 'Pending') AS pending,
+       count(*) FILTER (WHERE category = 'Abandoned') AS abandoned,
+       CASE WHEN count(*) FILTER (WHERE category IN ('Granted', 'Abandoned')) > 0
+            THEN count(*) FILTER (WHERE category = 'Granted') * 100.0
+                 / count(*) FILTER (WHERE category IN ('Granted', 'Abandoned'))
+            ELSE 0.0 END AS allowance_rate,
+       count(*) FILTER (WHERE filing_date > DATE '2024-12-01') AS velocity,
+       count(DISTINCT owner) AS owners
+FROM corpus GROUP BY firm"""
+
 SEARCH_ALL_TARGETS_SQL = SEARCHED + """
 SELECT kind, target, description, pos, app_number, record_id, filing_date FROM hits"""
 
@@ -652,6 +664,7 @@ REFERENCE_SQL = {
     "current_applications": CURRENT_APPLICATIONS_SQL,
     "classify_status": CLASSIFY_STATUS_SQL,
     "owner_portfolio_health": OWNER_PORTFOLIO_HEALTH_SQL,
+    "firm_portfolio_health": FIRM_PORTFOLIO_HEALTH_SQL,
     "hits_from_pages": HITS_FROM_PAGES_SQL,
     "search_all_targets": SEARCH_ALL_TARGETS_SQL,
     "search_company": SEARCH_COMPANY_SQL,
