@@ -58,44 +58,62 @@ def repeated_applications(app_records: DataFrame, search_pages: DataFrame) -> Da
 
 def status_changes(app_records: DataFrame, search_pages: DataFrame,
                    hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Applications whose lifecycle category changed between fetches.
+    """Applications whose lifecycle category changed between fetches:
+    app_number, first_category, first_at, last_category, last_at, changes."""
+    recs = R.wrapper_records(app_records, search_pages)
+    return changes_between_fetches(recs, "category", hot_rows) \
+        .withColumnRenamed("first_value", "first_category").withColumnRenamed("last_value", "last_category")
 
-    Each record is compared with its predecessor in arrival order.  For an
-    ordinary application that is a ``lag`` window, and the per-application
-    aggregate reuses the window's partitioning.  An application fetched more
-    than ``hot_rows`` times would make that window one task, so its records
-    are numbered with the skew-safe numbering instead and joined to their
+
+def counsel_changes(app_records: DataFrame, search_pages: DataFrame,
+                    hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Applications whose counsel of record (the first correspondence line,
+    as written) changed between fetches: app_number, first_firm, first_at,
+    last_firm, last_at, changes."""
+    recs = R.wrapper_records(app_records, search_pages)
+    return changes_between_fetches(recs, "firm", hot_rows) \
+        .withColumnRenamed("first_value", "first_firm").withColumnRenamed("last_value", "last_firm")
+
+
+def changes_between_fetches(recs: DataFrame, value_col: str, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Per app number whose records do not all share one ``value_col``: the
+    first and last value and arrival time, and how many consecutive records
+    (in arrival order, ties to the record id) differ.
+
+    Each record is compared with its predecessor.  For an ordinary
+    application that is a ``lag`` window, and the per-application aggregate
+    reuses the window's partitioning.  An application fetched more than
+    ``hot_rows`` times would make that window one task, so its records are
+    numbered with the skew-safe numbering instead and joined to their
     predecessors on (app number, position), spread over many tasks.
     """
-    recs = R.wrapper_records(app_records, search_pages).where(F.col("app_number").isNotNull()) \
-        .select("app_number", "record_id", "received_at", "category")
+    recs = recs.where(F.col("app_number").isNotNull()) \
+        .select("app_number", "record_id", "received_at", F.col(value_col).alias("value"))
     arrival = [F.col("received_at").asc(), F.col("record_id").asc()]
     cold, hot = split_hot_groups(recs, ["app_number"], hot_rows)
     w = Window.partitionBy("app_number").orderBy(*arrival)
-    paired = cold.withColumn("prev_category", F.lag("category").over(w))
-    out = _change_summary(paired)
+    out = _change_summary(cold.withColumn("prev_value", F.lag("value").over(w)))
     if hot is not None:
         numbered = number_spread_groups(hot, ["app_number"], arrival, pos_col="seq")
-        prev = numbered.select("app_number", (F.col("seq") + 1).alias("seq"),
-                               F.col("category").alias("prev_category"))
+        prev = numbered.select("app_number", (F.col("seq") + 1).alias("seq"), F.col("value").alias("prev_value"))
         out = out.unionByName(_change_summary(numbered.join(prev, ["app_number", "seq"], "left")))
     return out
 
 
 def _change_summary(paired: DataFrame) -> DataFrame:
-    """Per app number from records carrying their predecessor's category:
-    first and last category and time, and the count of changes; only app
-    numbers with more than one category."""
+    """Per app number from records carrying their predecessor's value: first
+    and last value and time, and the count of changes; only app numbers with
+    more than one value."""
     order = F.struct("received_at", "record_id")
     agg = paired.groupBy("app_number").agg(
-        F.min_by("category", order).alias("first_category"),
+        F.min_by("value", order).alias("first_value"),
         F.min("received_at").alias("first_at"),
-        F.max_by("category", order).alias("last_category"),
+        F.max_by("value", order).alias("last_value"),
         F.max("received_at").alias("last_at"),
-        F.count_if(F.col("prev_category").isNotNull() & (F.col("prev_category") != F.col("category"))).alias("changes"),
-        F.countDistinct("category").alias("_n_categories"),
+        F.count_if(F.col("prev_value").isNotNull() & (F.col("prev_value") != F.col("value"))).alias("changes"),
+        F.countDistinct("value").alias("_n_values"),
     )
-    return agg.where(F.col("_n_categories") > 1).drop("_n_categories")
+    return agg.where(F.col("_n_values") > 1).drop("_n_values")
 
 
 def approx_distinct_apps_by_firm(app_records: DataFrame, search_pages: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -501,6 +501,15 @@ def status_changes(spark: SparkSession, folder: str) -> DataFrame:
     return run(raw.app_records, raw.search_pages)
 
 
+def counsel_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications whose counsel of record changed between fetches: the
+    first and last firm, when they were seen, and how many times the firm
+    changed from one fetch to the next."""
+    from patentlens.operators.quality import counsel_changes as run
+    raw = Feed(spark, folder).raw
+    return run(raw.app_records, raw.search_pages)
+
+
 def approx_distinct_apps_by_firm(spark: SparkSession, folder: str) -> DataFrame:
     from patentlens.operators.quality import approx_distinct_apps_by_firm as run
     raw = Feed(spark, folder).raw

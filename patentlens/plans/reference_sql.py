@@ -523,6 +523,20 @@ SELECT app_number,
        (count(*) FILTER (WHERE prev IS NOT NULL AND prev <> category))::BIGINT AS changes
 FROM seq GROUP BY app_number HAVING count(DISTINCT category) > 1"""
 
+COUNSEL_CHANGES_SQL = BASE + """,
+seq AS (
+    SELECT app_number, firm, received_at, record_id,
+           lag(firm) OVER (PARTITION BY app_number ORDER BY received_at, record_id) AS prev
+    FROM wrap_cat WHERE app_number IS NOT NULL
+)
+SELECT app_number,
+       first(firm ORDER BY received_at, record_id) AS first_firm,
+       first(received_at ORDER BY received_at, record_id) AS first_at,
+       last(firm ORDER BY received_at, record_id) AS last_firm,
+       last(received_at ORDER BY received_at, record_id) AS last_at,
+       (count(*) FILTER (WHERE prev IS NOT NULL AND prev <> firm))::BIGINT AS changes
+FROM seq GROUP BY app_number HAVING count(DISTINCT firm) > 1"""
+
 # Data-quality counts per envelope.
 INGEST_QUALITY_REPORT_SQL = BASE + f""",
 q AS (
@@ -691,6 +705,7 @@ REFERENCE_SQL = {
     "search_cpc_year": SEARCH_CPC_YEAR_SQL,
     "search_cpc_subgroup": SEARCH_CPC_SUBGROUP_SQL,
     "status_changes": STATUS_CHANGES_SQL,
+    "counsel_changes": COUNSEL_CHANGES_SQL,
     "ingest_quality_report": INGEST_QUALITY_REPORT_SQL,
     "company_firm_overlap": COMPANY_FIRM_OVERLAP_SQL,
     "firm_match_keys": FIRM_MATCH_KEYS_SQL,

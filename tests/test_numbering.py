@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from patentlens.operators.numbering import number_within_groups, split_hot_groups
-from patentlens.operators.quality import status_changes
+from patentlens.operators.quality import counsel_changes, status_changes
 
 
 def _rows():
@@ -56,3 +56,11 @@ def test_status_changes_agree_on_both_paths(spark, sf001):
     window = sorted(status_changes(records, pages).collect())
     spread = sorted(status_changes(records, pages, hot_rows=1).collect())
     assert window and window == spread
+
+
+def test_counsel_changes_agree_on_both_paths(spark, sf001):
+    records = spark.read.parquet(f"{sf001}/app_records.parquet")
+    pages = spark.read.parquet(f"{sf001}/search_pages.parquet")
+    window = sorted(counsel_changes(records, pages).collect())
+    spread = sorted(counsel_changes(records, pages, hot_rows=1).collect())
+    assert window == spread

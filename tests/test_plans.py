@@ -22,7 +22,7 @@ READ_ONLY_JOBS = [
     "firm_status_matrix", "firm_client_breakdown", "diligence_memo", "landscape_report", "dashboard_company",
     "dashboard_keyword", "dashboard_cpc", "dashboard_firm", "status_changes", "ingest_quality_report",
     "repeated_applications", "approx_distinct_apps_by_firm", "filing_date_quantiles", "owner_portfolio_health",
-    "firm_portfolio_health", "company_firm_overlap",
+    "firm_portfolio_health", "counsel_changes", "company_firm_overlap",
 ]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
