@@ -69,7 +69,8 @@ def test_counsel_changes_agree_on_both_paths(spark, sf001):
 def _fetches():
     """Made-up wrapper records: application A moves between firms and back,
     B keeps its firm, C loses its correspondence bag (Unknown / Pro Se),
-    D has a tie on arrival time broken by record id, E has no number."""
+    D has a tie on arrival time broken by record id, and two records carry
+    no application number."""
     import datetime as dt
     import json
 
