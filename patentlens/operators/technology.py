@@ -242,6 +242,10 @@ def _title_areas(matches: DataFrame) -> DataFrame:
 
 
 def _join_back(df: DataFrame, per_title: DataFrame, title_col: str) -> DataFrame:
+    """Left join of the rows to their title's result.  The per-title side has
+    one row per distinct title, so adaptive execution broadcasts it when it
+    is small; otherwise a title shared by a large share of the rows is a
+    skewed partition of the row side, which its skew-join handling splits."""
     per_title = per_title.withColumnRenamed("title", "_title")
     return df.join(per_title, F.col(title_col) == F.col("_title"), "left").drop("_title")
 
