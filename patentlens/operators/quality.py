@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentlens.functions.dates import parse_feed_date
-from patentlens.functions.status import category
 from patentlens.operators import records as R
 from patentlens.operators.numbering import HOT_GROUP_ROWS, number_spread_groups, split_hot_groups
 
