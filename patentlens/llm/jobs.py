@@ -19,6 +19,7 @@ from patentlens.llm.near_duplicates import near_duplicate_groups
 from patentlens.llm.personal_data import personal_data
 from patentlens.llm.quality import quality_verdicts
 from patentlens.llm.repeated_lines import drop_repeated_lines
+from patentlens.llm.repeated_passages import drop_repeated_passages
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +39,13 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(docs, tempered_weights(docs), copy="copy")
 
 
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in 200-byte strings that stand in more
+    than one place, and the digest of what is left."""
+    return drop_repeated_passages(read_documents(spark, folder)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in every document."""
     found = personal_data(read_documents(spark, folder))
