@@ -23,11 +23,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patentlens.llm.common import KEY, cut, map_values, row_key, small, utf8
+from patentlens.llm.common import KEY, cut, map_values, row_key, utf8
 
 ANCHOR = 32  # bytes of an anchor
 BUCKET_SUFFIXES = 150_000
@@ -75,21 +76,23 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, ...]:
 
 # A sorted run.  Of each suffix: the length of the prefix shared with the one
 # before, the whole length and the rest; the bytes before the anchor, nearest
-# first, and how many; the document's key and the anchor's place.
+# first, and how many; the document's number and the anchor's place.  Rests and
+# bytes before are compressed.
 RUN = [T.StructField("bucket", T.LongType())] + [
     T.StructField(name, T.BinaryType()) for name in ("shared", "lengths", "rests", "before", "before_lengths", "places")]
 
 
-def front_coded(suffixes: list[tuple[bytes, bytes, tuple[int, int, int]]]) -> list[bytes]:
+def front_coded(suffixes: list[tuple[bytes, bytes, tuple[int, int]]]) -> list[bytes]:
     """One sorted run as the binary columns of RUN."""
+    compress = zstandard.ZstdCompressor().compress
     suffixes.sort(key=lambda suffix: suffix[0])
     shared, last = [], b""
     for text, _, _ in suffixes:
         shared.append(common_prefix(last, text, 0))
         last = text
     return [np.array(shared, np.uint16).tobytes(), np.array([len(s[0]) for s in suffixes], np.uint16).tobytes(),
-            b"".join(text[skip:] for skip, (text, _, _) in zip(shared, suffixes, strict=True)),
-            b"".join(s[1] for s in suffixes), np.array([len(s[1]) for s in suffixes], np.uint16).tobytes(),
+            compress(b"".join(text[skip:] for skip, (text, _, _) in zip(shared, suffixes, strict=True))),
+            compress(b"".join(s[1] for s in suffixes)), np.array([len(s[1]) for s in suffixes], np.uint16).tobytes(),
             np.array([s[2] for s in suffixes], np.int64).tobytes()]
 
 
@@ -174,8 +177,19 @@ def equal_strings(shared: np.ndarray, lengths: np.ndarray, before: np.ndarray, b
     return suffix, least, np.nonzero(change == -1)[1] - 1
 
 
+def packed_texts(keyed: DataFrame) -> DataFrame:
+    """The same rows with their text compressed, for joins that move it."""
+    def start():
+        compress = zstandard.ZstdCompressor().compress
+        return lambda texts: (None, [[compress(text) for text in texts]])
+
+    kept = [name for name in keyed.columns if name != "text"]
+    return map_values(keyed, kept, F.col("text"), [T.StructField("packed", T.BinaryType())], start)
+
+
 def _merge_bucket(table: pa.Table, length: int) -> pa.Table:
-    runs = table.to_pylist()
+    unpack = zstandard.ZstdDecompressor().decompress
+    runs = [run | {name: unpack(run[name]) for name in ("rests", "before")} for run in table.to_pylist()]
     numbers = {name: [np.frombuffer(run[name], np.uint16) for run in runs] for name in ("shared", "lengths", "before_lengths")}
     merged = np.array(list(merge_runs([decoded(*parts) for parts in zip(
         numbers["shared"], numbers["lengths"], [run["rests"] for run in runs], strict=True)])), np.int64)
@@ -184,17 +198,18 @@ def _merge_bucket(table: pa.Table, length: int) -> pa.Table:
     before_lengths = np.concatenate(numbers["before_lengths"]).astype(np.int64)
     before = np.zeros((len(merged), length - ANCHOR), np.uint8)
     before[np.arange(length - ANCHOR) < before_lengths[:, None]] = np.frombuffer(b"".join(run["before"] for run in runs), np.uint8)
-    places = np.concatenate([np.frombuffer(run["places"], np.int64) for run in runs]).reshape(-1, 3)[order]
+    places = np.concatenate([np.frombuffer(run["places"], np.int64) for run in runs]).reshape(-1, 2)[order]
     suffix, least, greatest = equal_strings(merged[:, 1], np.concatenate(numbers["lengths"])[order].astype(np.int64),
                                             before[order], before_lengths[order], length)
     found = places[suffix]
-    return pa.table({"key_a": found[:, 0], "key_b": found[:, 1], "first": found[:, 2] - greatest,
-                     "end": found[:, 2] - least + length})
+    return pa.table({"doc": found[:, 0], "first": found[:, 1] - greatest, "end": found[:, 1] - least + length})
 
 
 def _runs(chosen: DataFrame, length: int, buckets: int) -> DataFrame:
     """Front-coded runs of the suffixes at the chosen anchors."""
     def start():
+        unpack = zstandard.ZstdDecompressor().decompress
+
         def compute(values):
             runs, columns, waiting = defaultdict(list), [[] for _ in RUN], 0
 
@@ -205,11 +220,11 @@ def _runs(chosen: DataFrame, length: int, buckets: int) -> DataFrame:
                 runs.clear()
 
             for value in values:
-                text = value["text"]
+                text = unpack(value["packed"])
                 hashes, places, first, last = (part[value["chosen"]].tolist() for part in anchors(text, length))
                 for code, place, begin, end in zip(hashes, places, first, last, strict=True):
                     runs[code % buckets].append((text[place:end + length], text[begin:place][::-1],
-                                                 (value["key_a"], value["key_b"], place)))
+                                                 (value["doc"], place)))
                 waiting += len(hashes)
                 if waiting > 200_000:
                     flush()
@@ -218,19 +233,22 @@ def _runs(chosen: DataFrame, length: int, buckets: int) -> DataFrame:
             return [0] * len(columns[0]), columns
         return compute
 
-    return map_values(chosen, [], F.struct("text", *KEY, "chosen"), RUN, start)
+    return map_values(chosen, [], F.struct("packed", "doc", "chosen"), RUN, start)
 
 
 def _hot_strings(chosen: DataFrame, length: int) -> DataFrame:
-    """Repeated strings around very frequent anchors: (key, first, end)."""
+    """Repeated strings around very frequent anchors: (doc, first, end)."""
     fields = [T.StructField(name, T.LongType()) for name in ("anchor", "offset", "string", "first")]
 
     def start():
+        unpack = zstandard.ZstdDecompressor().decompress
+
         def compute(values):
             rows, columns = [], [[] for _ in fields]
             for row, value in enumerate(values):
-                strings = rolling_hashes(np.frombuffer(value["text"], np.uint8), length).view(np.int64)
-                for code, place, begin, end in zip(*(part[value["chosen"]] for part in anchors(value["text"], length)), strict=True):
+                text = unpack(value["packed"])
+                strings = rolling_hashes(np.frombuffer(text, np.uint8), length).view(np.int64)
+                for code, place, begin, end in zip(*(part[value["chosen"]] for part in anchors(text, length)), strict=True):
                     starts = np.arange(begin, end + 1)
                     rows += [row] * len(starts)
                     for column, part in zip(columns, (np.full(len(starts), code), place - starts, strings[starts], starts), strict=True):
@@ -238,10 +256,10 @@ def _hot_strings(chosen: DataFrame, length: int) -> DataFrame:
             return rows, columns
         return compute
 
-    strings = cut(map_values(chosen, KEY, F.struct("text", "chosen"), fields, start))
+    strings = cut(map_values(chosen, ["doc"], F.struct("packed", "chosen"), fields, start))
     same = ["anchor", "offset", "string"]
     repeated = cut(strings.groupBy(*same).agg(F.count("*").alias("places")).where("places > 1").drop("places"))
-    return strings.join(repeated, same).select(*KEY, "first", (F.col("first") + length).alias("end"))
+    return strings.join(repeated, same).select("doc", "first", (F.col("first") + length).alias("end"))
 
 
 def repeated_strings(keyed: DataFrame, length: int) -> DataFrame:
@@ -251,19 +269,24 @@ def repeated_strings(keyed: DataFrame, length: int) -> DataFrame:
         return lambda texts: (None, [[anchors(text, length)[0] for text in texts]])
 
     listed = map_values(keyed, KEY, F.col("text"), [T.StructField("anchors", T.ArrayType(T.LongType()))], start)
-    listed = cut(listed.where(F.size("anchors") > 0))
-    places = listed.select(*KEY, F.posexplode("anchors").alias("number", "anchor"))
-    repeated = cut(places.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1"))
+    # Rows with the same key have one number, under which each row's text is read.
+    listed = cut(listed.where(F.size("anchors") > 0).groupBy(*KEY).agg(F.first("anchors").alias("anchors"), F.count("*").alias("rows"))
+                 .withColumn("doc", F.monotonically_increasing_id()))
+    places = listed.select("doc", "rows", F.posexplode("anchors").alias("number", "anchor"))
+    repeated = cut(places.groupBy("anchor").agg(F.sum("rows").alias("places")).where("places > 1"))
     totals = repeated.agg(F.sum(F.when(F.col("places") <= HOT_PLACES, F.col("places"))), F.max("places")).first()
-    chosen = cut(places.join(small(repeated), "anchor").groupBy(*KEY, (F.col("places") > HOT_PLACES).alias("hot"))
-                 .agg(F.sort_array(F.collect_set("number")).alias("chosen")))
+    chosen = places.drop("rows").join(repeated, "anchor").groupBy("doc", (F.col("places") > HOT_PLACES).alias("hot")) \
+        .agg(F.sort_array(F.collect_list("number")).alias("chosen"))
+    chosen = cut(chosen.join(listed.select("doc", *KEY), "doc"))
 
-    runs = _runs(keyed.join(chosen.where("not hot"), KEY), length, (totals[0] or 0) // BUCKET_SUFFIXES + 1)
+    texts = packed_texts(keyed.select(*KEY, "text"))
+    runs = _runs(texts.join(chosen.where("not hot"), KEY), length, (totals[0] or 0) // BUCKET_SUFFIXES + 1)
     found = runs.groupBy("bucket").applyInArrow(
-        lambda table: _merge_bucket(table, length), "key_a long, key_b long, first long, end long")
+        lambda table: _merge_bucket(table, length), "doc long, first long, end long")
     if (totals[1] or 0) > HOT_PLACES:
-        found = found.unionByName(_hot_strings(keyed.join(chosen.where("hot"), KEY), length))
-    return found.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias("spans"))
+        found = found.unionByName(_hot_strings(texts.join(chosen.where("hot"), KEY), length))
+    spans = found.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias("spans"))
+    return spans.join(listed.select("doc", *KEY), "doc").select(*KEY, "spans")
 
 
 def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
@@ -280,10 +303,12 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
     spans = cut(repeated_strings(keyed, length))
 
     def start():
+        unpack = zstandard.ZstdDecompressor().decompress
+
         def compute(values):
             columns = [[] for _ in fields]
             for value in values:
-                content, kept, at, removed, runs = value["text"], [], 0, 0, 0
+                content, kept, at, removed, runs = unpack(value["packed"]), [], 0, 0, 0
                 for span in value["spans"] or []:
                     first, end = span["first"], span["end"]
                     if first > at or not runs:
@@ -300,5 +325,5 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
 
     fields = [*[T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")],
               T.StructField("kept", T.BinaryType())]
-    joined = keyed.join(small(spans), KEY, "left")
-    return map_values(joined, ["id"], F.struct("text", "spans"), fields, start).withColumnRenamed("id", id)
+    joined = packed_texts(keyed).join(spans, KEY, "left")
+    return map_values(joined, ["id"], F.struct("packed", "spans"), fields, start).withColumnRenamed("id", id)
