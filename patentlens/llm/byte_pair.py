@@ -28,7 +28,7 @@ from patentlens.llm.common import map_values
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Remembered pieces and pairs per task; the memory is emptied when full.
-MEMORY = 400_000
+MEMORY = 200_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:

@@ -69,10 +69,10 @@ def small(df: DataFrame) -> DataFrame:
 
 
 def row_key(*columns: str) -> list[Column]:
-    """Two 64-bit hashes that together identify a row by its id and text.
+    """Two 64-bit hashes that together identify a row by these columns.
 
-    They are never null.  Rows that repeat both id and text share a key, and
-    every operator gives such rows the same result.
+    They are never null.  Rows that repeat the columns share a key, and every
+    operator gives such rows the same result.
     """
     return [F.xxhash64(F.lit(salt), *columns).alias(name) for salt, name in ((1, "key_a"), (2, "key_b"))]
 

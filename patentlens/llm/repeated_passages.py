@@ -32,9 +32,9 @@ from patentlens.llm.common import KEY, cut, map_values, row_key, utf8
 
 ANCHOR = 32  # bytes of an anchor
 BUCKET_SUFFIXES = 150_000
-# An anchor with more places than this is settled by window hashes, which need
+# An anchor that would overfill a bucket is settled by window hashes, which need
 # no group in one task.
-HOT_PLACES = 50_000
+HOT_PLACES = BUCKET_SUFFIXES
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LOW = np.uint64(0xFFFFFFFF)
 
@@ -76,13 +76,13 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, ...]:
 
 # A sorted run.  Of each suffix: the length of the prefix shared with the one
 # before, the whole length and the rest; the bytes before the anchor, nearest
-# first, and how many; the document's number and the anchor's place.  Rests and
-# bytes before are compressed.
+# first, and how many; the text's number, the anchor's place and whether more
+# documents have the same text.  Rests and bytes before are compressed.
 RUN = [T.StructField("bucket", T.LongType())] + [
     T.StructField(name, T.BinaryType()) for name in ("shared", "lengths", "rests", "before", "before_lengths", "places")]
 
 
-def front_coded(suffixes: list[tuple[bytes, bytes, tuple[int, int]]]) -> list[bytes]:
+def front_coded(suffixes: list[tuple[bytes, bytes, tuple[int, int, bool]]]) -> list[bytes]:
     """One sorted run as the binary columns of RUN."""
     compress = zstandard.ZstdCompressor().compress
     suffixes.sort(key=lambda suffix: suffix[0])
@@ -155,9 +155,9 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, i
 
 
 def equal_strings(shared: np.ndarray, lengths: np.ndarray, before: np.ndarray, before_lengths: np.ndarray,
-                  length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                  copied: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of suffixes in order: which have strings around their anchor that
-    another one has too, as (suffix, least offset, greatest offset) of the
+    another one, or a copy of the text, has too, as (suffix, least offset, greatest offset) of the
     anchor in the string."""
     offsets = length - ANCHOR + 1
     repeated = np.zeros((len(shared), offsets + 2), np.int8)
@@ -167,6 +167,7 @@ def equal_strings(shared: np.ndarray, lengths: np.ndarray, before: np.ndarray, b
             left = (left + before[:, offset - 1] + np.uint64(1)) * MULTIPLIER
             left ^= left >> np.uint64(32)
         held = np.flatnonzero((lengths >= length - offset) & (before_lengths >= offset))
+        repeated[held, offset + 1] = copied[held]
         right = np.cumsum(shared < length - offset).astype(np.uint64)
         both = (left[held] + right[held]) * MULTIPLIER
         order = np.argsort(both)
@@ -198,9 +199,9 @@ def _merge_bucket(table: pa.Table, length: int) -> pa.Table:
     before_lengths = np.concatenate(numbers["before_lengths"]).astype(np.int64)
     before = np.zeros((len(merged), length - ANCHOR), np.uint8)
     before[np.arange(length - ANCHOR) < before_lengths[:, None]] = np.frombuffer(b"".join(run["before"] for run in runs), np.uint8)
-    places = np.concatenate([np.frombuffer(run["places"], np.int64) for run in runs]).reshape(-1, 2)[order]
+    places = np.concatenate([np.frombuffer(run["places"], np.int64) for run in runs]).reshape(-1, 3)[order]
     suffix, least, greatest = equal_strings(merged[:, 1], np.concatenate(numbers["lengths"])[order].astype(np.int64),
-                                            before[order], before_lengths[order], length)
+                                            before[order], before_lengths[order], places[:, 2], length)
     found = places[suffix]
     return pa.table({"doc": found[:, 0], "first": found[:, 1] - greatest, "end": found[:, 1] - least + length})
 
@@ -224,7 +225,7 @@ def _runs(chosen: DataFrame, length: int, buckets: int) -> DataFrame:
                 hashes, places, first, last = (part[value["chosen"]].tolist() for part in anchors(text, length))
                 for code, place, begin, end in zip(hashes, places, first, last, strict=True):
                     runs[code % buckets].append((text[place:end + length], text[begin:place][::-1],
-                                                 (value["doc"], place)))
+                                                 (value["doc"], place, value["rows"] > 1)))
                 waiting += len(hashes)
                 if waiting > 200_000:
                     flush()
@@ -233,7 +234,7 @@ def _runs(chosen: DataFrame, length: int, buckets: int) -> DataFrame:
             return [0] * len(columns[0]), columns
         return compute
 
-    return map_values(chosen, [], F.struct("packed", "doc", "chosen"), RUN, start)
+    return map_values(chosen, [], F.struct("packed", "doc", "rows", "chosen"), RUN, start)
 
 
 def _hot_strings(chosen: DataFrame, length: int) -> DataFrame:
@@ -256,20 +257,20 @@ def _hot_strings(chosen: DataFrame, length: int) -> DataFrame:
             return rows, columns
         return compute
 
-    strings = cut(map_values(chosen, ["doc"], F.struct("packed", "chosen"), fields, start))
+    strings = cut(map_values(chosen, ["doc", "rows"], F.struct("packed", "chosen"), fields, start))
     same = ["anchor", "offset", "string"]
-    repeated = cut(strings.groupBy(*same).agg(F.count("*").alias("places")).where("places > 1").drop("places"))
+    repeated = cut(strings.groupBy(*same).agg(F.sum("rows").alias("places")).where("places > 1").drop("places"))
     return strings.join(repeated, same).select("doc", "first", (F.col("first") + length).alias("end"))
 
 
 def repeated_strings(keyed: DataFrame, length: int) -> DataFrame:
-    """(key, spans) of documents (key, text) with repeated strings; a span is
+    """(key, spans) of texts (key, text) with repeated strings; a span is
     (first byte, byte after the last) and may overlap others."""
     def start():
         return lambda texts: (None, [[anchors(text, length)[0] for text in texts]])
 
     listed = map_values(keyed, KEY, F.col("text"), [T.StructField("anchors", T.ArrayType(T.LongType()))], start)
-    # Rows with the same key have one number, under which each row's text is read.
+    # Documents with the same text go on as one, which is marked as copied.
     listed = cut(listed.where(F.size("anchors") > 0).groupBy(*KEY).agg(F.first("anchors").alias("anchors"), F.count("*").alias("rows"))
                  .withColumn("doc", F.monotonically_increasing_id()))
     places = listed.select("doc", "rows", F.posexplode("anchors").alias("number", "anchor"))
@@ -277,9 +278,9 @@ def repeated_strings(keyed: DataFrame, length: int) -> DataFrame:
     totals = repeated.agg(F.sum(F.when(F.col("places") <= HOT_PLACES, F.col("places"))), F.max("places")).first()
     chosen = places.drop("rows").join(repeated, "anchor").groupBy("doc", (F.col("places") > HOT_PLACES).alias("hot")) \
         .agg(F.sort_array(F.collect_list("number")).alias("chosen"))
-    chosen = cut(chosen.join(listed.select("doc", *KEY), "doc"))
+    chosen = cut(chosen.join(listed.select("doc", "rows", *KEY), "doc"))
 
-    texts = packed_texts(keyed.select(*KEY, "text"))
+    texts = packed_texts(keyed.select(*KEY, "text")).dropDuplicates(KEY)
     runs = _runs(texts.join(chosen.where("not hot"), KEY), length, (totals[0] or 0) // BUCKET_SUFFIXES + 1)
     found = runs.groupBy("bucket").applyInArrow(
         lambda table: _merge_bucket(table, length), "doc long, first long, end long")
@@ -299,7 +300,7 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
     never cross documents.  A null text counts as empty.  Repeated rows are
     copies of each other.  An empty table gives an empty result.
     """
-    keyed = docs.select(F.col(id).alias("id"), *row_key(id, text), utf8(text).alias("text"))
+    keyed = docs.select(F.col(id).alias("id"), *row_key(text), utf8(text).alias("text"))
     spans = cut(repeated_strings(keyed, length))
 
     def start():
