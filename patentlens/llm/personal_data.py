@@ -103,8 +103,8 @@ def personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", round
     them and ``spans`` adds what the contexts found, as ``kind:start:end`` in
     order of place, joined by commas.  A context is the last two words before
     a mention; it is trusted from ``least_seeds`` different seeds and
-    ``least_confidence`` on.  What a pattern matched but its check refused
-    is never reported.
+    ``least_confidence`` on.  An address, phone number or card number that a
+    pattern matched but its check refused is never reported.
 
     A null or empty text has no spans (empty strings, zero counts), and an
     empty table gives an empty result.  Repeated rows get equal results.
@@ -113,7 +113,9 @@ def personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", round
     mentions = cut(find_mentions(keyed, "body"))
     context = F.regexp_extract(F.lower("before"), r"(\S+\s+\S+\s*)$", 1)
     base = mentions.where("kind != 'other' and valid")
-    matched = mentions.where("kind != 'other'").groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("taken"))
+    # A card's pattern also matches short numbers, which say nothing about cards.
+    refused = (F.col("kind") != "card") | (F.length(F.regexp_replace("value", "[^0-9]", "")) >= 14)
+    matched = mentions.where((F.col("kind") != "other") & refused).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("taken"))
     free = mentions.where("kind = 'other'").join(matched, KEY, "left").where(
         ~F.exists(F.coalesce("taken", F.array()), lambda span: (span["start"] < F.col("end")) & (span["end"] > F.col("start"))))
     candidates = cut(free.select(*KEY, "start", "end", context.alias("context"), F.lower("value").alias("instance"))
