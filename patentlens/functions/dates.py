@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_PREFIX = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?$"
+_ISO_PREFIX = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?\z"
 
 
 def parse_feed_date(text: Column) -> Column:

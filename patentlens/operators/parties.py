@@ -43,8 +43,8 @@ COMPANY_FIRM_MARKERS = [" LLP", " L.L.P", " L L P", " PC", " P.C.", " P C", " ES
 CLIENT_KEYS = ["applicantname", "applicantnametext", "assigneeentityname", "assigneename", "assigneenametext",
                "assigneeorganizationname", "organizationname", "organizationnamestandardized"]
 # Upper-case fragments that mark a name as a law firm for the client resolver.
-CLIENT_FIRM_MARKERS = ["LLP", "L.L.P", "ATTORNEY", "LAW FIRM", "LAW GROUP", "P.C.", "P.A", "COUNSEL", "IP "]
-CLIENT_FIRM_SPACED_MARKERS = [" ESQ"]
+CLIENT_FIRM_MARKERS = ["LLP", "L.L.P", "ATTORNEY", "LAW FIRM", "LAW GROUP", "P.C.", "P.A", "COUNSEL", "IP ",
+                       " ESQ"]
 # Upper-case fragments that make a client name score as an organisation.
 ORGANISATION_MARKERS = ["INC", "LLC", "LTD", "CORP", "UNIVERSITY", "INSTITUTE", "GMBH", "AG", "S.A.", "CO.", "PHARMA",
                         "THERAPEUTICS", "BIOSCIENCES", "TECHNOLOGIES", "BOARD OF", "TRUSTEES", "MEDICAL", "SYSTEMS"]
@@ -168,7 +168,7 @@ def resolve_company(records: DataFrame) -> DataFrame:
 
 def looks_like_firm_for_client(name: Column) -> Column:
     up = F.upper(name)
-    return contains_any(up, CLIENT_FIRM_MARKERS) | contains_any(up, CLIENT_FIRM_SPACED_MARKERS)
+    return contains_any(up, CLIENT_FIRM_MARKERS)
 
 
 def _client_candidates(members: Column) -> Column:

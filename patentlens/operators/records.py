@@ -31,15 +31,23 @@ _MD_FIELDS = [
 ]
 TOP_SCHEMA = ", ".join(f"{f} string" for f in _TOP_FIELDS) + ", _corrupt_record string"
 MD_SCHEMA = ", ".join(f"{f} string" for f in _MD_FIELDS)
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", **_STRICT}
 
 
 def parse_top(doc: Column) -> Column:
     return F.from_json(doc, TOP_SCHEMA, _PARSE_OPTIONS)
 
 
-def is_json_object(top: Column) -> Column:
-    return top.isNotNull() & top["_corrupt_record"].isNull()
+def is_json_object(top: Column, doc: Column) -> Column:
+    """Whether ``doc``, parsed as ``top``, is one JSON object and nothing else.
+
+    The object parser stops at the closing brace, so the text is also read as
+    the only element of an array, where anything after the brace is an error.
+    """
+    alone = F.from_json(F.concat(F.lit("["), doc, F.lit("]")), "array<string>", _STRICT)
+    return top.isNotNull() & top["_corrupt_record"].isNull() & doc.rlike(r"^\s*\{") \
+        & F.coalesce((F.size(alone) == 1) & alone[0].startswith("{"), F.lit(False))
 
 
 def with_pages(app_records: DataFrame, search_pages: DataFrame) -> DataFrame:
@@ -59,7 +67,7 @@ def parsed_records(app_records: DataFrame, search_pages: DataFrame) -> DataFrame
     """Every record with its page columns, the parsed top level ``t`` and ``valid``."""
     recs = with_pages(app_records, search_pages)
     recs = recs.withColumn("t", parse_top(F.col("doc")))
-    return recs.withColumn("valid", F.coalesce(is_json_object(F.col("t")), F.lit(False)))
+    return recs.withColumn("valid", F.coalesce(is_json_object(F.col("t"), F.col("doc")), F.lit(False)))
 
 
 def _codes_from_bag(bag: Column, field: str) -> Column:

@@ -33,8 +33,8 @@ MAX_TERMS = 5_000
 # the phrase's only space (a title word need only start with it).
 PREFIX_KEY_CHARS = 4
 # technology_scores emits one row per title and category; on the joined plan
-# the category list is compiled into the plan and must stay below this size.
-MAX_CATEGORIES = 5_000
+# the categories meet the titles in chunks of about this size.
+CHUNK_CATEGORIES = 1_000
 
 VOCAB_COLUMNS = ["term_id", "category", "priority", "term", "forms"]
 
@@ -277,17 +277,15 @@ def _joined_term_matches(df: DataFrame, terms: DataFrame, title_col: str) -> Dat
 
 def _joined_scores(df: DataFrame, terms: DataFrame, title_col: str) -> DataFrame:
     cats = terms.groupBy("category").agg(F.min("priority").alias("priority"))
-    n = cats.limit(MAX_CATEGORIES + 1).count()
-    if n > MAX_CATEGORIES:
-        raise ValueError(f"technology vocabulary has more than {MAX_CATEGORIES} categories; "
-                         "one score row per title and category is not produced at that size")
-    listed = F.array(*[F.struct(F.lit(r["category"]).alias("category"), F.lit(r["priority"]).alias("priority"))
-                       for r in cats.orderBy("priority", "category").collect()])
+    chunks = cats.count() // CHUNK_CATEGORIES + 1
+    listed = cats.groupBy(F.pmod(F.xxhash64("category"), F.lit(chunks)).alias("chunk")) \
+        .agg(F.collect_list(F.struct("category", "priority")).alias("listed"))
     # Scores travel as one small map per title, so only the rows of the input
     # cross the join; the categories are added afterwards by a projection.
     per_title = _title_category_scores(_title_matches(_scorable_titles(df, title_col), terms)) \
         .groupBy("title").agg(F.map_from_entries(F.collect_list(F.struct("category", "score"))).alias("_scores"))
     rows = _join_back(df.select("app_number", title_col), per_title, title_col)
-    return rows.select("app_number", "_scores", F.explode(listed).alias("c")).select(
+    numbered = rows.select("app_number", "_scores", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))).alias("chunk"))
+    return numbered.join(listed, "chunk").select("app_number", "_scores", F.explode("listed").alias("c")).select(
         "app_number", "c.category", F.col("c.priority").cast("int").alias("priority"),
         F.coalesce(F.try_element_at("_scores", F.col("c.category")), F.lit(0).cast("bigint")).alias("score"))

@@ -63,7 +63,7 @@ def hits_from_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
     recs = feed.raw.app_records.join(kept, "page_id")
     t = R.parse_top(F.col("doc"))
-    recs = recs.withColumn("t", t).where(R.is_json_object(F.col("t")))
+    recs = recs.withColumn("t", t).where(R.is_json_object(F.col("t"), F.col("doc")))
     md = F.from_json(F.col("t.applicationMetaData"), "filingDate string")
     from patentlens.functions.dates import parse_feed_date
     return recs.select(
@@ -526,16 +526,22 @@ def party_name_components(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def stream_current_applications(spark: SparkSession, folder: str) -> DataFrame:
+def stream_current_applications(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """``work_dir`` keeps the stream's checkpoint and output; a later call with
+    the same folder goes on from there."""
     from patentlens.streaming.jobs import stream_current_applications as run
-    return run(spark, folder)
+    return run(spark, folder, work_dir)
 
 
-def stream_records_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+def stream_records_per_hour(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """``work_dir`` keeps the stream's checkpoint and output; a later call with
+    the same folder goes on from there."""
     from patentlens.streaming.jobs import stream_records_per_hour as run
-    return run(spark, folder)
+    return run(spark, folder, work_dir)
 
 
-def stream_new_hits(spark: SparkSession, folder: str) -> DataFrame:
+def stream_new_hits(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """``work_dir`` keeps the stream's checkpoint and output; a later call with
+    the same folder goes on from there."""
     from patentlens.streaming.jobs import stream_new_hits as run
-    return run(spark, folder)
+    return run(spark, folder, work_dir)

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RULE_70_EQ, RULE_70_DASH = "=" * 70, "-" * 70
-RULE_60_EQ, RULE_60_DASH = "=" * 60, "-" * 60
 
 
 def _lines(df: DataFrame, key: str, order: str, line: Column, name: str) -> DataFrame:
@@ -42,41 +41,27 @@ def landscape_report(cpc_rows: DataFrame, top_companies: DataFrame, top_firms: D
     return out.select("cpc_code", report.alias("report"))
 
 
-def _pct1(x: Column) -> Column:
-    return F.format_number(x, 1)
+def diligence_memo(health: DataFrame, counsel: DataFrame, status_mix: DataFrame, as_of: dt.date) -> DataFrame:
+    """(target_company, report): a Markdown memo with the company's portfolio
+    in one sentence, then a table of its counsel with their contacts and a
+    table of its applications by status."""
+    def table_row(*cells: Column) -> Column:
+        return F.concat(F.lit("| "), F.concat_ws(" | ", *cells), F.lit(" |\n"))
 
+    def share(value: str) -> Column:
+        return F.concat(F.format_number(value, 1), F.lit(" %"))
 
-def diligence_memo(health: DataFrame, counsel: DataFrame, status_mix: DataFrame, as_of: dt.date) -> DataFrame:
-    """(target_company, report): header, portfolio health, counsel of record
-    with up to two contacts each, and raw status counts."""
-    counsel_line = F.concat(
-        F.lit("  ["), F.format_string("%02d", F.col("cases")), F.lit(" cases | "), F.lpad(_pct1(F.col("pct")), 4, "0"),
-        F.lit("%] "), F.col("law_firm"), F.lit("\n"),
-        F.when(F.col("contacts") != "", F.concat(F.lit("       Primary Contacts: "), F.col("contacts"), F.lit("\n")))
-        .otherwise(F.lit("")),
-    )
-    c_lines = _lines(counsel, "target_company", "rank", counsel_line, "counsel_lines")
-    s_lines = _lines(status_mix, "target_company", "rank",
-                     F.concat(F.lit("  - "), F.col("raw_status"), F.lit(": "), F.col("count").cast("string"), F.lit("\n")),
-                     "status_lines")
-    h = health
+    firms = _lines(counsel, "target_company", "rank", table_row(
+        F.col("law_firm"), F.col("cases").cast("string"), share("pct"), F.col("contacts")), "firms")
+    statuses = _lines(status_mix, "target_company", "rank", table_row(
+        F.col("raw_status"), F.col("count").cast("string")), "statuses")
+    summary = F.format_string(
+        "%d applications: %d granted, %d pending, %d abandoned. %d were filed in the two years before %s.",
+        "total", "granted", "pending", "abandoned", "velocity", F.lit(as_of.isoformat()))
     report = F.concat(
-        F.lit("CONFIDENTIAL IP DUE DILIGENCE SUMMARY\n" + RULE_60_EQ + "\n"),
-        F.lit("SUBJECT ENTITY : "), F.upper("target_company"), F.lit("\n"),
-        F.lit(f"REPORT DATE    : {as_of.isoformat()}\n"),
-        F.lit("SCOPE          : US Filings Only (all "), h["total"].cast("string"), F.lit(" matched records)\n"),
-        F.lit(RULE_60_EQ + "\n\n"),
-        F.lit("1. PORTFOLIO HEALTH & METRICS\n" + RULE_60_DASH + "\n"),
-        F.lit("Total US Applications Tracked : "), h["total"].cast("string"), F.lit("\n"),
-        F.lit("Enforceable Assets (Granted)  : "), h["granted"].cast("string"), F.lit("  ("), _pct1(h["granted_pct"]), F.lit("%)\n"),
-        F.lit("Pipeline Assets (Pending)     : "), h["pending"].cast("string"), F.lit("  ("), _pct1(h["pending_pct"]), F.lit("%)\n"),
-        F.lit("Abandoned Assets (Wastage)    : "), h["abandoned"].cast("string"), F.lit("  ("), _pct1(h["abandoned_pct"]), F.lit("%)\n\n"),
-        F.lit(">> Estimated Allowance Rate : "), _pct1(h["allowance_rate"]), F.lit("%\n"),
-        F.lit(">> R&D Velocity (Filings in last 24 mos): "), h["velocity"].cast("string"), F.lit(" applications\n\n"),
-        F.lit("2. OUTSIDE COUNSEL OF RECORD\n" + RULE_60_DASH + "\n"),
-        F.coalesce("counsel_lines", F.lit("")),
-        F.lit("\n3. DETAILED STATUS BREAKDOWN (USPTO RAW)\n" + RULE_60_DASH + "\n"),
-        F.coalesce("status_lines", F.lit("")),
-    )
-    out = h.join(c_lines, "target_company", "left").join(s_lines, "target_company", "left")
-    return out.select("target_company", report.alias("report"))
+        F.lit("# Patent portfolio of "), F.col("target_company"), F.lit("\n\n"), summary,
+        F.lit(" Of those decided, "), share("allowance_rate"), F.lit(" were allowed.\n\n"),
+        F.lit("| Counsel | Cases | Share | Contacts |\n| --- | --- | --- | --- |\n"), F.coalesce("firms", F.lit("")),
+        F.lit("\n| Status | Applications |\n| --- | --- |\n"), F.coalesce("statuses", F.lit("")))
+    joined = health.join(firms, "target_company", "left").join(statuses, "target_company", "left")
+    return joined.select("target_company", report.alias("report"))

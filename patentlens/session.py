@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import pathlib
 import uuid
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -90,7 +93,6 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the files under ``paths`` (names, sizes, modification
     times), so a derived table can be reused exactly while its inputs are
     unchanged."""
-    import hashlib
     h = hashlib.sha256()
     for path in paths:
         fs, p, _ = _fs(spark, path)
@@ -109,6 +111,18 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 STORE_NAMESPACE_CONF = "patentlens.store.namespace"
 
 
+@cache
+def definition_version() -> str:
+    """A digest of this package's source, so a stored table is never read by
+    a version of the code that would build it differently."""
+    digest = hashlib.sha256()
+    package = pathlib.Path(__file__).parent
+    for part in ("functions", "operators", "plans", "sources"):
+        for file in sorted((package / part).glob("*.py")):
+            digest.update(file.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def stored_table(df_builder, spark: SparkSession, name: str, inputs: list[str]):
     """Read the committed copy of a derived table for these inputs, or build
     it with ``df_builder()``, write it under the shared folder and commit it.
@@ -119,7 +133,7 @@ def stored_table(df_builder, spark: SparkSession, name: str, inputs: list[str]):
     """
     from patentlens.sources.raw import spread
     namespace = spark.conf.get(STORE_NAMESPACE_CONF, "default")
-    base = f"{shared_dir(spark)}/patentlens/stored/{namespace}/{name}/{input_fingerprint(spark, inputs)}"
+    base = f"{shared_dir(spark)}/patentlens/stored/{namespace}/{name}/{definition_version()}-{input_fingerprint(spark, inputs)}"
     fs, p, jvm = _fs(spark, base)
     if fs.exists(p):
         for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):

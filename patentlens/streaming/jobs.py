@@ -32,14 +32,15 @@ from patentlens.sources.raw import read_table
 from patentlens.sources.watchlists import read_watch_targets
 
 
-def record_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """``app_records`` as a file stream, oldest files first."""
+def record_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1000) -> DataFrame:
+    """``app_records`` as a file stream, oldest files first: the part files of
+    the folder ``app_records.parquet``, or single files of that name."""
     schema = read_table(spark, folder, "app_records").schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", "app_records*.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("latestFirst", "false")
-            .parquet(folder))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).option("latestFirst", "false")
+    fs, path, _ = _fs(spark, f"{folder.rstrip('/')}/app_records.parquet")
+    if fs.getFileStatus(path).isDirectory():
+        return stream.parquet(path.toString())
+    return stream.option("pathGlobFilter", "app_records*.parquet").parquet(folder)
 
 
 def _fs(spark: SparkSession, path: str):
