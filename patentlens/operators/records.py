@@ -31,8 +31,8 @@ _MD_FIELDS = [
 ]
 TOP_SCHEMA = ", ".join(f"{f} string" for f in _TOP_FIELDS) + ", _corrupt_record string"
 MD_SCHEMA = ", ".join(f"{f} string" for f in _MD_FIELDS)
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", **_STRICT}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", **STRICT_JSON}
 
 
 def parse_top(doc: Column) -> Column:
@@ -45,7 +45,7 @@ def is_json_object(top: Column, doc: Column) -> Column:
     The object parser stops at the closing brace, so the text is also read as
     the only element of an array, where anything after the brace is an error.
     """
-    alone = F.from_json(F.concat(F.lit("["), doc, F.lit("]")), "array<string>", _STRICT)
+    alone = F.from_json(F.concat(F.lit("["), doc, F.lit("]")), "array<string>", STRICT_JSON)
     return top.isNotNull() & top["_corrupt_record"].isNull() & doc.rlike(r"^\s*\{") \
         & F.coalesce((F.size(alone) == 1) & alone[0].startswith("{"), F.lit(False))
 
@@ -152,25 +152,17 @@ def wrapper_fields(parsed: DataFrame) -> DataFrame:
     )
 
 
-def ingest(app_records: DataFrame, search_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the feed into a typed applications table and a quarantine.
-
-    The three envelope shapes unwrap into one schema; a record that is not a
-    JSON object goes to the quarantine with its id and a reason.
-    """
-    return ingest_parsed(parsed_records(app_records, search_pages))
-
-
-def ingest_parsed(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """:func:`ingest` on the output of :func:`parsed_records`."""
+def unwrapped_records(recs: DataFrame) -> DataFrame:
+    """:func:`parsed_records` with the three envelope shapes unwrapped into one
+    schema (:data:`APPLICATION_COLUMNS`) and a ``reason``, which is null unless
+    the document is not a JSON object."""
     t = F.col("t")
-    md = F.from_json(t["applicationMetaData"], MD_SCHEMA)
     env = F.col("envelope")
     is_wrapper, is_results, is_patents = env == WRAPPER, env == "results", env == "patents"
-    good = recs.where("valid").withColumn("md", md)
+    recs = recs.withColumn("md", F.from_json(t["applicationMetaData"], MD_SCHEMA))
     md = F.col("md")
     empty = F.array().cast("array<string>")
-    apps = good.select(
+    return recs.select(
         "record_id", "page_id", "received_at", "envelope", "dataset",
         t["applicationNumberText"].alias("app_number"),
         F.when(is_wrapper, md["patentNumber"]).when(is_results, t["patentDocumentNumber"])
@@ -187,12 +179,19 @@ def ingest_parsed(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(is_patents, F.filter(_codes_from_bag(t["cpcs"], "cpc_subgroup_id"), lambda c: c != F.lit("")))
         .otherwise(empty).alias("cpc_codes"),
         "doc",
-    )
-    quarantine = recs.where(~F.col("valid")).select(
-        "record_id", "page_id", "received_at",
         F.when(F.col("doc").isNull(), F.lit("missing document"))
-        .when(F.col("t").isNull(), F.lit("not a JSON object"))
-        .otherwise(F.lit("not a JSON object")).alias("reason"),
-        "doc",
+        .when(~F.col("valid"), F.lit("not a JSON object")).alias("reason"),
     )
-    return apps, quarantine
+
+
+APPLICATION_COLUMNS = ["record_id", "page_id", "received_at", "envelope", "dataset", "app_number", "patent_number",
+                       "title", "raw_status", "filing_date", "publication_date", "cpc_codes", "doc"]
+QUARANTINE_COLUMNS = ["record_id", "page_id", "received_at", "reason", "doc"]
+
+
+def ingest(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(applications, quarantine) of :func:`parsed_records`: a record that is
+    not a JSON object goes to the quarantine with its id and a reason."""
+    rows = unwrapped_records(recs)
+    return (rows.where(F.col("reason").isNull()).select(*APPLICATION_COLUMNS),
+            rows.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS))

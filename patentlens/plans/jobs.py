@@ -20,23 +20,33 @@ from patentlens.plans import analytics as A
 from patentlens.plans import dashboards as D
 from patentlens.plans import reports as RP
 from patentlens.plans.feed import DEFAULT_AS_OF, SEARCH_LIMITS, Feed
+from patentlens.session import fresh_dir
+from patentlens.sources import saved_files as SF
 from patentlens.sources import watchlists as W
+from patentlens.sources.raw import read_table
+from patentlens.sources.sinks import commit_run, new_run, write_tables
 
 # ---------------------------------------------------------------------------
 # Ingest and corpus
 # ---------------------------------------------------------------------------
 
 
-def ingest_applications(spark: SparkSession, folder: str) -> DataFrame:
-    feed = Feed(spark, folder)
-    apps, _ = R.ingest(feed.raw.app_records, feed.raw.search_pages)
-    return apps
+def ingest_applications(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The typed applications table.  One pass over the feed writes it and the
+    quarantine of bad records side by side (``accepted=true`` and ``=false``)."""
+    raw = Feed(spark, folder).raw
+    rows = R.unwrapped_records(R.parsed_records(raw.app_records, raw.search_pages))
+    run = new_run(_out_dir(spark, "applications", out_dir))
+    rows.withColumn("accepted", F.col("reason").isNull()).write.partitionBy("accepted").parquet(run)
+    commit_run(spark, run)
+    written = spark.read.schema(rows.schema.add("accepted", "boolean")).parquet(run)
+    return written.where("accepted").select(*R.APPLICATION_COLUMNS)
 
 
 def quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    feed = Feed(spark, folder)
-    _, bad = R.ingest(feed.raw.app_records, feed.raw.search_pages)
-    return bad
+    """Received records that are not JSON objects, with the reason."""
+    raw = Feed(spark, folder).raw
+    return R.ingest(R.parsed_records(raw.app_records, raw.search_pages))[1]
 
 
 def current_applications(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +115,8 @@ def newest_per_target(spark: SparkSession, folder: str, limit: int | None = 100)
 
 
 def _code_candidates(spark, folder):
-    apps = ingest_applications(spark, folder)
+    raw = Feed(spark, folder).raw
+    apps, _ = R.ingest(R.parsed_records(raw.app_records, raw.search_pages))
     ds = F.when(F.col("envelope") == R.WRAPPER,
                 F.when(F.col("patent_number").isNotNull(), F.lit("grants")).otherwise(F.lit("publications"))) \
         .otherwise(F.col("dataset"))
@@ -435,7 +446,6 @@ def company_firm_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _out_dir(spark, name, out_dir):
-    from patentlens.session import fresh_dir
     return out_dir or fresh_dir(spark, name)
 
 
@@ -452,7 +462,7 @@ def write_processed_tables(spark: SparkSession, folder: str, out_dir: str | None
 def read_processed_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the company table as CSV and read it back with typed columns."""
     from patentlens.plans.pipelines import COMPANY_COLUMNS
-    from patentlens.sources.sinks import commit_run, new_run, read_processed, write_processed
+    from patentlens.sources.sinks import read_processed, write_processed
     rows = Feed(spark, folder).table("company")
     run = new_run(_out_dir(spark, "processed", out_dir))
     write_processed(rows, "company", run)
@@ -478,6 +488,29 @@ def export_raw_hits(spark: SparkSession, folder: str, out_dir: str | None = None
     return read_raw_hits(spark, run)
 
 
+# ---------------------------------------------------------------------------
+# Files of earlier project folders
+# ---------------------------------------------------------------------------
+
+
+def import_raw_hit_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Search results that earlier projects saved as JSON arrays, as one typed
+    table of hits; unreadable files are listed in a quarantine beside it."""
+    hits, bad = SF.read_raw_hit_files(read_table(spark, folder, "saved_files"))
+    run = write_tables({"hits": hits, "quarantine": bad}, _out_dir(spark, "imported_hits", out_dir))
+    return spark.read.parquet(f"{run}/hits")
+
+
+def import_processed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Processed tables that earlier projects saved as CSV, as one typed table."""
+    return SF.read_processed_files(read_table(spark, folder, "saved_files"))
+
+
+def import_watch_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch lists that earlier projects saved as CSV, cleaned for searching."""
+    return SF.read_watch_list_files(read_table(spark, folder, "saved_files"))
+
+
 # ---------------------------------------------------------------------------
 # Audits and corpus-wide analysis
 # ---------------------------------------------------------------------------

@@ -34,7 +34,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread(df) if name == "app_records" else df
+    return spread(df) if name in ("app_records", "saved_files") else df
 
 
 def read_raw(spark: SparkSession, folder: str) -> RawTables:

@@ -79,6 +79,16 @@ def latest_run(spark: SparkSession, out_dir: str) -> str:
     return str(sorted(runs, key=lambda x: x.getName())[-1].toString())
 
 
+def write_tables(tables: dict[str, DataFrame], out_dir: str) -> str:
+    """Write each table as Parquet into one new committed run; returns its folder."""
+    spark = next(iter(tables.values())).sparkSession
+    run = new_run(out_dir)
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{run}/{name}")
+    commit_run(spark, run)
+    return run
+
+
 # ---------------------------------------------------------------------------
 # Processed tables
 # ---------------------------------------------------------------------------

@@ -138,7 +138,7 @@ def stream_current_applications(spark: SparkSession, folder: str, work_dir: str
 
     state = _start(current_state_updates(record_stream(spark, folder), pages)
                    .writeStream.outputMode("update").foreachBatch(save), f"{work}/checkpoint")
-    _, bad = R.ingest_parsed(R.parsed_records(record_stream(spark, folder), pages))
+    _, bad = R.ingest(R.parsed_records(record_stream(spark, folder), pages))
     quarantine = _start(bad.writeStream.format("parquet").option("path", f"{work}/quarantine"),
                         f"{work}/checkpoint_quarantine")
     state.awaitTermination()
