@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from patentlens.operators.corpus import corpus
 from patentlens.operators.numbering import number_within_groups
 from patentlens.operators.search import match_targets, newest_first
-from patentlens.session import materialize, stored_table
+from patentlens.session import definition_version, input_fingerprint, materialize, stored_table
 from patentlens.sources.raw import RawTables, read_raw
 from patentlens.sources.watchlists import read_watch_targets
 
@@ -54,6 +54,10 @@ class Feed:
     def _inputs(self, *names: str) -> list[str]:
         return [f"{self.folder.rstrip('/')}/{n}.parquet" for n in names]
 
+    def version(self, *names: str) -> str:
+        """The version of what is derived from these tables of the feed."""
+        return f"{definition_version()}-{input_fingerprint(self.spark, self._inputs(*names))}"
+
     @cached_property
     def all_hits(self) -> DataFrame:
         """Every hit of every target, numbered newest first per target, as a

@@ -9,22 +9,35 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from patentlens.functions.status import long_label
 from patentlens.operators import corpus as C
+from patentlens.operators import history as H
 from patentlens.operators import parties as PT
 from patentlens.operators import records as R
 from patentlens.operators import technology as T
 from patentlens.operators.numbering import number_within_groups
+from patentlens.operators.prior_art import prior_art_candidates as similar_earlier_applications
+from patentlens.operators.watch_versions import hits_by_watch_version as first_finds
 from patentlens.plans import analytics as A
 from patentlens.plans import dashboards as D
+from patentlens.plans import pipelines as P
 from patentlens.plans import reports as RP
 from patentlens.plans.feed import DEFAULT_AS_OF, SEARCH_LIMITS, Feed
-from patentlens.session import fresh_dir
+from patentlens.session import output_dir
 from patentlens.sources import saved_files as SF
+from patentlens.sources import sinks as S
 from patentlens.sources import watchlists as W
 from patentlens.sources.raw import read_table
-from patentlens.sources.sinks import commit_run, new_run, write_tables
+
+FEED = ("app_records", "search_pages", "watch_targets", "tech_terms")
+
+
+def _publish(feed: Feed, job: str, out_dir: str | None, write, tables=FEED) -> str:
+    """The folder with the job's files for this version of the feed."""
+    return S.publish(feed.spark, out_dir or output_dir(feed.spark, job), feed.version(*tables), write)
+
 
 # ---------------------------------------------------------------------------
 # Ingest and corpus
@@ -34,12 +47,11 @@ from patentlens.sources.sinks import commit_run, new_run, write_tables
 def ingest_applications(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The typed applications table.  One pass over the feed writes it and the
     quarantine of bad records side by side (``accepted=true`` and ``=false``)."""
-    raw = Feed(spark, folder).raw
-    rows = R.unwrapped_records(R.parsed_records(raw.app_records, raw.search_pages))
-    run = new_run(_out_dir(spark, "applications", out_dir))
-    rows.withColumn("accepted", F.col("reason").isNull()).write.partitionBy("accepted").parquet(run)
-    commit_run(spark, run)
-    written = spark.read.schema(rows.schema.add("accepted", "boolean")).parquet(run)
+    feed = Feed(spark, folder)
+    rows = R.unwrapped_records(R.parsed_records(feed.raw.app_records, feed.raw.search_pages))
+    run = _publish(feed, "applications", out_dir, lambda run: rows.withColumn(
+        "accepted", F.col("reason").isNull()).write.partitionBy("accepted").parquet(run), FEED[:2])
+    written = spark.read.schema(StructType([*rows.schema, StructField("accepted", BooleanType())])).parquet(run)
     return written.where("accepted").select(*R.APPLICATION_COLUMNS)
 
 
@@ -177,24 +189,40 @@ def search_cpc_subgroup(spark: SparkSession, folder: str, subgroup: str = "G06F
 # ---------------------------------------------------------------------------
 
 
-def company_due_diligence(spark: SparkSession, folder: str) -> DataFrame:
-    from patentlens.plans.pipelines import COMPANY_COLUMNS
-    return Feed(spark, folder).table("company").select(*COMPANY_COLUMNS)
+def _pipeline(spark, folder, kind, out_dir, dashboard, reports=None) -> DataFrame:
+    """The table of one kind; its CSV files (one folder per target), its text
+    reports and its dashboard numbers are published beside each other."""
+    feed = Feed(spark, folder)
+    table = feed.table(kind)
+
+    def write(run: str) -> None:
+        S.write_processed(table, kind, run)
+        dashboard(spark, folder).write.parquet(f"{run}/dashboard")
+        if reports:
+            S.write_reports(reports(spark, folder), kind, S.TARGET_COLUMN[kind], f"{run}/reports")
+
+    _publish(feed, f"{kind}_pipeline", out_dir, write)
+    return table
+
 
+def company_due_diligence(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Applications of each watched company; writes table, memos and dashboard numbers."""
+    return _pipeline(spark, folder, "company", out_dir, dashboard_company, diligence_memo).select(*P.COMPANY_COLUMNS)
 
-def keyword_landscape(spark: SparkSession, folder: str) -> DataFrame:
-    from patentlens.plans.pipelines import KEYWORD_COLUMNS
-    return Feed(spark, folder).table("keyword").select(*KEYWORD_COLUMNS)
 
+def keyword_landscape(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Applications of each watched keyword; writes table and dashboard numbers."""
+    return _pipeline(spark, folder, "keyword", out_dir, dashboard_keyword).select(*P.KEYWORD_COLUMNS)
 
-def cpc_landscape(spark: SparkSession, folder: str) -> DataFrame:
-    from patentlens.plans.pipelines import CPC_COLUMNS
-    return Feed(spark, folder).table("cpc").select(*CPC_COLUMNS)
 
+def cpc_landscape(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Applications of each watched code; writes table, reports and dashboard numbers."""
+    return _pipeline(spark, folder, "cpc", out_dir, dashboard_cpc, landscape_report).select(*P.CPC_COLUMNS)
 
-def firm_profile(spark: SparkSession, folder: str) -> DataFrame:
-    from patentlens.plans.pipelines import FIRM_COLUMNS
-    return Feed(spark, folder).table("firm").select(*FIRM_COLUMNS)
+
+def firm_profile(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Cases of each watched law firm; writes table and dashboard numbers."""
+    return _pipeline(spark, folder, "firm", out_dir, dashboard_firm).select(*P.FIRM_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -445,47 +473,43 @@ def company_firm_overlap(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _out_dir(spark, name, out_dir):
-    return out_dir or fresh_dir(spark, name)
-
-
 def write_processed_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the four processed tables as CSV (one folder per kind and target
     slug) and return the row counts read back from the files."""
-    from patentlens.sources.sinks import write_processed_tables as write
     feed = Feed(spark, folder)
-    tables = {k: feed.table(k) for k in ("company", "keyword", "cpc", "firm")}
-    _, counts = write(tables, _out_dir(spark, "processed", out_dir))
-    return counts
+
+    def write(run: str) -> None:
+        for kind in S.CSV_HEADERS:
+            S.write_processed(feed.table(kind), kind, run)
+
+    return S.count_processed_rows(spark, _publish(feed, "processed", out_dir, write))
 
 
 def read_processed_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the company table as CSV and read it back with typed columns."""
-    from patentlens.plans.pipelines import COMPANY_COLUMNS
-    from patentlens.sources.sinks import read_processed, write_processed
-    rows = Feed(spark, folder).table("company")
-    run = new_run(_out_dir(spark, "processed", out_dir))
-    write_processed(rows, "company", run)
-    commit_run(spark, run)
-    return read_processed(spark, run, "company").select(*COMPANY_COLUMNS)
+    feed = Feed(spark, folder)
+    run = _publish(feed, "company_table", out_dir,
+                   lambda run: S.write_processed(feed.table("company"), "company", run))
+    return S.read_processed(spark, run, "company").select(*P.COMPANY_COLUMNS)
 
 
 def write_reports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write one text file per classification-code report and read them back."""
-    from patentlens.sources.sinks import read_reports, write_reports as write
-    reports = landscape_report(spark, folder)
-    run = write(reports, "cpc", "cpc_code", _out_dir(spark, "reports", out_dir))
-    return read_reports(spark, run, "cpc_code")
+    run = _publish(Feed(spark, folder), "reports", out_dir,
+                   lambda run: S.write_reports(landscape_report(spark, folder), "cpc", "cpc_code", run))
+    return S.read_reports(spark, run, "cpc_code")
 
 
 def export_raw_hits(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write every hit as a JSON line (requested fields plus search tags),
     one folder per kind and slug, and return the lines read back."""
-    from patentlens.sources.sinks import raw_hit_lines, read_raw_hits, write_raw_hits
     feed = Feed(spark, folder)
-    hits = feed.hits().join(feed.corpus.select("record_id", "doc"), "record_id")
-    run = write_raw_hits(raw_hit_lines(hits), _out_dir(spark, "raw_hits", out_dir))
-    return read_raw_hits(spark, run)
+
+    def write(run: str) -> None:
+        hits = feed.hits().join(feed.corpus.select("record_id", "doc"), "record_id")
+        S.write_raw_hits(S.raw_hit_lines(hits), run)
+
+    return S.read_raw_hits(spark, _publish(feed, "raw_hits", out_dir, write))
 
 
 # ---------------------------------------------------------------------------
@@ -497,7 +521,12 @@ def import_raw_hit_files(spark: SparkSession, folder: str, out_dir: str | None =
     """Search results that earlier projects saved as JSON arrays, as one typed
     table of hits; unreadable files are listed in a quarantine beside it."""
     hits, bad = SF.read_raw_hit_files(read_table(spark, folder, "saved_files"))
-    run = write_tables({"hits": hits, "quarantine": bad}, _out_dir(spark, "imported_hits", out_dir))
+
+    def write(run: str) -> None:
+        hits.write.parquet(f"{run}/hits")
+        bad.write.parquet(f"{run}/quarantine")
+
+    run = _publish(Feed(spark, folder), "imported_hits", out_dir, write, ["saved_files"])
     return spark.read.parquet(f"{run}/hits")
 
 
@@ -543,6 +572,36 @@ def counsel_changes(spark: SparkSession, folder: str) -> DataFrame:
     return run(raw.app_records, raw.search_pages)
 
 
+def application_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Dated periods of unchanged status, owner and counsel per application,
+    kept as a stored table."""
+    feed = Feed(spark, folder)
+    records = R.wrapper_records(feed.raw.app_records, feed.raw.search_pages)
+    run = _publish(feed, "application_history", out_dir,
+                   lambda run: H.application_history(records).write.parquet(run), FEED[:2])
+    return spark.read.parquet(run)
+
+
+def examiner_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcomes, rejections and time to the first rejection per patent examiner."""
+    return H.examiner_statistics(_corpus(spark, folder))
+
+
+def hits_by_watch_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The watch-list version that first found each hit, and whether the
+    application or the target was new."""
+    feed = Feed(spark, folder)
+    records = R.wrapper_records(feed.raw.app_records, feed.raw.search_pages)
+    return first_finds(read_table(spark, folder, "watch_edits"), feed.raw.app_records, records, feed.corpus)
+
+
+def prior_art_candidates(spark: SparkSession, folder: str, k: int = 5, min_similarity: float = 0.5) -> DataFrame:
+    """Similar earlier applications of other owners, for each application of a
+    watched company."""
+    feed = Feed(spark, folder)
+    return similar_earlier_applications(feed.corpus, feed.hits(["company"]), k, min_similarity)
+
+
 def approx_distinct_apps_by_firm(spark: SparkSession, folder: str) -> DataFrame:
     from patentlens.operators.quality import approx_distinct_apps_by_firm as run
     raw = Feed(spark, folder).raw

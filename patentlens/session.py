@@ -111,6 +111,11 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 STORE_NAMESPACE_CONF = "patentlens.store.namespace"
 
 
+def output_dir(spark: SparkSession, job: str) -> str:
+    """Where a job publishes its files unless it is given a folder."""
+    return f"{shared_dir(spark)}/patentlens/output/{spark.conf.get(STORE_NAMESPACE_CONF, 'default')}/{job}"
+
+
 @cache
 def definition_version() -> str:
     """A digest of this package's source, so a stored table is never read by

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentlens.functions.dates import parse_feed_date
+from patentlens.functions.jsontext import STRING_BODY
 from patentlens.functions.text import strip_ws
 from patentlens.operators import records as R
 from patentlens.sources.sinks import DESCRIBED_KINDS, TARGET_TAGS
@@ -40,9 +41,6 @@ PROCESSED_COLUMNS = {
     "tech_area": ["tech_area"],
 }
 
-# The text between the quotes of a JSON string.
-STRING_BODY = r'"((?:[^"\\]++|\\.)*+)"'
-
 # A field: quoted (quotes inside are doubled), or plain text up to a comma or line end.
 _FIELD = r'(?:"(?:[^"]++|"")*+(?:"|\z)[^,\n]*+|[^",\n][^,\n]*+|)'
 _LINE = rf"{_FIELD}(?:,{_FIELD})*+"

@@ -1,20 +1,21 @@
 """Writers and readers for the job outputs: processed tables as CSV, text
 reports, and raw hits as JSON lines.
 
-Every writer takes an output folder and only ever adds to it: each call
-writes a new run folder and marks it complete with a ``_COMMITTED`` file as
-its last step, so a rerun, or a restart after a stop, never leaves a half
-run or a duplicate behind for readers, which take the newest complete run.
+Outputs are published by version of their input (:func:`publish`): files are
+written to a hidden folder that gets its final name once it is complete.  A
+rerun on the same input finds the version and writes nothing, and a run that
+was stopped leaves nothing that readers see.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentlens.functions.jsontext import STRING_BODY
 from patentlens.functions.text import slug
 from patentlens.operators.numbering import number_within_groups
 
@@ -60,33 +61,16 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def new_run(out_dir: str) -> str:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{out_dir.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def commit_run(spark: SparkSession, run_dir: str) -> None:
-    fs, p, jvm = _hadoop_fs(spark, run_dir)
-    fs.create(jvm.org.apache.hadoop.fs.Path(p, "_COMMITTED"), True).close()
-
-
-def latest_run(spark: SparkSession, out_dir: str) -> str:
-    fs, p, jvm = _hadoop_fs(spark, out_dir)
-    runs = [s.getPath() for s in fs.listStatus(p) if s.getPath().getName().startswith("run=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_COMMITTED"))]
-    if not runs:
-        raise FileNotFoundError(f"no complete run under {out_dir}")
-    return str(sorted(runs, key=lambda x: x.getName())[-1].toString())
-
-
-def write_tables(tables: dict[str, DataFrame], out_dir: str) -> str:
-    """Write each table as Parquet into one new committed run; returns its folder."""
-    spark = next(iter(tables.values())).sparkSession
-    run = new_run(out_dir)
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{run}/{name}")
-    commit_run(spark, run)
-    return run
+def publish(spark: SparkSession, out_dir: str, version: str, write: Callable[[str], None]) -> str:
+    """The folder of this version under ``out_dir``, filled by ``write(folder)``
+    unless an earlier run has published it."""
+    final = f"{out_dir.rstrip('/')}/version={version}"
+    fs, target, jvm = _hadoop_fs(spark, final)
+    if not fs.exists(target):
+        staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+        write(staging)
+        fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target)
+    return final
 
 
 # ---------------------------------------------------------------------------
@@ -140,37 +124,27 @@ def read_legacy_processed(spark: SparkSession, folder: str, kind: str) -> DataFr
     return number_within_groups(df, [target], [F.col("filing_date").desc_nulls_last(), *rest])
 
 
-def write_processed_tables(tables: dict[str, DataFrame], out_dir: str) -> tuple[str, DataFrame]:
-    """Write the four tables into a new committed run; returns the run folder
-    and (kind, target, row_count) read back from the files."""
-    spark = next(iter(tables.values())).sparkSession
-    run = new_run(out_dir)
-    for kind, df in tables.items():
-        write_processed(df, kind, run)
-    commit_run(spark, run)
+def count_processed_rows(spark: SparkSession, run: str) -> DataFrame:
+    """(kind, target, row_count) of the four processed tables under ``run``."""
     counts = None
-    for kind in tables:
+    for kind in CSV_HEADERS:
         back = read_processed(spark, run, kind)
         c = back.groupBy(F.col(TARGET_COLUMN[kind]).alias("target")).agg(F.count("*").alias("row_count")) \
             .select(F.lit(kind).alias("kind"), "target", "row_count")
         counts = c if counts is None else counts.unionByName(c)
-    return run, counts
+    return counts
 
 
 # ---------------------------------------------------------------------------
 # Text reports
 # ---------------------------------------------------------------------------
 
-def write_reports(reports: DataFrame, kind: str, target_col: str, out_dir: str) -> str:
+def write_reports(reports: DataFrame, kind: str, target_col: str, run: str) -> None:
     """One UTF-8 text file per target, under ``slug=.../target=.../`` so that
     two targets sharing a slug keep separate files."""
-    spark = reports.sparkSession
-    run = new_run(out_dir)
     frame = reports.select(slug(F.lit(kind), F.col(target_col)).alias("slug"),
                            F.col(target_col).alias("target"), F.col("report").alias("value"))
     frame.repartition("slug", "target").write.partitionBy("slug", "target").mode("errorifexists").text(run)
-    commit_run(spark, run)
-    return run
 
 
 def read_reports(spark: SparkSession, run_dir: str, target_col: str) -> DataFrame:
@@ -193,37 +167,50 @@ TARGET_TAGS = {"company": "Search_Target_Company", "keyword": "Search_Keyword",
 DESCRIBED_KINDS = ["keyword", "cpc"]
 
 
+def _json_string(value: Column) -> Column:
+    """``value`` as a JSON string, or the word null."""
+    return F.coalesce(F.regexp_extract(F.to_json(F.array(value)), r"(?s)\A\[(.*)\]\z", 1), F.lit("null"))
+
+
 def raw_hit_lines(hits_with_doc: DataFrame) -> DataFrame:
     """(kind, target, pos, line): the record's requested fields that it has,
-    values unchanged, then the search tags and the position."""
-    schema = ", ".join(f"{f} variant" for f in RAW_HIT_FIELDS)
-    doc = F.from_json(F.col("doc"), schema)
-    fields = [doc[f].alias(f) for f in RAW_HIT_FIELDS]
-    desc = F.coalesce(F.col("description").cast("variant"), F.parse_json(F.lit("null")))
-    line = None
-    for kind, tag in TARGET_TAGS.items():
-        extra = [desc.alias("Search_Target_Technology")] if kind in DESCRIBED_KINDS else []
-        js = F.to_json(F.struct(*fields, F.col("target").alias(tag), *extra, F.col("pos").alias("pos")))
-        line = F.when(F.col("kind") == kind, js) if line is None else line.when(F.col("kind") == kind, js)
-    return hits_with_doc.select("kind", "target", "pos", line.alias("line"))
-
-
-def write_raw_hits(lines: DataFrame, out_dir: str) -> str:
+    values as received, then the search tags and the position."""
+    # Nested values keep their JSON text.  With a mark at the start of every
+    # string, a string value is told from a number or an object.
+    doc = F.from_json("doc", ", ".join(f"{f} string" for f in RAW_HIT_FIELDS))
+    marked = F.from_json(F.regexp_replace("doc", STRING_BODY, '"~$1"'),
+                         ", ".join(f"`~{f}` string" for f in RAW_HIT_FIELDS))
+    rows = hits_with_doc.withColumns({"fields": doc, "marked": marked, "keys": F.json_object_keys("doc")})
+
+    def member(name: str, value: Column) -> Column:
+        return F.concat(F.lit(f'"{name}": '), value)
+
+    members = []
+    for f in RAW_HIT_FIELDS:
+        value = F.when(F.col(f"marked.`~{f}`").startswith("~"), _json_string(F.col(f"fields.{f}"))) \
+            .otherwise(F.coalesce(F.regexp_replace(F.col(f"fields.{f}"), r"[\r\n]+", " "), F.lit("null")))
+        members.append(F.when(F.array_contains("keys", f), member(f, value)))
+    members += [F.when(F.col("kind") == kind, member(tag, _json_string(F.col("target"))))
+                for kind, tag in TARGET_TAGS.items()]
+    members.append(F.when(F.col("kind").isin(DESCRIBED_KINDS),
+                          member("Search_Target_Technology", _json_string(F.col("description")))))
+    members.append(member("pos", F.col("pos").cast("string")))
+    return rows.select("kind", "target", "pos",
+                       F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}")).alias("line"))
+
+
+def write_raw_hits(lines: DataFrame, run: str) -> None:
     """Write the lines under ``run/kind=.../slug=.../`` in hit order.
 
     Rows are range partitioned on (kind, slug, pos): each task writes a
     contiguous run of targets, so the file count stays near the task count
     rather than tasks x targets, and a large target is still split over
     several tasks."""
-    spark = lines.sparkSession
-    run = new_run(out_dir)
     frame = lines.select(F.col("kind"), slug(F.col("kind"), F.col("target")).alias("slug"), "pos", "line")
     order = [F.col("kind"), F.col("slug"), F.col("pos")]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frame = frame.repartitionByRange(parts, *order).sortWithinPartitions(*order).drop("pos")
     frame.write.partitionBy("kind", "slug").mode("errorifexists").text(run)
-    commit_run(spark, run)
-    return run
 
 
 def read_raw_hits(spark: SparkSession, run_dir: str) -> DataFrame:
