@@ -36,6 +36,8 @@ def scalar_tokens(text: Column) -> Column:
 # The text between the quotes of a JSON string.
 STRING_BODY = r'"((?:[^"\\]++|\\.)*+)"'
 
+NUMBER = r"-?[0-9][0-9.eE+-]*+"
+
 # A whole string token, with the colon after it when it is an object key.
 STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"(?:\s*+:)?'
 

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentlens.functions.jsontext import STRING_BODY
+from patentlens.functions.jsontext import NUMBER, STRING_BODY
 from patentlens.functions.text import slug
 from patentlens.operators.numbering import number_within_groups
 
@@ -175,21 +175,22 @@ def _json_string(value: Column) -> Column:
 def raw_hit_lines(hits_with_doc: DataFrame) -> DataFrame:
     """(kind, target, pos, line): the record's requested fields that it has,
     values as received, then the search tags and the position."""
-    # Nested values keep their JSON text.  With a mark at the start of every
-    # string, a string value is told from a number or an object.
-    doc = F.from_json("doc", ", ".join(f"{f} string" for f in RAW_HIT_FIELDS))
-    marked = F.from_json(F.regexp_replace("doc", STRING_BODY, '"~$1"'),
-                         ", ".join(f"`~{f}` string" for f in RAW_HIT_FIELDS))
-    rows = hits_with_doc.withColumns({"fields": doc, "marked": marked, "keys": F.json_object_keys("doc")})
+    # Spark's parser writes numbers anew (1.50 as 1.5), so they travel as text:
+    # strings get a mark in front, and numbers become strings with a mark behind.
+    marked = F.regexp_replace("doc", rf"{STRING_BODY}|({NUMBER})", '"$2~$1"')
+    fields = F.from_json(marked, ", ".join(f"`~{f}` string" for f in RAW_HIT_FIELDS))
+    rows = hits_with_doc.withColumns({"fields": fields, "keys": F.json_object_keys("doc")})
+
+    def as_received(value: Column) -> Column:
+        nested = F.regexp_replace(F.regexp_replace(value, rf'(?<!\\)"({NUMBER})~"', "$1"), r'(?<!\\)"~', '"')
+        return F.when(value.startswith("~"), _json_string(F.substr(value, F.lit(2)))) \
+            .when(value.endswith("~"), F.rtrim(value, F.lit("~"))).otherwise(F.coalesce(nested, F.lit("null")))
 
     def member(name: str, value: Column) -> Column:
         return F.concat(F.lit(f'"{name}": '), value)
 
-    members = []
-    for f in RAW_HIT_FIELDS:
-        value = F.when(F.col(f"marked.`~{f}`").startswith("~"), _json_string(F.col(f"fields.{f}"))) \
-            .otherwise(F.coalesce(F.regexp_replace(F.col(f"fields.{f}"), r"[\r\n]+", " "), F.lit("null")))
-        members.append(F.when(F.array_contains("keys", f), member(f, value)))
+    members = [F.when(F.array_contains("keys", f), member(f, as_received(F.col(f"fields.`~{f}`"))))
+               for f in RAW_HIT_FIELDS]
     members += [F.when(F.col("kind") == kind, member(tag, _json_string(F.col("target"))))
                 for kind, tag in TARGET_TAGS.items()]
     members.append(F.when(F.col("kind").isin(DESCRIBED_KINDS),

@@ -4,6 +4,7 @@ Python versions computed from the same records."""
 from __future__ import annotations
 
 import bisect
+import glob
 import json
 import re
 import tempfile
@@ -14,6 +15,7 @@ import pytest
 
 from patentlens.plans import jobs
 from patentlens.plans.feed import Feed
+from patentlens.sources.sinks import RAW_HIT_FIELDS, raw_hit_lines, read_processed, read_reports
 from tests.compare import diff, normalised_rows
 
 
@@ -63,6 +65,61 @@ def test_raw_hit_export_rerun_leaves_one_line_per_hit(spark, odd):
         assert obj[tag[r["kind"]]] == r["target"]
         assert obj["pos"] == r["pos"]
         assert list(obj)[-1] == "pos"
+    docs = {(h["kind"], h["target"], h["pos"]): json.loads(h["doc"], parse_float=str) for h in Feed(spark, odd).hits()
+            .join(Feed(spark, odd).corpus.select("record_id", "doc"), "record_id").collect()}
+    for r in lines:
+        obj, doc = json.loads(r["line"], parse_float=str), docs[r["kind"], r["target"], r["pos"]]
+        assert {f: obj[f] for f in RAW_HIT_FIELDS if f in obj} == {f: doc[f] for f in RAW_HIT_FIELDS if f in doc}
+
+
+def test_raw_hit_folder_holds_each_line_once_after_two_runs(spark, odd):
+    out = _fresh()
+    lines = jobs.export_raw_hits(spark, odd, out).count()
+    jobs.export_raw_hits(spark, odd, out)
+    assert spark.read.option("recursiveFileLookup", "true").text(out).count() == lines
+
+
+def test_raw_hit_lines_keep_values_as_received(spark):
+    # Made-up record: nested numbers and key order, a string that looks like a number, a null, a line break.
+    doc = '{"x": 1, "applicationNumberText": "01\\"é", "assigneeBag": null,\n "applicationMetaData": {"b": 1.50,\n "a": [1e2, "\\u00e9", "~\\"2~"]}}'
+    hits = spark.createDataFrame([("keyword", 'a "b"', None, 3, doc)],
+                                 "kind string, target string, description string, pos int, doc string")
+    line = raw_hit_lines(hits).first()["line"]
+    assert "1.50" in line and "1e2" in line and "\n" not in line
+    assert list(json.loads(line).items()) == [
+        ("applicationNumberText", '01"é'), ("applicationMetaData", {"b": 1.5, "a": [100.0, "é", '~"2~']}), ("assigneeBag", None),
+        ("Search_Keyword", 'a "b"'), ("Search_Target_Technology", None), ("pos", 3)]
+    assert list(json.loads(line)["applicationMetaData"]) == ["b", "a"]
+
+
+@pytest.mark.parametrize("job, kind, dashboard, reports", [
+    ("company_due_diligence", "company", "dashboard_company", "diligence_memo"),
+    ("keyword_landscape", "keyword", "dashboard_keyword", None),
+    ("cpc_landscape", "cpc", "dashboard_cpc", "landscape_report"),
+    ("firm_profile", "firm", "dashboard_firm", None)])
+def test_pipelines_write_their_outputs_once(spark, odd, job, kind, dashboard, reports):
+    out = _fresh()
+    getattr(jobs, job)(spark, odd, out)
+    rows = getattr(jobs, job)(spark, odd, out)
+    [run] = glob.glob(f"{out}/version=*")
+    columns = [c for c in rows.columns if c in read_processed(spark, run, kind).columns]
+    assert normalised_rows(read_processed(spark, run, kind).select(columns).collect()) == \
+        normalised_rows(rows.select(columns).collect())
+    assert normalised_rows(spark.read.parquet(f"{run}/dashboard").collect()) == \
+        normalised_rows(getattr(jobs, dashboard)(spark, odd).collect())
+    if reports:
+        want = getattr(jobs, reports)(spark, odd)
+        assert normalised_rows(read_reports(spark, f"{run}/reports", want.columns[0]).collect()) == \
+            normalised_rows(want.collect())
+
+
+def test_ingest_writes_applications_and_quarantine(spark, odd):
+    out = _fresh()
+    good = jobs.ingest_applications(spark, odd, out).count()
+    written = spark.read.parquet(glob.glob(f"{out}/version=*")[0])
+    assert written.where("reason IS NULL").count() == good
+    assert {r["record_id"] for r in written.where("reason IS NOT NULL").collect()} == \
+        {r["record_id"] for r in jobs.quarantine(spark, odd).collect()}
 
 
 def test_current_state_stream_restarts_without_repeats(spark, odd):
