@@ -72,6 +72,20 @@ def with_members(df: DataFrame, out: str, text: Column) -> DataFrame:
     return df.withColumn(out, F.coalesce(members, F.array().cast(_EMPTY_MEMBERS))).drop(tok)
 
 
+# Party bags that both name resolvers read, as (member column, location, field).
+SHARED_BAGS = [("members_assignee", "t", "assigneeBag"), ("members_md_assignee", "md", "assigneeBag")]
+
+
+def with_party_members(records: DataFrame) -> DataFrame:
+    """Add the members of the assignee bags, unless they are there already, so
+    that one scan serves both resolvers."""
+    out = with_md(records)
+    for name, loc, field in SHARED_BAGS:
+        if name not in records.columns:
+            out = with_members(out, name, F.col(f"{loc}.{field}"))
+    return out
+
+
 def _root_text(loc: str, field: str) -> Column:
     return F.col(f"{loc}.{field}")
 
@@ -145,11 +159,13 @@ def resolve_company(records: DataFrame) -> DataFrame:
     applicant/assignee/organisation marker and a scalar value longer than two
     characters once stripped that does not look like a law firm.
     """
-    recs = with_md(records)
-    for name, loc, field in [("_a", "t", "assigneeBag"), ("_p", "t", "partyBag"), ("_ma", "md", "assigneeBag"),
-                             ("_mp", "md", "partyBag"), ("_md", "t", "applicationMetaData")]:
-        recs = with_members(recs, name, F.col(f"{loc}.{field}"))
-    recs = recs.withColumn("_t1", _shortest(F.concat(*[_company_candidates(F.col(c)) for c in ("_a", "_p", "_ma", "_mp")])))
+    recs = with_party_members(records)
+    for name, loc in [("_p", "t"), ("_mp", "md")]:
+        recs = with_members(recs, name, F.col(f"{loc}.partyBag"))
+    recs = recs.withColumn("_t1", _shortest(F.concat(*[
+        _company_candidates(F.col(c)) for c in ("members_assignee", "_p", "members_md_assignee", "_mp")])))
+    # The metadata are scanned only when the party bags named nobody.
+    recs = with_members(recs, "_md", F.when(F.col("_t1").isNull(), F.col("t.applicationMetaData")))
     recs = recs.withColumn("_t2", _shortest(_company_candidates(F.col("_md"))))
     recs = recs.withColumn("_t3", _first_name_line(F.col("_md")))
     # The whole record is scanned only when the metadata had no name line.
@@ -159,7 +175,7 @@ def resolve_company(records: DataFrame) -> DataFrame:
             .when(F.col("_t3").isNotNull() | F.col("_t4").isNotNull(), 3).otherwise(4))
     name = F.coalesce("_t1", "_t2", "_t3", "_t4")
     return recs.withColumn("company", F.coalesce(title_case(name), F.lit("Unknown"))) \
-        .withColumn("tier", tier.cast("int")).drop("_a", "_p", "_ma", "_mp", "_md", "_t1", "_t2", "_t3", "_t4")
+        .withColumn("tier", tier.cast("int")).drop("_p", "_mp", "_md", "_t1", "_t2", "_t3", "_t4")
 
 
 # ---------------------------------------------------------------------------
@@ -190,21 +206,20 @@ def resolve_client(records: DataFrame) -> DataFrame:
     metadata) the highest score wins, then the smallest text; the score is
     the length plus a bonus for organisation words.  Step 3: ``Unknown``.
     """
-    recs = with_md(records)
+    recs = with_party_members(records)
     first_line = F.from_json(
         F.get(F.from_json(F.col("t.correspondenceAddressBag"), "array<string>"), 0),
         "nameLineOneText string")["nameLineOneText"]
     tail = strip_ws(F.substring_index(first_line, "/", -1))
     step1 = F.when(F.contains(first_line, F.lit("/")) & (F.length(tail) > 2) & ~looks_like_firm_for_client(tail), tail)
-    for name, loc, field in [("_a", "t", "assigneeBag"), ("_b", "t", "applicantBag"), ("_ma", "md", "assigneeBag"),
-                             ("_mb", "md", "applicantBag")]:
-        recs = with_members(recs, name, F.col(f"{loc}.{field}"))
+    for name, loc in [("_b", "t"), ("_mb", "md")]:
+        recs = with_members(recs, name, F.col(f"{loc}.applicantBag"))
     recs = recs.withColumn("_s1", step1)
-    cands = F.concat(*[_client_candidates(F.col(c)) for c in ("_a", "_b", "_ma", "_mb")])
+    cands = F.concat(*[_client_candidates(F.col(c)) for c in ("members_assignee", "_b", "members_md_assignee", "_mb")])
     scored = F.transform(cands, lambda v: F.struct(
         (-(F.length(v) + F.when(contains_any(F.upper(v), ORGANISATION_MARKERS), F.lit(ORGANISATION_BONUS))
            .otherwise(F.lit(0)))).alias("neg_score"), v.alias("v")))
     recs = recs.withColumn("_s2", F.when(F.col("_s1").isNull(), F.array_min(scored)["v"]))
     step = F.when(F.col("_s1").isNotNull(), 1).when(F.col("_s2").isNotNull(), 2).otherwise(3)
     return recs.withColumn("client", F.coalesce(title_case(F.coalesce("_s1", "_s2")), F.lit("Unknown"))) \
-        .withColumn("step", step.cast("int")).drop("_a", "_b", "_ma", "_mb", "_s1", "_s2")
+        .withColumn("step", step.cast("int")).drop("_b", "_mb", "_s1", "_s2")

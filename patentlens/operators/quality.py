@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from patentlens.functions.dates import parse_feed_date
 from patentlens.operators import records as R
 from patentlens.operators.numbering import HOT_GROUP_ROWS, number_spread_groups, split_hot_groups
+from patentlens.session import materialize
 
 
 def ingest_quality_report(app_records: DataFrame, search_pages: DataFrame) -> DataFrame:
@@ -20,20 +21,21 @@ def ingest_quality_report(app_records: DataFrame, search_pages: DataFrame) -> Da
     good = F.col("valid")
     wrapper = good & (F.col("envelope") == R.WRAPPER)
     fd = F.col("md.filingDate")
-    # How often each app number occurs among good rows, counted before the
-    # per-envelope totals so that no group of rows is gathered in one task.
-    counts = recs.where(good & F.col("app_number").isNotNull()).groupBy("app_number").agg(F.count("*").alias("_n"))
-    recs = recs.join(counts, "app_number", "left")
-    agg = recs.groupBy("envelope").agg(
+    # Counted per app number and envelope first: at most a few rows per app
+    # number are left to be compared, also for the many without one.
+    per_app = recs.groupBy("app_number", "envelope").agg(
         F.count("*").alias("records"),
         F.count_if(~good).alias("bad_json"),
         F.count_if(good & F.col("app_number").isNull()).alias("no_app_number"),
         F.count_if(wrapper & fd.isNotNull() & (fd != "") & parse_feed_date(fd).isNull()).alias("bad_date"),
         F.count_if(wrapper & (fd.isNull() | (fd == ""))).alias("no_date"),
         F.count_if(wrapper & F.col("md.applicationStatusDescriptionText").isNull()).alias("no_status"),
-        F.count_if(good & (F.coalesce(F.col("_n"), F.lit(0)) >= 2)).alias("repeated"),
+        F.count_if(good & F.col("app_number").isNotNull()).alias("good"),
     )
-    return agg.where(F.col("envelope").isNotNull())
+    in_feed = F.sum("good").over(Window.partitionBy("app_number"))
+    per_app = per_app.withColumn("repeated", F.when(in_feed >= 2, F.col("good")).otherwise(0))
+    totals = ["records", "bad_json", "no_app_number", "bad_date", "no_date", "no_status", "repeated"]
+    return per_app.where(F.col("envelope").isNotNull()).groupBy("envelope").agg(*[F.sum(c).alias(c) for c in totals])
 
 
 def repeated_applications(app_records: DataFrame, search_pages: DataFrame) -> DataFrame:
@@ -88,6 +90,8 @@ def changes_between_fetches(recs: DataFrame, value_col: str, hot_rows: int = HOT
     """
     recs = recs.where(F.col("app_number").isNotNull()) \
         .select("app_number", "record_id", "received_at", F.col(value_col).alias("value"))
+    # Written once: counting the group sizes would otherwise parse the feed again.
+    recs = materialize(recs, "fetches")
     arrival = [F.col("received_at").asc(), F.col("record_id").asc()]
     cold, hot = split_hot_groups(recs, ["app_number"], hot_rows)
     w = Window.partitionBy("app_number").orderBy(*arrival)

@@ -258,5 +258,5 @@ def company_firm_overlap(hits: DataFrame) -> DataFrame:
     comp, firm = side("company", "company_target"), side("firm", "firm_target")
     pairs = comp.join(firm, "app_number")
     return pairs.groupBy("company_target", "firm_target").agg(
-        F.countDistinct("app_number").alias("shared"),
+        F.count("app_number").alias("shared"),
         F.max(F.coalesce("company_target_date", "firm_target_date")).alias("newest"))

@@ -9,9 +9,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentlens.operators.corpus import corpus
 from patentlens.operators.numbering import number_within_groups
 from patentlens.operators.search import match_targets, newest_first
+from patentlens.plans.corpus_store import stored_corpus
 from patentlens.session import definition_version, input_fingerprint, materialize, stored_table
 from patentlens.sources.raw import RawTables, read_raw
 from patentlens.sources.watchlists import read_watch_targets
@@ -28,6 +28,15 @@ CORPUS_PAYLOAD = ["patent_number", "raw_status", "category", "filing_date", "own
 SEARCH_LIMITS = {"company": 200, "keyword": 500, "cpc": 50, "firm": 400}
 
 
+def numbered_hits(matches: DataFrame, targets: DataFrame) -> DataFrame:
+    """Matches with their target's description, numbered newest first."""
+    # The watch list is small; Spark's size threshold broadcasts it, and a
+    # longer list falls back to a keyed shuffle join.
+    described = matches.join(targets.select("kind", "target", "description"), ["kind", "target"])
+    numbered = number_within_groups(described, ["kind", "target"], newest_first())
+    return numbered.select("kind", "target", "description", "pos", "app_number", "record_id", "filing_date")
+
+
 class Feed:
     """Lazily built views over one folder of feed tables."""
 
@@ -46,10 +55,10 @@ class Feed:
     @cached_property
     def corpus(self) -> DataFrame:
         """The current-state corpus as a stored table under the shared
-        folder: built once per version of the feed tables, then read by every
-        search and join instead of being derived again."""
-        return stored_table(lambda: corpus(self.raw.app_records, self.raw.search_pages, CORPUS_PAYLOAD),
-                            self.spark, "corpus", self._inputs("app_records", "search_pages"))
+        folder, read by every search and join; newly received records are
+        merged into it."""
+        return stored_corpus(self.spark, self.folder, self.raw, self.version("app_records", "search_pages"),
+                             CORPUS_PAYLOAD)
 
     def _inputs(self, *names: str) -> list[str]:
         return [f"{self.folder.rstrip('/')}/{n}.parquet" for n in names]
@@ -64,16 +73,9 @@ class Feed:
         stored table: one search pass per version of the feed and watch
         lists, read by every search, table and report."""
         def build() -> DataFrame:
-            matches = match_targets(self.corpus, self.targets)
-            # The watch list is small; Spark's size threshold broadcasts it,
-            # and a longer list falls back to a keyed shuffle join.
-            described = matches.join(self.targets.select("kind", "target", "description"), ["kind", "target"])
             # Written once: the group sizes and the numbering both read it,
             # rather than each running the search again.
-            described = materialize(described, "matches")
-            numbered = number_within_groups(described, ["kind", "target"], newest_first())
-            return numbered.select("kind", "target", "description", "pos", "app_number", "record_id",
-                                   "filing_date")
+            return numbered_hits(materialize(match_targets(self.corpus, self.targets), "matches"), self.targets)
         return stored_table(build, self.spark, "hits",
                             self._inputs("app_records", "search_pages", "watch_targets"))
 
@@ -107,9 +109,7 @@ class Feed:
         from patentlens.plans import pipelines as P
         key = f"_table_{kind}"
         if key not in self.__dict__:
-            build = {"company": P.company_table, "keyword": P.keyword_table, "cpc": P.cpc_table,
-                     "firm": P.firm_table}[kind]
             self.__dict__[key] = stored_table(
-                lambda: build(self), self.spark, f"table_{kind}",
+                lambda: P.TABLES[kind](self), self.spark, f"table_{kind}",
                 self._inputs("app_records", "search_pages", "watch_targets", "tech_terms"))
         return self.__dict__[key]

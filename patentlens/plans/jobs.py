@@ -23,6 +23,7 @@ from patentlens.operators.watch_versions import hits_by_watch_version as first_f
 from patentlens.plans import analytics as A
 from patentlens.plans import dashboards as D
 from patentlens.plans import pipelines as P
+from patentlens.plans import refresh as V
 from patentlens.plans import reports as RP
 from patentlens.plans.feed import DEFAULT_AS_OF, SEARCH_LIMITS, Feed
 from patentlens.session import output_dir
@@ -31,6 +32,9 @@ from patentlens.sources import sinks as S
 from patentlens.sources import watchlists as W
 from patentlens.sources.raw import read_table
 
+# Records received from here on are new to the stored tables' last version.
+DEFAULT_SINCE = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
+
 FEED = ("app_records", "search_pages", "watch_targets", "tech_terms")
 
 
@@ -55,6 +59,23 @@ def ingest_applications(spark: SparkSession, folder: str, out_dir: str | None =
     return written.where("accepted").select(*R.APPLICATION_COLUMNS)
 
 
+def stored_tables_refresh(spark: SparkSession, folder: str, since: dt.datetime = DEFAULT_SINCE,
+                          out_dir: str | None = None) -> DataFrame:
+    """Store the hits and per-target tables of the records received before
+    ``since``, refresh them with the later records for changed applications
+    only, and return the hits that changed.  A second call on the same feed
+    writes nothing."""
+    feed = Feed(spark, folder)
+    base = out_dir or output_dir(spark, "table_versions")
+    version = f"{feed.version(*FEED)}-{since:%Y%m%dT%H%M%S}"
+    records, cut = feed.raw.app_records, F.lit(since)
+    last = S.publish(spark, f"{base}/last", version, lambda run: V.write_full_version(
+        feed, records.where(F.col("received_at") < cut), run))
+    refreshed = S.publish(spark, f"{base}/refreshed", version, lambda run: V.write_refresh(
+        feed, [last], records.where(F.col("received_at") >= cut), run))
+    return spark.read.parquet(f"{refreshed}/changes")
+
+
 def quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Received records that are not JSON objects, with the reason."""
     raw = Feed(spark, folder).raw
@@ -248,7 +269,7 @@ def resolve_client(spark: SparkSession, folder: str) -> DataFrame:
 
 def owner_resolution_compare(spark: SparkSession, folder: str) -> DataFrame:
     base = _corpus(spark, folder).select("app_number", "owner", "doc")
-    both = PT.resolve_client(PT.resolve_company(base))
+    both = PT.resolve_client(PT.resolve_company(PT.with_party_members(base)))
     from patentlens.functions.text import strip_ws
 
     def u(c):

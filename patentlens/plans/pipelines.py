@@ -101,3 +101,6 @@ def firm_table(feed: Feed, limit: int | None = None) -> DataFrame:
         "tech_area",
         F.col("client").alias("corporate_client"),
     )
+
+
+TABLES = {"company": company_table, "keyword": keyword_table, "cpc": cpc_table, "firm": firm_table}

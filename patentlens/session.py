@@ -11,18 +11,18 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "patentlens",
-                  shuffle_partitions: int = 8, driver_memory: str = "16g",
+                  shuffle_partitions: int | None = None, driver_memory: str = "16g",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions
     at run time; the session time zone is pinned to UTC so that hour windows
-    and date casts do not depend on the machine.
+    and date casts do not depend on the machine.  Without ``shuffle_partitions``
+    the cluster's own setting holds.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -35,6 +35,8 @@ def build_session(master: str = "local[*]", app_name: str = "patentlens",
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", driver_memory)
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -111,9 +113,13 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 STORE_NAMESPACE_CONF = "patentlens.store.namespace"
 
 
+def store_namespace(spark: SparkSession) -> str:
+    return spark.conf.get(STORE_NAMESPACE_CONF, "default")
+
+
 def output_dir(spark: SparkSession, job: str) -> str:
     """Where a job publishes its files unless it is given a folder."""
-    return f"{shared_dir(spark)}/patentlens/output/{spark.conf.get(STORE_NAMESPACE_CONF, 'default')}/{job}"
+    return f"{shared_dir(spark)}/patentlens/output/{store_namespace(spark)}/{job}"
 
 
 @cache
@@ -137,8 +143,7 @@ def stored_table(df_builder, spark: SparkSession, name: str, inputs: list[str]):
     table.
     """
     from patentlens.sources.raw import spread
-    namespace = spark.conf.get(STORE_NAMESPACE_CONF, "default")
-    base = f"{shared_dir(spark)}/patentlens/stored/{namespace}/{name}/{definition_version()}-{input_fingerprint(spark, inputs)}"
+    base = f"{shared_dir(spark)}/patentlens/stored/{store_namespace(spark)}/{name}/{definition_version()}-{input_fingerprint(spark, inputs)}"
     fs, p, jvm = _fs(spark, base)
     if fs.exists(p):
         for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):

@@ -73,6 +73,14 @@ def publish(spark: SparkSession, out_dir: str, version: str, write: Callable[[st
     return final
 
 
+def newest_published(spark: SparkSession, out_dir: str, prefix: str) -> str | None:
+    """The last published folder under ``out_dir`` whose version starts with ``prefix``."""
+    fs, _, jvm = _hadoop_fs(spark, out_dir)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/version={prefix}*")) or []
+    newest = max(found, key=lambda s: s.getModificationTime(), default=None)
+    return newest and newest.getPath().toString()
+
+
 # ---------------------------------------------------------------------------
 # Processed tables
 # ---------------------------------------------------------------------------
