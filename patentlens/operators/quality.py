@@ -119,11 +119,13 @@ def _change_summary(paired: DataFrame) -> DataFrame:
     return agg.where(F.col("_n_values") > 1).drop("_n_values")
 
 
-def approx_distinct_apps_by_firm(app_records: DataFrame, search_pages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per correspondence firm, an estimate of its distinct applications
-    (HyperLogLog++, relative standard deviation ``rsd``) and its exact
-    record count, over all good wrapper records."""
+def approx_distinct_apps_by_firm(app_records: DataFrame, search_pages: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Per correspondence firm, an estimate of its distinct applications and
+    its exact record count, over all good wrapper records.
+
+    The sketch has up to 2 ** ``log_buckets`` buckets (14 give a standard
+    error below 1 %) and stays small for the many firms with few applications."""
     recs = R.wrapper_records(app_records, search_pages).where(F.col("app_number").isNotNull())
     return recs.groupBy("firm").agg(
-        F.approx_count_distinct("app_number", rsd).alias("apps_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("app_number", F.lit(log_buckets))).alias("apps_estimate"),
         F.count("*").alias("records"))

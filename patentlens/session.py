@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import pathlib
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import SparkSession
@@ -71,6 +73,25 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/patentlens/{purpose}/{uuid.uuid4().hex}"
 
 
+# Folders that ``materialize`` has written for the table being built.
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
+
+@contextmanager
+def intermediates_removed(spark: SparkSession):
+    """Delete what ``materialize`` writes inside the block when it ends, for
+    blocks whose result is stored elsewhere by then."""
+    written: list[str] = []
+    token = _intermediates.set(written)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for path in written:
+            fs, p, _ = _fs(spark, path)
+            fs.delete(p, True)
+
+
 def materialize(df, purpose: str):
     """Write ``df`` as Parquet under the shared folder and read it back.
 
@@ -80,6 +101,9 @@ def materialize(df, purpose: str):
     """
     spark = df.sparkSession
     path = fresh_dir(spark, purpose)
+    written = _intermediates.get()
+    if written is not None:
+        written.append(path)
     df.write.mode("errorifexists").parquet(path)
     from patentlens.sources.raw import spread
     return spread(spark.read.parquet(path))
@@ -150,6 +174,7 @@ def stored_table(df_builder, spark: SparkSession, name: str, inputs: list[str]):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_COMMITTED")):
                 return spread(spark.read.parquet(st.getPath().toString()))
     attempt = f"{base}/{uuid.uuid4().hex}"
-    df_builder().write.mode("errorifexists").parquet(attempt)
+    with intermediates_removed(spark):
+        df_builder().write.mode("errorifexists").parquet(attempt)
     fs.create(jvm.org.apache.hadoop.fs.Path(attempt, "_COMMITTED"), True).close()
     return spread(spark.read.parquet(attempt))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from patentlens.functions.jsontext import NUMBER, STRING_BODY
 from patentlens.functions.text import slug
 from patentlens.operators.numbering import number_within_groups
+from patentlens.session import intermediates_removed
 
 # Output column names of the processed CSV files, per kind, in file order.
 CSV_HEADERS = {
@@ -68,7 +69,8 @@ def publish(spark: SparkSession, out_dir: str, version: str, write: Callable[[st
     fs, target, jvm = _hadoop_fs(spark, final)
     if not fs.exists(target):
         staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-        write(staging)
+        with intermediates_removed(spark):
+            write(staging)
         fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target)
     return final
 

@@ -49,23 +49,21 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def _committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
-    fs, p, jvm = _fs(spark, root)
-    if not fs.exists(p):
-        return {}
+def _committed_batches(spark: SparkSession, root: str, batch_id: int | None = None) -> dict[int, str]:
+    """Folder per committed batch; with ``batch_id``, only that batch is looked up."""
+    batch = "*" if batch_id is None else f"{batch_id:012d}-*"
+    fs, markers, _ = _fs(spark, f"{root}/batch={batch}/_COMMITTED")
     out = {}
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_COMMITTED")):
-            bid = int(name[6:].split("-")[0])
-            out.setdefault(bid, str(st.getPath().toString()))
+    for marker in fs.globStatus(markers) or []:
+        folder = marker.getPath().getParent()
+        out.setdefault(int(folder.getName()[6:].split("-")[0]), folder.toString())
     return out
 
 
 def write_batch_once(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows unless this batch id is already committed."""
     spark = df.sparkSession
-    if batch_id in _committed_batches(spark, root):
+    if _committed_batches(spark, root, batch_id):
         return
     folder = f"{root}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(folder)
