@@ -286,6 +286,8 @@ def _joined_scores(df: DataFrame, terms: DataFrame, title_col: str) -> DataFrame
         .groupBy("title").agg(F.map_from_entries(F.collect_list(F.struct("category", "score"))).alias("_scores"))
     rows = _join_back(df.select("app_number", title_col), per_title, title_col)
     numbered = rows.select("app_number", "_scores", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))).alias("chunk"))
+    # A vocabulary has no nulls; the defaults give both plans the same schema.
     return numbered.join(listed, "chunk").select("app_number", "_scores", F.explode("listed").alias("c")).select(
-        "app_number", "c.category", F.col("c.priority").cast("int").alias("priority"),
+        "app_number", F.coalesce("c.category", F.lit("")).alias("category"),
+        F.coalesce(F.col("c.priority").cast("int"), F.lit(0)).alias("priority"),
         F.coalesce(F.try_element_at("_scores", F.col("c.category")), F.lit(0).cast("bigint")).alias("score"))
