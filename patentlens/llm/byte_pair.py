@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import ahocorasick
 import regex
@@ -39,7 +40,6 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self.trie = ahocorasick.Automaton()
@@ -112,9 +112,6 @@ class BytePairEncoder:
         known = self.pieces.get
         return b"".join([known(piece) or self.encode_piece(piece) for piece in SPLITTER.findall(text)])
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
-
 
 SPLITTER = regex.compile(SPLIT)
 
@@ -125,27 +122,31 @@ def load_ranks(path: str) -> bytes:
         return file.read()
 
 
-def shared_encoder(docs: DataFrame, ranks: bytes) -> Callable[[], BytePairEncoder]:
-    """A function for tasks that returns the encoder of these ranks.
+def tokens_by_id(ranks: dict[bytes, int]) -> dict[int, bytes]:
+    return {rank: token for token, rank in ranks.items()}
+
+
+def shared_by_tasks(docs: DataFrame, ranks: bytes, build: Callable[[dict[bytes, int]], Any]) -> Callable[[], Any]:
+    """A function for tasks that returns what ``build`` makes of these ranks.
 
     The broadcast dictionary lives as long as a Python worker process, so its
     tasks share one encoder and what that has remembered.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
 
-    def encoder() -> BytePairEncoder:
+    def built() -> Any:
         held = shared.value
-        if "encoder" not in held:
-            held["encoder"] = BytePairEncoder(read_ranks(held["ranks"]))
-        return held["encoder"]
-    return encoder
+        if "built" not in held:
+            held["built"] = build(read_ranks(held["ranks"]))
+        return held["built"]
+    return built
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` with ``ids``: the token ids of the text as
     little-endian unsigned 32-bit integers.  A null text encodes like an
     empty one, to no tokens."""
-    shared = shared_encoder(docs, ranks)
+    shared = shared_by_tasks(docs, ranks, BytePairEncoder)
 
     def start():
         encoder = shared()
@@ -156,10 +157,10 @@ def encode_texts(docs: DataFrame, ranks: bytes, keep: list[str], text: str = "te
 
 def decode_ids(encoded: DataFrame, ranks: bytes, keep: list[str], ids: str = "ids") -> DataFrame:
     """The columns ``keep`` with ``decoded``: the UTF-8 bytes of the tokens."""
-    shared = shared_encoder(encoded, ranks)
+    shared = shared_by_tasks(encoded, ranks, tokens_by_id)
 
     def start():
-        encoder = shared()
-        return lambda batch: (None, [[encoder.decode(value or b"") for value in batch]])
+        token = shared().__getitem__
+        return lambda batch: (None, [[b"".join(map(token, memoryview(value or b"").cast("I"))) for value in batch]])
 
     return map_values(encoded, keep, F.col(ids), [T.StructField("decoded", T.BinaryType())], start)
