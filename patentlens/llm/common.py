@@ -16,6 +16,9 @@ from patentlens.session import ensure_checkpoint_dir
 # output row (None: one output row per input row), and the output columns.
 Result = tuple[list[int] | None, list]
 
+# Rows whose values are held as Python objects at the same time.
+ROWS_AT_ONCE = 1_000
+
 # Tables of up to this many rows are small enough to be sent to every executor.
 BROADCAST_ROWS = 100_000
 
@@ -35,7 +38,8 @@ def map_values(df: DataFrame, keep: list[str], value: Column, fields: list[T.Str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in batches:
+        for batch in (whole.slice(first, ROWS_AT_ONCE) for whole in batches
+                      for first in range(0, whole.num_rows, ROWS_AT_ONCE)):
             rows, columns = compute(batch.column(len(keep)).to_pylist())
             kept = batch.select(range(len(keep)))
             if rows is not None:
