@@ -1,7 +1,9 @@
 """Removal of lines that repeat across or within documents, by winnowing.
 
-A window is a shortest run of lines with at least ``least_words`` words: one
-long line, or several short ones.  The smallest line hash of each window is
+Every line with a letter or digit in it is a window of its own.  Lines of
+signs only, such as a lone bracket, say nothing by themselves: they belong to
+the shortest run of lines around them with at least ``least_words`` words, and
+go only where such a run repeats.  The smallest line hash of each window is
 selected as a fingerprint, so two texts that share a window are sure to share
 a fingerprint.  Only where a fingerprint occurs more than once are its
 windows compared, each against the first place where the same window stands
@@ -29,18 +31,25 @@ def fingerprints(text: bytes, least_words: int) -> dict[int, tuple[int, list[dic
     lines = [(number, line.strip()) for number, line in enumerate(text.split(b"\n")) if line and not line.isspace()]
     hashes = [xxh3_64_intdigest(line) - (1 << 63) for _, line in lines]
     words = [len(line.split()) for _, line in lines]
+    signs = [not any(map(str.isalnum, line.decode(errors="replace"))) for _, line in lines]
     selected: dict[int, tuple[int, list[dict]]] = {}
+
+    def select(begin: int, end: int) -> None:
+        lowest = min(range(begin, end), key=hashes.__getitem__)
+        content = xxh3_128_digest(b"\n".join(line for _, line in lines[begin:end]))
+        selected.setdefault(lowest, (hashes[lowest], []))[1].append(
+            {"window": content, "first": lines[begin][0], "last": lines[end - 1][0]})
+
     end, held = 0, 0
     for begin in range(len(lines)):
+        if not signs[begin]:
+            select(begin, begin + 1)
         while end < len(lines) and held < least_words:
             held += words[end]
             end += 1
-        if held < least_words:
-            break
-        lowest = min(range(begin, end), key=hashes.__getitem__)
-        content = xxh3_128_digest(b"\n".join(line for _, line in lines[begin:end]))
-        selected.setdefault(lowest, (hashes[lowest], []))[1].append(
-            {"window": content, "first": lines[begin][0], "last": lines[end - 1][0]})
+        # A run without lines of signs repeats only where each of its lines does.
+        if held >= least_words and any(signs[begin:end]):
+            select(begin, end)
         held -= words[begin]
     return selected
 
@@ -74,7 +83,8 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text",
     """``docs`` without the later copies of repeated lines.
 
     Lines are compared without the blanks at their ends, and blank lines are
-    passed over.  ``removed`` names a column with the number of lines taken
+    passed over.  Lines without a letter or digit go only as part of a repeated
+    run of ``least_words`` words.  ``removed`` names a column with the number of lines taken
     out.  A null or empty text stays as it is.  Rows that repeat both id and
     text count as one document and keep equal texts.  An empty table gives an
     empty result.

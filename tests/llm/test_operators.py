@@ -174,7 +174,15 @@ def test_repeated_lines(spark):
     rows = [(1, f"first\n{line}\nshort"), (2, f"  {line}\n\nother words stand in this one\nshort"), (3, line), (4, None), (5, "")]
     found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), removed="n").collect()
     assert {r.doc_id: (r.text, r.n) for r in found} == {
-        1: (rows[0][1], 0), 2: ("\nother words stand in this one\nshort", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0)}
+        1: (rows[0][1], 0), 2: ("\nother words stand in this one", 2), 3: ("", 1), 4: (None, 0), 5: ("", 0)}
+
+
+def test_short_repeated_lines(spark):
+    rows = [(1, "All rights reserved.\none\n{\n版权所有，保留一切权利。\n}"), (2, "two\nAll rights reserved.\n{\nthree"),
+            (3, "版权所有，保留一切权利。\nfour\n}\nfour"), (4, "a b c\n{\nd e f"), (5, "five\na b c\n{\nd e f\n{")]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), removed="n").collect()
+    assert {r.doc_id: (r.text, r.n) for r in found} == {
+        1: (rows[0][1], 0), 2: ("two\n{\nthree", 1), 3: ("four\n}", 2), 4: (rows[3][1], 0), 5: ("five\n{", 3)}
 
 
 def test_mixture_reaches_the_weights(spark):
