@@ -28,19 +28,24 @@ KINDS = ["email", "ip", "card", "phone"]
 #   ip    [0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)
 #   card  [0-9]([\x20-]?[0-9])+
 #   phone \+[0-9][\x20().0-9-]+[0-9]
-#   other a run of [A-Za-z0-9._@+-] with a digit in it
+#   other a run of [A-Za-z0-9._@+-] with a digit in it, up to its last letter
+#         or digit; join_groups puts numbers written in several groups together
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "other": r"(?<![A-Za-z0-9._@+-])[A-Za-z._@+-]*+[0-9][A-Za-z0-9._@+-]*+",
+    "other": r"(?<![A-Za-z0-9._@+-])[A-Za-z._@+-]*+[0-9](?:[._@+-]*+[A-Za-z0-9])*+",
 }
 # A text without a match of this has no match of the pattern.
 NEEDED = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": r"\+[0-9]", "other": "[0-9]"}
 
 CONTEXT_CHARACTERS = 40
 
+# What may stand between two groups of digits of one number: brackets, hyphens
+# and single blanks.
+BETWEEN_GROUPS = r"^(?:[()-]|\x20(?!\x20)){1,4}$"
+
 
 def _valid(kind: Column, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -71,10 +76,24 @@ def find_mentions(docs: DataFrame, text: str) -> DataFrame:
         .where("value is not null").dropDuplicates([*KEY, "kind", "number"])
     up_to_here = Window.partitionBy(*KEY, "kind").orderBy("number")
     placed = matches.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(up_to_here))
-    return placed.select(*KEY, "kind", (F.col("end") - F.length("value")).alias("start"), "end", "before", "value",
+    return placed.select(*KEY, "kind", "number", (F.col("end") - F.length("value")).alias("start"), "end", "before", "value",
                          _valid(F.col("kind"), F.col("value")).alias("valid"))
 
 
+def join_groups(mentions: DataFrame) -> DataFrame:
+    """The mentions with those that are neighbouring groups of digits of one
+    number, like ``(582) 555 0199``, joined into one."""
+    in_order = Window.partitionBy(*KEY).orderBy("number")
+    goes_on = (F.lag("number").over(in_order) == F.col("number") - 1) & F.lag("value").over(in_order).rlike("[0-9]$") \
+        & F.col("value").rlike("^[0-9-][0-9.-]*$") & F.col("before").rlike(BETWEEN_GROUPS)
+    first = F.when(~F.coalesce(goes_on, F.lit(False)), F.col("number"))
+    return mentions.withColumn("first", first).withColumn("first", F.last("first", True).over(in_order)) \
+        .groupBy(*KEY, "first").agg(
+            F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("before", "number").alias("before"),
+            F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("number", "value"))), lambda m: m["value"]), " ")
+            .alias("value"))
+
+
 def learn_contexts(mentions: DataFrame, rounds: int, least_seeds: int, least_confidence: float) -> DataFrame:
     """(context, kind) of the contexts trusted after the last round."""
     links = mentions.groupBy("context", "instance", "seed").agg(F.count("*").alias("mentions"))
@@ -111,14 +130,14 @@ def personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", round
     """
     keyed = docs.select(F.col(id).alias("id"), *row_key(id, text), F.coalesce(F.col(text), F.lit("")).alias("body"))
     mentions = cut(find_mentions(keyed, "body"))
-    context = F.regexp_extract(F.lower("before"), r"(\S+\s+\S+\s*)$", 1)
+    context = F.regexp_extract(F.regexp_replace(F.lower("before"), r"\(+$", ""), r"(\S+\s+\S+\s*)$", 1)
     base = mentions.where("kind != 'other' and valid")
     # A card's pattern also matches short numbers, which say nothing about cards.
     refused = (F.col("kind") != "card") | (F.length(F.regexp_replace("value", "[^0-9]", "")) >= 14)
     matched = mentions.where((F.col("kind") != "other") & refused).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("taken"))
     free = mentions.where("kind = 'other'").join(matched, KEY, "left").where(
         ~F.exists(F.coalesce("taken", F.array()), lambda span: (span["start"] < F.col("end")) & (span["end"] > F.col("start"))))
-    candidates = cut(free.select(*KEY, "start", "end", context.alias("context"), F.lower("value").alias("instance"))
+    candidates = cut(join_groups(free).select(*KEY, "start", "end", context.alias("context"), F.lower("value").alias("instance"))
                      .where("context != ''"))
     graph = base.select(context.alias("context"), F.lower("value").alias("instance"), F.col("kind").alias("seed")) \
         .where("context != ''").unionByName(candidates.select("context", "instance", F.lit(None).cast("string").alias("seed")))

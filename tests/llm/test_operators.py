@@ -101,6 +101,15 @@ def test_contexts_find_numbers_that_no_pattern_knows(spark):
     assert found[3].spans == found[3].base_spans != ""
 
 
+@pytest.mark.parametrize("number", ["582 555 0199", "(582) 555-0199", "582 (555) 0199", "582 - 555 - 0199"])
+def test_contexts_find_whole_numbers(spark, number):
+    # Invented telephone numbers.
+    rows = [(i, f"line {i} please call +1 582 555 01{i:02d} now") for i in range(30)] + [(99, f"so please call {number}. 7 days a week")]
+    found = {r.doc_id: r for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    begin = 15 + number.startswith("(")
+    assert found[99].spans == f"phone:{begin}:{15 + len(number)}"
+
+
 @pytest.mark.parametrize("tile", [10**6, 2000])
 def test_near_duplicates(docs, texts, tile, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", tile)
