@@ -4,9 +4,10 @@ E-mail addresses, IP addresses, card and phone numbers are found by pattern
 and checked.  These finds are the seeds of a graph that links the words
 before a mention (its context) with the mention's text (its instance).
 Confidence spreads over the graph in rounds: a context is as good for a kind
-as the instances seen in it, an instance as good as its contexts.  Mentions
-of other text with a digit in it are then reported where their context has
-proved itself on enough seeds.
+as the instances seen in it, an instance as good as its contexts.  A context
+that has proved itself on enough known instances is trusted, and what stands
+in it becomes known in turn, until no further context is trusted.  Mentions
+of other text with a digit in it are reported where their context is trusted.
 
 Everything is DataFrame expressions: mentions are rows, so a text with many
 of them costs no more per mention than one with few.
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patentlens.llm.common import KEY, cut, row_key
+from patentlens.llm.common import KEY, cut, row_key, small
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -46,6 +47,10 @@ CONTEXT_CHARACTERS = 40
 # and single blanks.
 BETWEEN_GROUPS = r"^(?:[()-]|\x20(?!\x20)){1,4}$"
 
+# Shorter texts, such as "12", stand in contexts of every sort, so they are
+# reported in a trusted context but do not speak for another one.
+TELLING_CHARACTERS = 6
+
 
 def _valid(kind: Column, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -94,24 +99,47 @@ def join_groups(mentions: DataFrame) -> DataFrame:
             .alias("value"))
 
 
-def learn_contexts(mentions: DataFrame, rounds: int, least_seeds: int, least_confidence: float) -> DataFrame:
-    """(context, kind) of the contexts trusted after the last round."""
-    links = mentions.groupBy("context", "instance", "seed").agg(F.count("*").alias("mentions"))
-    seen = cut(links)
-    seeds = seen.where("seed is not null").groupBy("instance", F.col("seed").alias("kind")).agg(F.lit(1.0).alias("belief"))
-    beliefs = seeds
-    for _ in range(rounds):
-        totals = seen.groupBy("context").agg(F.sum("mentions").alias("total"))
-        contexts = seen.join(beliefs, "instance").groupBy("context", "kind").agg(
-            F.sum(F.col("mentions") * F.col("belief")).alias("held"),
-            F.sum(F.when(F.col("seed") == F.col("kind"), 1).otherwise(0)).alias("seeds")) \
-            .join(totals, "context").select("context", "kind", "seeds", (F.col("held") / F.col("total")).alias("confidence"))
-        contexts = cut(contexts)
-        new = seen.where("seed is null").join(contexts, "context").groupBy("instance", "kind").agg(
-            (F.sum(F.col("mentions") * F.col("confidence")) / F.sum("mentions")).alias("belief"))
-        beliefs = seeds.unionByName(new.join(seeds, ["instance", "kind"], "left_anti"))
-    return contexts.where((F.col("seeds") >= least_seeds) & (F.col("confidence") >= least_confidence)) \
-        .groupBy("context").agg(F.max_by("kind", F.struct("confidence", "seeds", "kind")).alias("learned"))
+def contexts_before(before: Column) -> Column:
+    """The last word and the last two words of a text, without the blanks and
+    opening brackets that follow them."""
+    words = F.filter(F.split(F.regexp_replace(F.lower(before), r"[\s(]+$", ""), r"\s+"), lambda word: word != "")
+    return F.transform(F.filter(F.array(F.lit(1), F.lit(2)), lambda length: F.size(words) >= length),
+                       lambda length: F.struct(length.alias("words"), F.array_join(F.slice(words, -length, length), " ").alias("context")))
+
+
+def learn_contexts(mentions: DataFrame, seeds: DataFrame, rounds: int, least_seeds: int, least_confidence: float) -> DataFrame:
+    """(words, context, learned, confidence) of all trusted contexts.
+
+    ``mentions`` has the words, context and instance of every mention, and
+    ``seeds`` the instances of each kind.  Contexts of one and of two words
+    share what is known, but confidence spreads among each of them alone.
+    """
+    links = cut(mentions.groupBy("words", "context", "instance").agg(F.count("*").alias("mentions")))
+    totals = cut(links.groupBy("words", "context").agg(F.sum("mentions").alias("total")))
+    known = cut(seeds.select("instance", "kind", F.lit(1.0).alias("belief"), F.lit(True).alias("known")).distinct())
+    lengths = F.explode(F.array(F.lit(1), F.lit(2))).alias("words")
+    place = ["words", "context", "kind"]
+    trusted = None
+    while True:
+        sure = known.select("*", lengths)
+        beliefs = sure
+        for _ in range(rounds):
+            contexts = cut(links.join(beliefs, ["words", "instance"]).groupBy(*place).agg(
+                F.sum(F.col("mentions") * F.col("belief")).alias("held"), F.count_if("known").alias("support"))
+                .join(totals, ["words", "context"]).select(*place, "support", (F.col("held") / F.col("total")).alias("confidence")))
+            new = links.join(contexts, ["words", "context"]).groupBy("instance", "kind", "words").agg(
+                (F.sum(F.col("mentions") * F.col("confidence")) / F.sum("mentions")).alias("belief"))
+            beliefs = sure.unionByName(new.join(sure, ["instance", "kind", "words"], "left_anti").withColumn("known", F.lit(False)))
+        proved = contexts.where((F.col("support") >= least_seeds) & (F.col("confidence") >= least_confidence))
+        added = cut(proved if trusted is None else proved.join(trusted, place, "left_anti"))
+        trusted = added if trusted is None else cut(trusted.unionByName(added))
+        if added.isEmpty():
+            return trusted.groupBy("words", "context").agg(
+                F.max_by(F.struct("kind", "confidence"), F.struct("confidence", "support", "kind")).alias("best")) \
+                .select("words", "context", F.col("best.kind").alias("learned"), "best.confidence")
+        found = links.where(F.length("instance") >= TELLING_CHARACTERS).join(added, ["words", "context"]) \
+            .select("instance", "kind", F.col("confidence").alias("belief"), F.lit(True).alias("known"))
+        known = cut(known.unionByName(found).groupBy("instance", "kind", "known").agg(F.max("belief").alias("belief")))
 
 
 def personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", rounds: int = 2, least_seeds: int = 5,
@@ -120,9 +148,10 @@ def personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", round
 
     ``n_email`` to ``n_phone`` count the pattern finds, ``base_spans`` lists
     them and ``spans`` adds what the contexts found, as ``kind:start:end`` in
-    order of place, joined by commas.  A context is the last two words before
-    a mention; it is trusted from ``least_seeds`` different seeds and
-    ``least_confidence`` on.  An address, phone number or card number that a
+    order of place, joined by commas.  The last word before a mention and the
+    last two are its contexts; one is trusted from ``least_seeds`` different
+    known instances and ``least_confidence`` on, which spreads for ``rounds``
+    rounds each time that more is known.  An address, phone number or card number that a
     pattern matched but its check refused is never reported.
 
     A null or empty text has no spans (empty strings, zero counts), and an
@@ -130,18 +159,19 @@ def personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", round
     """
     keyed = docs.select(F.col(id).alias("id"), *row_key(id, text), F.coalesce(F.col(text), F.lit("")).alias("body"))
     mentions = cut(find_mentions(keyed, "body"))
-    context = F.regexp_extract(F.regexp_replace(F.lower("before"), r"\(+$", ""), r"(\S+\s+\S+\s*)$", 1)
     base = mentions.where("kind != 'other' and valid")
     # A card's pattern also matches short numbers, which say nothing about cards.
     refused = (F.col("kind") != "card") | (F.length(F.regexp_replace("value", "[^0-9]", "")) >= 14)
     matched = mentions.where((F.col("kind") != "other") & refused).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("taken"))
     free = mentions.where("kind = 'other'").join(matched, KEY, "left").where(
         ~F.exists(F.coalesce("taken", F.array()), lambda span: (span["start"] < F.col("end")) & (span["end"] > F.col("start"))))
-    candidates = cut(join_groups(free).select(*KEY, "start", "end", context.alias("context"), F.lower("value").alias("instance"))
-                     .where("context != ''"))
-    graph = base.select(context.alias("context"), F.lower("value").alias("instance"), F.col("kind").alias("seed")) \
-        .where("context != ''").unionByName(candidates.select("context", "instance", F.lit(None).cast("string").alias("seed")))
-    learned = candidates.join(learn_contexts(graph, rounds, least_seeds, least_confidence), "context")
+    candidates = cut(join_groups(free).select(*KEY, "start", "end", contexts_before(F.col("before")).alias("contexts"),
+                                              F.lower("value").alias("instance")))
+    seeds = base.select(contexts_before(F.col("before")).alias("contexts"), F.lower("value").alias("instance"), "kind")
+    graph = seeds.select("instance", F.inline("contexts")).unionByName(candidates.select("instance", F.inline("contexts")))
+    trusted = learn_contexts(graph, seeds.select("instance", "kind"), rounds, least_seeds, least_confidence)
+    learned = candidates.select(*KEY, "start", "end", F.inline("contexts")).join(small(cut(trusted)), ["words", "context"]) \
+        .groupBy(*KEY, "start", "end").agg(F.max_by("learned", F.struct("words", "confidence")).alias("learned"))
 
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     span = F.struct("start", order.alias("order"), "end", "kind", "base")

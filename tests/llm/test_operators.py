@@ -110,6 +110,17 @@ def test_contexts_find_whole_numbers(spark, number):
     assert found[99].spans == f"phone:{begin}:{15 + len(number)}"
 
 
+def test_found_numbers_prove_further_contexts(spark):
+    # Invented telephone numbers: "phone:" follows a different word each time, and only numbers found behind it
+    # stand behind "reach us".
+    texts = [f"word{chr(97 + i)} phone: +1 582 555 01{i:02d}" for i in range(20)]
+    texts += [f"other{chr(97 + i)} phone: 582 555 02{i:02d}" for i in range(6)]
+    texts += [f"do reach us 582 555 02{i:02d}" for i in range(6)] + ["do reach us 582 555 0300"]
+    found = {r.doc_id: r for r in personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found[20].spans == "phone:14:26"
+    assert found[32].base_spans == "" and found[32].spans == "phone:12:24"
+
+
 @pytest.mark.parametrize("tile", [10**6, 2000])
 def test_near_duplicates(docs, texts, tile, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", tile)
