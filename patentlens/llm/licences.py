@@ -31,16 +31,24 @@ PHRASES = {
     "mit license": "mit",
 }
 
+# Licences that share the wording of their notices: label, the phrase that
+# only this licence's notice has, name.
+GNU_LICENCES = [
+    ("gpl", "gnu general public license", "gnu general public license"),
+    ("gpl", "the general public license", "general public license"),
+    ("lgpl", "lesser general public license", "gnu lesser general public license"),
+    ("lgpl", "library general public license", "gnu library general public license"),
+    ("agpl", "affero general public license", "gnu affero general public license"),
+]
+
 # Notices: label, mandatory phrase, opening words of the notice.
 NOTICES = [
     ("apache", "apache license", "licensed under the apache license version 2 0"),
     ("apache", "apache license", "licensed under the apache license version 2 0 the license you may not use this file"
      " except in compliance with the license"),
-    ("gpl", "general public license", "this work is licensed under the gnu general public license version 3"),
-    ("gpl", "general public license", "this program is free software you can redistribute it and or modify it under the"
-     " terms of the gnu general public license as published by the free software foundation"),
-    ("lgpl", "lesser general public license", "you can redistribute it and or modify it under the terms of the gnu"
-     " lesser general public license as published by the free software foundation"),
+    *[(label, phrase, f"this work is licensed under the {name} version 3") for label, phrase, name in GNU_LICENCES],
+    *[(label, phrase, f"{'this program is free software ' if label == 'gpl' else ''}you can redistribute it and or modify"
+       f" it under the terms of the {name} as published by the free software foundation") for label, phrase, name in GNU_LICENCES],
     ("cc-by", "cc by", "licensed under cc by 4 0"),
     ("cc-by", "creative commons attribution", "this work is licensed under a creative commons attribution 4 0"
      " international license"),

@@ -15,7 +15,7 @@ from patentlens.llm import near_duplicates, repeated_passages
 from patentlens.llm.byte_pair import SPLIT, decode_ids, encode_texts, load_ranks, read_ranks
 from patentlens.llm.fingerprints import fingerprint, fingerprint_texts, likeness
 from patentlens.llm.jobs import document_languages, held_out
-from patentlens.llm.licences import licence_labels
+from patentlens.llm.licences import NOTICES, licence_labels
 from patentlens.llm.mixture import mix_sources
 from patentlens.llm.personal_data import personal_data
 from patentlens.llm.quality import keep_sound_documents, quality_verdicts
@@ -182,6 +182,18 @@ def test_licences(docs, texts):
     assert all(set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) for r in found)
 
 
+def test_each_notice_gives_its_own_label(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the {} as"
+           " published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    names = {"GNU General Public License": "gpl", "General Public License": "gpl", "GNU Lesser General Public License": "lgpl",
+             "GNU Library General Public License": "lgpl", "GNU Affero General Public License": "agpl"}
+    rows = [(form.format(name), label) for form in (gnu, "This work is licensed under the {}, version 3.") for name, label in names.items()]
+    # A text that names CC BY-NC also holds the phrase "cc by".
+    rows += [(notice, "cc-by,cc-by-nc" if label == "cc-by-nc" else label) for label, _, notice in NOTICES]
+    found = licence_labels(spark.createDataFrame(rows, "text string, label string"), id="text").collect()
+    assert {r.text: r.labels for r in found} == dict(rows)
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     found = document_languages(spark, sf001).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
