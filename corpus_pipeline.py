@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentlens.llm.byte_pair import encode_texts, load_ranks
+from patentlens.llm.byte_pair import decode_ids, encode_texts, load_ranks
 from patentlens.llm.jobs import read_documents
 from patentlens.llm.mixture import mix_sources, tempered_weights
 from patentlens.llm.near_duplicates import drop_near_duplicates
@@ -47,9 +47,11 @@ def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, as little-endian 32-bit integers."""
+    """Token ids of every document, as little-endian 32-bit integers, and the
+    digest of the text that they decode to."""
     ranks = load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    return encode_texts(docs, ranks, ["doc_id", "lang", "source"])
+    encoded = encode_texts(docs, ranks, ["doc_id", "lang", "source"])
+    return decode_ids(encoded, ranks, encoded.columns).select(*encoded.columns, F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from patentlens.llm import near_duplicates, repeated_passages
 from patentlens.llm.byte_pair import SPLIT, decode_ids, encode_texts, load_ranks, read_ranks
 from patentlens.llm.fingerprints import fingerprint, fingerprint_texts, likeness
@@ -150,6 +151,12 @@ def test_tokens_equal_those_of_tiktoken(docs, texts):
         Counter((i, tuple(reference.encode_ordinary(t)), t.encode()) for i, t in texts)
 
 
+def test_pipeline_tokens_decode_to_the_text(spark, docs, texts):
+    rows = corpus_pipeline.tokens(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.decoded_sha256) for r in rows) == Counter((i, hashlib.sha256(t.encode()).hexdigest()) for i, t in texts)
+    assert all(len(r.ids) % 4 == 0 for r in rows)
+
+
 def test_quality_counts_and_verdicts(docs, texts):
     def counts(text):
         words = [w for w in re.split("[\x20\x09-\x0D]+", text) if w]
