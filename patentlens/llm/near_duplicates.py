@@ -187,6 +187,18 @@ def _links(docs: DataFrame, tiles: DataFrame, id: str, text: str, words: int, pe
         .applyInArrow(compare, "src binary, dst binary").where("src != dst")
 
 
+def _grouped(docs: DataFrame, id: str, text: str, words: int, percent: int) -> DataFrame:
+    """Per document: its id and key, the size of its set and its group, which
+    is null without words."""
+    sets = cut(_sets(docs, id, text, words, percent))
+    distinct = cut(sets.where("size > 0").dropDuplicates(["digest"]))
+    members = distinct.select("digest", "size", *KEY).join(small(cut(_blocks(distinct))), "digest")
+    links = cut(_links(docs, _tiles(cut(members), percent), id, text, words, percent))
+    groups = component_labels(links).select(F.col("src").alias("digest"), F.col("dst").alias("group"))
+    return cut(sets.select("id", *KEY, "size", "digest").join(small(groups), "digest", "left")
+               .select("id", *KEY, "size", F.when(F.col("size") > 0, F.coalesce("group", "digest")).alias("group")))
+
+
 def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5,
                           percent: int = 80) -> DataFrame:
     """One row per document: ``n_shingles``, the size of its set, and
@@ -199,13 +211,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     never names a group that has another id.  An empty table gives an empty
     result.
     """
-    sets = cut(_sets(docs, id, text, words, percent))
-    distinct = cut(sets.where("size > 0").dropDuplicates(["digest"]))
-    members = distinct.select("digest", "size", *KEY).join(small(cut(_blocks(distinct))), "digest")
-    links = cut(_links(docs, _tiles(cut(members), percent), id, text, words, percent))
-    groups = component_labels(links).select(F.col("src").alias("digest"), F.col("dst").alias("group"))
-    grouped = cut(sets.select("id", "size", "digest").join(small(groups), "digest", "left")
-                  .select("id", "size", F.when(F.col("size") > 0, F.coalesce("group", "digest")).alias("group")))
+    grouped = _grouped(docs, id, text, words, percent)
     first = cut(grouped.where("group is not null").groupBy("group").agg(F.min("id").alias("first"), F.count("*").alias("held"))
                 .where("held > 1").select("group", "first"))
     return grouped.join(small(first), "group", "left").select(
@@ -214,8 +220,22 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5,
                          percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group, that with the smallest id.
-    Of rows that repeat this id, one stays; rows without an id all stay."""
-    groups = near_duplicate_groups(docs.where(F.col(id).isNotNull()), id, text, words, percent)
-    dropped = cut(groups.where(F.col(id) != F.col("component_id")).select(F.col(id).alias("dropped id")).distinct())
-    return docs.join(small(dropped), F.col(id) == F.col("dropped id"), "left_anti")
+    """``docs`` with one row of each group, one with the smallest id.
+
+    Rows are told apart by id and text, so texts that share an id are judged
+    one by one, and of rows that repeat both, one stays.  Rows without an id
+    come after all others.  Texts without words all stay.
+    """
+    members = _grouped(docs, id, text, words, percent).where("group is not null")
+    place = F.struct(F.col("id").isNull().alias("without id"), "id", *KEY)
+    first = cut(members.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("held"))
+                .where("held > 1").select("group", F.col("first.key_a").alias("first_a"), F.col("first.key_b").alias("first_b")))
+    stays = (F.col("key_a") == F.col("first_a")) & (F.col("key_b") == F.col("first_b"))
+    spare = cut(members.join(small(first), "group").groupBy(*KEY, stays.alias("stays")).agg(F.count("*").alias("rows"))
+                .where("not stays or rows > 1").select(*KEY, "stays"))
+    keyed = docs.select(*docs.columns, *row_key(id, text))
+    single = keyed.join(small(spare), KEY, "left_anti")
+    repeated = cut(spare.where("stays").select(*KEY))
+    if not repeated.isEmpty():
+        single = single.unionByName(keyed.join(small(repeated), KEY, "left_semi").dropDuplicates(KEY))
+    return single.select(*docs.columns)

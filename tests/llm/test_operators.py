@@ -142,6 +142,14 @@ def test_near_duplicates(docs, texts, tile, monkeypatch):
     assert len(found) == len(texts)
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    near, other, third = LONG.replace("word60", "x"), LONG.replace("word", "other"), LONG.replace("word", "third")
+    rows = [(1, LONG), (1, LONG), (2, near), (2, other), (None, LONG), (None, third), (None, third), (3, ""), (3, "")]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert left.columns == ["doc_id", "text"]
+    assert Counter(map(tuple, left.collect())) == Counter([(1, LONG), (2, other), (None, third), (3, ""), (3, "")])
+
+
 def test_tokens_equal_those_of_tiktoken(docs, texts):
     import tiktoken
     ranks = load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
