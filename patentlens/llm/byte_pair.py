@@ -14,7 +14,7 @@ answers for neighbouring tokens are remembered.
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import Any
 
 import ahocorasick
@@ -24,88 +24,74 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patentlens.llm.common import map_values
+from patentlens.llm.merges import Merges, Recent
 
 # The split pattern of the rank files: each match is encoded by itself.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Remembered pieces and pairs per task; the memory is emptied when full.
-MEMORY = 200_000
-
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
     """Token bytes and ids of a rank file: a base64 token and an id a line."""
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
-class BytePairEncoder:
+class BytePairEncoder(Merges):
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
-        self.longest = max(map(len, ranks))
+        super().__init__(ranks)
+        self.ids = [rank.to_bytes(4, "little") for rank in ranks.values()]
         self.trie = ahocorasick.Automaton()
-        for token in ranks:
-            self.trie.add_word(token.decode("latin-1"), len(token))
-        self.pieces: dict[str, bytes] = {}
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
-
-    def merge(self, piece: bytes) -> list[bytes]:
-        """The definition: join the best-ranked neighbours until none is left."""
-        parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], len(self.ranks)), i) for i in range(len(parts) - 1))
-            if rank == len(self.ranks):
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def go_together(self, left: bytes, right: bytes) -> bool:
-        """Whether the bytes of both tokens encode to just these two (with an
-        empty left one: whether the token's bytes encode to itself)."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= MEMORY:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.merge(left + right) == [token for token in (left, right) if token]
-        return known
-
-    def candidates(self, piece: bytes, text: str, begin: int) -> Iterator[bytes]:
-        """Tokens that start at ``begin``, longest first."""
-        for length in range(self.trie.longest_prefix(text[begin:begin + self.longest]), 0, -1):
-            token = piece[begin:begin + length]
-            if token in self.ranks:
-                yield token
-
-    def split(self, piece: bytes) -> list[bytes]:
+        # For all beginnings of tokens: the longest token that they start with.
+        self.longest: dict[str, int] = {}
+        texts = [token.decode("latin-1") for token in self.tokens]
+        numbers = {text: number for number, text in enumerate(texts)}
+        for text, number in sorted(numbers.items()):
+            self.trie.add_word(text, number)
+            found = -1
+            for end in range(1, len(text) + 1):
+                found = self.longest[text[:end]] = numbers.get(text[:end], found)
+        self.shorter = [self.longest.get(text[:-1], -1) for text in texts]
+        self.reach = max(self.lengths)
+        self.pieces = Recent()
+
+    def split(self, piece: bytes) -> list[int]:
+        """The walk over one piece: ``token`` is tried at ``place``."""
         text = piece.decode("latin-1")
+        prefix, longest, shorter, lengths, reach = self.trie.longest_prefix, self.longest, self.shorter, self.lengths, self.reach
+        together, count = self.pairs.get, len(lengths)
         given_up = set()
-        tokens: list[bytes] = []
-        choices = [self.candidates(piece, text, 0)]
-        place = 0
-        while place < len(piece):
-            before = tokens[-1] if tokens else b""
-            for token in choices[-1]:
-                if place + len(token) not in given_up and self.go_together(before, token):
-                    tokens.append(token)
-                    place += len(token)
-                    choices.append(self.candidates(piece, text, place))
-                    break
-            else:
+        tokens: list[int] = []
+        place, last, token = 0, -1, longest[text[:prefix(text)]]
+        while True:
+            if token < 0:
                 given_up.add(place)
-                choices.pop()
-                place -= len(tokens.pop())
-        return tokens
+                place -= lengths[last]
+                token = shorter[tokens.pop()]
+                last = tokens[-1] if tokens else -1
+                continue
+            end = place + lengths[token]
+            fits = end not in given_up
+            if fits and last >= 0:
+                fits = together(last * count + token)
+                if fits is None:
+                    fits = self.go_together(last, token)
+            if not fits:
+                token = shorter[token]
+                continue
+            tokens.append(token)
+            if end == len(text):
+                return tokens
+            rest = text[end:end + reach]
+            place, last, token = end, token, longest[rest[:prefix(rest)]]
 
     def encode_piece(self, piece: str) -> bytes:
         """Ids of one piece as little-endian unsigned 32-bit integers."""
-        known = self.pieces.get(piece)
+        known = self.pieces.recall(piece)
         if known is None:
-            if len(self.pieces) >= MEMORY:
-                self.pieces.clear()
             content = piece.encode()
-            tokens = [content] if content in self.ranks else self.split(content)
-            known = b"".join(self.ids[token] for token in tokens)
+            rank = self.ranks.get(content)
+            known = b"".join([self.ids[token] for token in self.split(content)]) if rank is None else rank.to_bytes(4, "little")
             if len(piece) <= 64:
-                self.pieces[piece] = known
+                self.pieces.keep(piece, known)
         return known
 
     def encode(self, text: str) -> bytes:
