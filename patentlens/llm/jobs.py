@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from patentlens.llm.byte_pair import decode_ids, encode_texts, load_ranks
 from patentlens.llm.language import fit_language_filter, predict_languages
+from patentlens.llm.lexical_search import best_documents
 from patentlens.llm.licences import licence_labels
 from patentlens.llm.mixture import mix_sources, tempered_weights
 from patentlens.llm.near_duplicates import near_duplicate_groups
@@ -20,6 +21,7 @@ from patentlens.llm.personal_data import personal_data
 from patentlens.llm.quality import quality_verdicts
 from patentlens.llm.repeated_lines import drop_repeated_lines
 from patentlens.llm.repeated_passages import drop_repeated_passages
+from patentlens.llm.token_counts import count_prefix_tokens, fit_to_budget, load_pieces
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +92,21 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return decode_ids(encoded, ranks, ["doc_id", "ids"]).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
+    """The documents that share most with each benchmark item, best first, to
+    find leaked items and training text on their subjects."""
+    return best_documents(spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"), read_documents(spark, folder), k)
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None,
+                          model_file: str = "piece_bpe_32k.model", limit: int = 4096) -> DataFrame:
+    """Number of tokens of every document, whether it exceeds a model's limit,
+    and how many of its characters fit.  The folder of model files defaults to
+    the environment variable TOKENIZER_DIR."""
+    pieces = load_pieces(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], model_file))
+    docs = read_documents(spark, folder).select("doc_id", "text", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"))
+    counted = count_prefix_tokens(docs, pieces, ["doc_id", "n_bytes"])
+    return fit_to_budget(counted, limit, ["doc_id", "n_bytes", "n_tokens"]).select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "fitting_chars")
