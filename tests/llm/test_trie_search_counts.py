@@ -157,7 +157,10 @@ def test_pair_rules_follow_the_definition(model_path):
     for vocabulary in (ranks, token_counts.load_pieces(model_path)):
         merges, together = Merges(vocabulary), Counter()
         for _ in range(5000):
-            word = random.choice(merges.tokens) + random.choice([merges.tokens[0][:0], random.choice(merges.tokens)])
+            word = random.choice(merges.tokens)
+            word += random.choice([word[:0], random.choice(merges.tokens)])
+            if len(word) < 2:
+                continue
             cut = random.randrange(1, len(word))
             left, right = word[:cut], word[cut:]
             if left in vocabulary and right in vocabulary:
