@@ -10,11 +10,11 @@ from patentlens.functions.dates import parse_feed_date
 from patentlens.functions.jsontext import json_array_elements
 from patentlens.functions.status import category
 from patentlens.functions.text import strip_ws
+from patentlens.operators.events import REJECTION_CODES
 from patentlens.operators.numbering import (HOT_GROUP_ROWS, number_spread_groups, number_within_groups,
                                             split_hot_groups)
 
 PERIOD_COLUMNS = ["app_number", "period", "raw_status", "category", "owner", "firm", "valid_from", "valid_to", "records"]
-REJECTION_CODES = ["CTNF", "CTFR"]  # non-final and final rejection
 
 
 def application_history(wrapper_records: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:

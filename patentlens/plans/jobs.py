@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from patentlens.functions.status import long_label
+from patentlens.operators import allowance as AL
+from patentlens.operators import classes as CL
 from patentlens.operators import corpus as C
+from patentlens.operators import counsel as CO
 from patentlens.operators import history as H
 from patentlens.operators import parties as PT
 from patentlens.operators import records as R
@@ -26,7 +29,7 @@ from patentlens.plans import pipelines as P
 from patentlens.plans import refresh as V
 from patentlens.plans import reports as RP
 from patentlens.plans.feed import DEFAULT_AS_OF, SEARCH_LIMITS, Feed
-from patentlens.session import output_dir
+from patentlens.session import materialize, output_dir
 from patentlens.sources import saved_files as SF
 from patentlens.sources import sinks as S
 from patentlens.sources import watchlists as W
@@ -603,6 +606,40 @@ def application_history(spark: SparkSession, folder: str, out_dir: str | None =
     return spark.read.parquet(run)
 
 
+def counsel_at_rejection(spark: SparkSession, folder: str) -> DataFrame:
+    """The law firm in charge on the day of each rejection, so that outcomes
+    count for the right counsel after a change."""
+    return CO.counsel_at_rejection(_corpus(spark, folder), application_history(spark, folder))
+
+
+def counsel_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Firms that worked for two watched companies on the same days."""
+    return CO.counsel_conflicts(_company(spark, folder), _corpus(spark, folder))
+
+
+def classification_tree(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Filings, grants and owners at every level of the classification."""
+    return CL.classification_tree(_corpus(spark, folder), as_of)
+
+
+def filing_bursts(spark: SparkSession, folder: str, max_gap: int = 60, min_filings: int = 3) -> DataFrame:
+    """Series of applications that an owner filed in one class within a short time."""
+    return CL.filing_bursts(_corpus(spark, folder), max_gap, min_filings)
+
+
+def allowance_curves(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per classification class, how long applications wait for allowance."""
+    return AL.allowance_curves(AL.waiting_times(_corpus(spark, folder), as_of))
+
+
+def allowance_forecast(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """How likely each pending application of a watched company is to be
+    allowed within a year."""
+    feed = Feed(spark, folder)
+    waits = materialize(AL.waiting_times(feed.corpus, as_of), "waiting_times")
+    return AL.allowance_forecast(waits, AL.allowance_curves(waits), feed.hits(["company"]), as_of)
+
+
 def examiner_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Outcomes, rejections and time to the first rejection per patent examiner."""
     return H.examiner_statistics(_corpus(spark, folder))

@@ -670,7 +670,78 @@ GROUP BY m.kind, m.target, m.app_number
 HAVING bool_or(m.record_id IN (SELECT record_id FROM corpus))"""
 
 # Query name -> reference SQL.
+_EVENTS = BASE + f""",
+events AS (
+    SELECT app_number, json_extract_string(e, '$.eventCode') AS code, {_date("json_extract_string(e, '$.eventDate')")} AS day
+    FROM (SELECT app_number, unnest(CASE WHEN json_type(doc, '$.eventDataBag') = 'ARRAY'
+                                         THEN json_extract(doc, '$.eventDataBag[*]') END) AS e FROM corpus)
+),
+codes AS (
+    SELECT app_number, upper(regexp_replace(code, '\\s+', '', 'g')) AS code
+    FROM (SELECT app_number, unnest(CASE WHEN json_type(doc, '$.cpcClassificationBag') = 'ARRAY' THEN
+                 json_extract_string(doc, '$.cpcClassificationBag[*].cpcClassificationCode') END) AS code FROM corpus)
+),
+classes AS (
+    SELECT DISTINCT app_number, substr(code, 1, 3) AS cpc_class FROM codes WHERE regexp_full_match(substr(code, 1, 3), '[A-Z][0-9]{{2}}')
+),
+owners AS (SELECT app_number, trim({_norm("owner")}) AS compared FROM corpus)"""
+
+COUNSEL_AT_REJECTION_SQL = _EVENTS + """,
+rejections AS (SELECT DISTINCT app_number, day, code FROM events WHERE code IN ('CTNF', 'CTFR') AND day IS NOT NULL),
+seen AS (
+    SELECT r.app_number, r.day, r.code, arg_min(w.firm, (w.received_at, w.record_id)) AS first_firm,
+           arg_max(w.firm, (w.received_at, w.record_id)) FILTER (w.received_at < r.day + INTERVAL 1 DAY) AS firm
+    FROM rejections r JOIN wrap w USING (app_number) GROUP BY ALL
+)
+SELECT app_number, day AS rejected_on, code AS event_code, coalesce(firm, first_firm) AS firm, firm IS NOT NULL AS observed
+FROM seen"""
+
+FILING_BURSTS_SQL = _EVENTS + """,
+filings AS (
+    SELECT o.compared AS owner, cpc_class, filing_date FROM corpus JOIN classes USING (app_number) JOIN owners o USING (app_number)
+    WHERE filing_date IS NOT NULL AND o.compared NOT IN ('', 'unassigned')
+),
+gaps AS (
+    SELECT *, coalesce(filing_date - lag(filing_date) OVER w > 60, true)::INTEGER AS begins
+    FROM filings WINDOW w AS (PARTITION BY owner, cpc_class ORDER BY filing_date)
+),
+numbered AS (
+    SELECT *, sum(begins) OVER (PARTITION BY owner, cpc_class ORDER BY filing_date ROWS UNBOUNDED PRECEDING) AS burst FROM gaps
+)
+SELECT owner, cpc_class, min(filing_date) AS first_filed, max(filing_date) AS last_filed, count(*) AS applications
+FROM numbered GROUP BY owner, cpc_class, burst HAVING count(*) >= 3"""
+
+_WAITS = _EVENTS + """,
+waits AS (
+    SELECT c.app_number, c.category, c.filing_date,
+           min(e.day) FILTER (e.code = 'NOA') AS allowed_on, max(e.day) AS last_event
+    FROM corpus c LEFT JOIN events e ON e.app_number = c.app_number AND e.day BETWEEN c.filing_date AND DATE '2026-12-01'
+    WHERE c.category IN ('Granted', 'Abandoned', 'Pending') AND c.filing_date <= DATE '2026-12-01' GROUP BY ALL
+),
+days AS (
+    SELECT cpc_class, app_number, allowed_on IS NOT NULL AS allowed,
+           coalesce(allowed_on, CASE WHEN category = 'Pending' THEN DATE '2026-12-01' ELSE coalesce(last_event, filing_date) END)
+           - filing_date AS days
+    FROM waits JOIN classes USING (app_number)
+),
+steps AS (SELECT cpc_class, days, count(*) AS allowed FROM days WHERE allowed GROUP BY ALL),
+curves AS (
+    SELECT s.cpc_class, s.days::INTEGER AS days, any_value(s.allowed) AS allowed, count(*) AS at_risk
+    FROM steps s JOIN days d ON d.cpc_class = s.cpc_class AND d.days >= s.days GROUP BY s.cpc_class, s.days
+),
+shares AS (
+    SELECT cpc_class, days, at_risk, allowed,
+           product(1 - allowed / at_risk) OVER (PARTITION BY cpc_class ORDER BY days ROWS UNBOUNDED PRECEDING) AS pending_share
+    FROM curves
+)"""
+
+ALLOWANCE_CURVES_SQL = _WAITS + """
+SELECT * FROM shares"""
+
 REFERENCE_SQL = {
+    "counsel_at_rejection": COUNSEL_AT_REJECTION_SQL,
+    "filing_bursts": FILING_BURSTS_SQL,
+    "allowance_curves": ALLOWANCE_CURVES_SQL,
     "filings_by_year_status_keyword": FILINGS_BY_YEAR_STATUS_KEYWORD_SQL,
     "dashboard_company": DASHBOARD_COMPANY_SQL,
     "dashboard_cpc": DASHBOARD_CPC_SQL,
