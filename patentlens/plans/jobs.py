@@ -20,6 +20,9 @@ from patentlens.operators import history as H
 from patentlens.operators import parties as PT
 from patentlens.operators import records as R
 from patentlens.operators import technology as T
+from patentlens.operators.components import name_edges
+from patentlens.operators.name_typos import similar_names
+from patentlens.operators.next_clients import likely_next_clients as clients_near_firms
 from patentlens.operators.numbering import number_within_groups
 from patentlens.operators.prior_art import prior_art_candidates as similar_earlier_applications
 from patentlens.operators.watch_versions import hits_by_watch_version as first_finds
@@ -671,6 +674,20 @@ def party_name_components(spark: SparkSession, folder: str) -> DataFrame:
     return run(_corpus(spark, folder).select("record_id", "doc"))
 
 
+def party_name_typos(spark: SparkSession, folder: str) -> DataFrame:
+    """Party names that differ by one or two characters, so that misspelt
+    owners can be merged before portfolios are counted."""
+    names = name_edges(_corpus(spark, folder).select("record_id", "doc")).groupBy("name").agg(F.count("*").alias("records"))
+    return similar_names(materialize(names, "party_names"))
+
+
+def likely_next_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients that each watched law firm doesn't serve yet, by how closely
+    shared clients and firms link them to it."""
+    targets = Feed(spark, folder).targets.where("kind = 'firm'")
+    return clients_near_firms(firm_client_pairs(spark, folder), targets)
+
+
 # ---------------------------------------------------------------------------
 # Streams
 # ---------------------------------------------------------------------------
@@ -695,3 +712,10 @@ def stream_new_hits(spark: SparkSession, folder: str, work_dir: str | None = Non
     the same folder goes on from there."""
     from patentlens.streaming.jobs import stream_new_hits as run
     return run(spark, folder, work_dir)
+
+
+def silent_after_rejection(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """``work_dir`` keeps the stream's checkpoint and output; a later call with
+    the same folder goes on from there."""
+    from patentlens.streaming.jobs import silent_after_rejection as run
+    return run(spark, folder, work_dir)

@@ -8,6 +8,8 @@
   kind; late rows still count in their own hour.
 * :func:`stream_new_hits` matches every arriving record against the watch
   lists and records when each hit was first seen.
+* :func:`silent_after_rejection` raises an alert when an application shows no
+  activity for six months after a rejection.
 
 Micro-batch outputs go to per-batch folders committed with a marker file;
 a replayed batch finds its committed folder and skips, so restarts neither
@@ -21,11 +23,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentlens.operators import corpus as C
 from patentlens.operators import records as R
+from patentlens.operators.events import REJECTION_CODES, dated_events
 from patentlens.operators.search import match_targets
 from patentlens.session import fresh_dir
 from patentlens.sources.raw import read_table
@@ -231,3 +234,54 @@ def stream_new_hits(spark: SparkSession, folder: str, work_dir: str | None = Non
     final_pairs = matches.join(current.select("record_id"), "record_id").select("kind", "target", "app_number")
     first = matches.groupBy("kind", "target", "app_number").agg(F.min("received_at").alias("first_seen"))
     return final_pairs.join(first, ["kind", "target", "app_number"])
+
+
+# ---------------------------------------------------------------------------
+
+_FILE_EVENTS_SCHEMA = "app_number string, day date, received_at timestamp, rejected_at timestamp"
+_CLOCK_SCHEMA = "now timestamp"
+SILENT_DAYS = 183
+
+
+def _first_seen(events: DataFrame) -> DataFrame:
+    """Per application and day with an event: when a record with one was first
+    received, and when a record with a rejection of that day was; applied per
+    batch and again over all batches, as minima compose."""
+    return events.groupBy("app_number", "day").agg(F.min("received_at").alias("received_at"), F.min("rejected_at").alias("rejected_at"))
+
+
+def silence_alerts(events: DataFrame, now: DataFrame) -> DataFrame:
+    """(app_number, rejected_on, alerted_at) for the rejections whose deadline
+    has passed by ``now`` without a later event.
+
+    Whether an answer came in time is decided by when it was received, so an
+    alert neither depends on the order of the records nor is withdrawn."""
+    later = Window.partitionBy("app_number").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    deadline = F.date_add("day", SILENT_DAYS).cast("timestamp")
+    due = events.withColumn("answered_at", F.min("received_at").over(later)).where("rejected_at is not null") \
+        .select("app_number", F.col("day").alias("rejected_on"), F.greatest(deadline, "rejected_at").alias("alerted_at"), "answered_at")
+    return due.join(F.broadcast(now.agg(F.max("now").alias("now"))), F.col("alerted_at") <= F.col("now")) \
+        .where(F.col("answered_at").isNull() | (F.col("answered_at") > F.col("alerted_at"))) \
+        .select("app_number", "rejected_on", "alerted_at")
+
+
+def silent_after_rejection(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Applications without any activity for six months after a rejection.
+
+    The arrival times of the feed are the clock: an alert is due when it has
+    moved past the deadline, whichever application's record moved it.  Each
+    batch stores the events it carries, once, and the time it reached, so a
+    restart neither repeats nor loses an alert."""
+    work = work_dir or fresh_dir(spark, "stream_silent")
+    pages = read_table(spark, folder, "search_pages")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        records = R.wrapper_records(batch, pages).where(F.col("app_number").isNotNull())
+        events = records.select("app_number", "received_at", F.explode(dated_events(F.col("doc"))).alias("event")).select(
+            "app_number", "event.day", "received_at", F.when(F.col("event.code").isin(REJECTION_CODES), F.col("received_at")).alias("rejected_at"))
+        write_batch_once(_first_seen(events), f"{work}/events", batch_id)
+        write_batch_once(batch.agg(F.max("received_at").alias("now")), f"{work}/clock", batch_id)
+
+    _run(record_stream(spark, folder).writeStream.foreachBatch(apply), f"{work}/checkpoint")
+    return silence_alerts(_first_seen(read_batches(spark, f"{work}/events", _FILE_EVENTS_SCHEMA)),
+                          read_batches(spark, f"{work}/clock", _CLOCK_SCHEMA))
