@@ -9,8 +9,8 @@ that has proved itself on enough known instances is trusted, and what stands
 in it becomes known in turn, until no further context is trusted.  Mentions
 of other text with a digit in it are reported where their context is trusted.
 
-Everything is DataFrame expressions: mentions are rows, so a text with many
-of them costs no more per mention than one with few.
+Everything is DataFrame expressions: mentions are rows, put in order once per
+text, so a text with many of them costs hardly more per mention than one with few.
 """
 
 from __future__ import annotations
@@ -41,7 +41,8 @@ PATTERNS = {
 # A text without a match of this has no match of the pattern.
 NEEDED = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": r"\+[0-9]", "other": "[0-9]"}
 
-CONTEXT_CHARACTERS = 40
+# In a text read backwards: the blanks and brackets before a mention and two words.
+LAST_WORDS = r"^[\s(]*+\S*+\s*+\S*+"
 
 # What may stand between two groups of digits of one number: brackets, hyphens
 # and single blanks.
@@ -65,7 +66,7 @@ def _pieces(text: str, kind: str) -> Column:
     before it, the end of that text, and the match."""
     pattern = PATTERNS[kind]
     gaps = F.transform(F.split(text, pattern, -1),
-                       lambda gap: F.struct(F.length(gap).alias("gap"), F.right(gap, F.lit(CONTEXT_CHARACTERS)).alias("before")))
+                       lambda gap: F.struct(F.length(gap).alias("gap"), F.reverse(F.regexp_extract(F.reverse(gap), LAST_WORDS, 0)).alias("before")))
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     return F.when(F.col(text).rlike(NEEDED[kind]), F.arrays_zip(gaps.alias("gaps"), found.alias("found")))
 
@@ -99,6 +100,18 @@ def join_groups(mentions: DataFrame) -> DataFrame:
             .alias("value"))
 
 
+def outside_matches(mentions: DataFrame, kept: Column, taken: Column) -> DataFrame:
+    """The mentions ``kept`` that no mention ``taken`` overlaps: the furthest
+    end of those that begin earlier and the next begin of the others decide."""
+    forwards = Window.partitionBy(*KEY).orderBy("start", kept)
+    backwards = Window.partitionBy(*KEY).orderBy(F.desc("start"))
+    reached = F.max(F.when(taken, F.col("end"))).over(forwards)
+    following = F.min(F.when(taken, F.col("start"))).over(backwards)
+    return mentions.where(kept | taken).withColumns({"reached": reached, "following": following}) \
+        .where(kept & (F.coalesce("reached", F.lit(0)) <= F.col("start")) & (F.coalesce("following", "end") >= F.col("end"))) \
+        .drop("reached", "following")
+
+
 def contexts_before(before: Column) -> Column:
     """The last word and the last two words of a text, without the blanks and
     opening brackets that follow them."""
@@ -162,9 +175,7 @@ def personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", round
     base = mentions.where("kind != 'other' and valid")
     # A card's pattern also matches short numbers, which say nothing about cards.
     refused = (F.col("kind") != "card") | (F.length(F.regexp_replace("value", "[^0-9]", "")) >= 14)
-    matched = mentions.where((F.col("kind") != "other") & refused).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("taken"))
-    free = mentions.where("kind = 'other'").join(matched, KEY, "left").where(
-        ~F.exists(F.coalesce("taken", F.array()), lambda span: (span["start"] < F.col("end")) & (span["end"] > F.col("start"))))
+    free = outside_matches(mentions, F.col("kind") == "other", (F.col("kind") != "other") & refused)
     candidates = cut(join_groups(free).select(*KEY, "start", "end", contexts_before(F.col("before")).alias("contexts"),
                                               F.lower("value").alias("instance")))
     seeds = base.select(contexts_before(F.col("before")).alias("contexts"), F.lower("value").alias("instance"), "kind")
