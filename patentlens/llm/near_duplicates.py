@@ -233,9 +233,9 @@ def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text"
     stays = (F.col("key_a") == F.col("first_a")) & (F.col("key_b") == F.col("first_b"))
     spare = cut(members.join(small(first), "group").groupBy(*KEY, stays.alias("stays")).agg(F.count("*").alias("rows"))
                 .where("not stays or rows > 1").select(*KEY, "stays"))
-    keyed = docs.select(*docs.columns, *row_key(id, text))
+    keyed = docs.select(F.struct("*").alias("doc"), *row_key(id, text))
     single = keyed.join(small(spare), KEY, "left_anti")
     repeated = cut(spare.where("stays").select(*KEY))
     if not repeated.isEmpty():
         single = single.unionByName(keyed.join(small(repeated), KEY, "left_semi").dropDuplicates(KEY))
-    return single.select(*docs.columns)
+    return single.select(*[F.col("doc")[name].alias(name) for name in docs.columns])

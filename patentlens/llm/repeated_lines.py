@@ -1,15 +1,17 @@
 """Removal of lines that repeat across or within documents, by winnowing.
 
-Every line with a letter or digit in it is a window of its own.  Lines of
-signs only, such as a lone bracket, say nothing by themselves: they belong to
-the shortest run of lines around them with at least ``least_words`` words, and
-go only where such a run repeats.  The smallest line hash of each window is
+A window is a shortest run of lines with at least ``least_words`` words: one
+long line, or several short ones.  The smallest line hash of each window is
 selected as a fingerprint, so two texts that share a window are sure to share
 a fingerprint.  Only where a fingerprint occurs more than once are its
 windows compared, each against the first place where the same window stands
 anywhere.  A repeated run is a chain of overlapping windows, so comparing
 every window around a fingerprint extends the match in both directions as far
 as it goes.  All runs but the first are deleted.
+
+Short lines also repeat among others that don't, so those with a letter or
+digit are windows of their own beside the runs.  Lines of signs only, such as
+a lone bracket, say nothing by themselves and go only with a run.
 """
 
 from __future__ import annotations
@@ -42,19 +44,18 @@ def fingerprints(text: bytes, least_words: int) -> dict[int, tuple[int, list[dic
 
     end, held = 0, 0
     for begin in range(len(lines)):
-        if not signs[begin]:
-            select(begin, begin + 1)
         while end < len(lines) and held < least_words:
             held += words[end]
             end += 1
-        # A run without lines of signs repeats only where each of its lines does.
-        if held >= least_words and any(signs[begin:end]):
+        if held >= least_words:
             select(begin, end)
+        if words[begin] < least_words and not signs[begin]:
+            select(begin, begin + 1)
         held -= words[begin]
     return selected
 
 
-def repeated_runs(keyed: DataFrame, id: str, text: str, least_words: int) -> DataFrame:
+def repeated_runs(keyed: DataFrame, least_words: int) -> DataFrame:
     """(key, runs): the first and last lines of all windows that stood in an
     earlier place, by id and then by line."""
     def start():
@@ -68,9 +69,9 @@ def repeated_runs(keyed: DataFrame, id: str, text: str, least_words: int) -> Dat
             return rows, [hashes, windows]
         return compute
 
-    selected = cut(map_values(keyed, [id, *KEY], utf8(text), FINGERPRINTS, start))
+    selected = cut(map_values(keyed, ["id", *KEY], utf8("text"), FINGERPRINTS, start))
     repeated = cut(selected.groupBy("line").agg(F.count("*").alias("places")).where("places > 1").select("line"))
-    compared = selected.join(repeated, "line").select(F.col(id).alias("id"), *KEY, F.inline("windows"))
+    compared = selected.join(repeated, "line").select("id", *KEY, F.inline("windows"))
     place = F.struct("id", *KEY, "first")
     earliest = cut(compared.groupBy("window").agg(F.min(place).alias("earliest"), F.count("*").alias("places"))
                    .where("places > 1").select("window", "earliest"))
@@ -89,8 +90,8 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text",
     text count as one document and keep equal texts.  An empty table gives an
     empty result.
     """
-    keyed = docs.select(*docs.columns, *row_key(id, text))
-    runs = repeated_runs(keyed, id, text, least_words)
+    keyed = docs.select(F.struct("*").alias("doc"), F.col(id).alias("id"), F.col(text).alias("text"), *row_key(id, text))
+    runs = repeated_runs(keyed, least_words)
 
     def start():
         def compute(values):
@@ -107,9 +108,9 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text",
             return None, [texts, counts]
         return compute
 
-    kept = [name for name in docs.columns if name != text]
-    fields = [T.StructField("text left", T.StringType()), T.StructField("lines removed", T.LongType())]
-    joined = keyed.join(runs, KEY, "left")
-    cleaned = map_values(joined, kept, F.struct(F.col(text).alias("text"), "runs"), fields, start)
-    return cleaned.select(*[F.col("text left").alias(text) if name == text else F.col(name) for name in docs.columns],
-                          *([F.col("lines removed").alias(removed)] if removed else []))
+    fields = [T.StructField("left", T.StringType()), T.StructField("removed", T.LongType())]
+    others = F.struct(*[F.col("doc")[name].alias(name) for name in docs.columns if name != text], F.lit(None).alias("no other column"))
+    joined = keyed.join(runs, KEY, "left").withColumn("doc", others)
+    cleaned = map_values(joined, ["doc"], F.struct("text", "runs"), fields, start)
+    return cleaned.select(*[(F.col("left") if name == text else F.col("doc")[name]).alias(name) for name in docs.columns],
+                          *([F.col("removed").alias(removed)] if removed else []))

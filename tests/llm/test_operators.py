@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -18,7 +20,7 @@ from patentlens.llm.fingerprints import fingerprint, fingerprint_texts, likeness
 from patentlens.llm.jobs import document_languages, held_out
 from patentlens.llm.licences import NOTICES, licence_labels
 from patentlens.llm.mixture import mix_sources
-from patentlens.llm.personal_data import personal_data
+from patentlens.llm.personal_data import outside_matches, personal_data
 from patentlens.llm.quality import keep_sound_documents, quality_verdicts
 from patentlens.llm.repeated_lines import drop_repeated_lines
 
@@ -232,6 +234,53 @@ def test_short_repeated_lines(spark):
         1: (rows[0][1], 0), 2: ("two\n{\nthree", 1), 3: ("four\n}", 2), 4: (rows[3][1], 0), 5: ("five\n{", 3)}
 
 
+def test_repeated_lines_of_all_documents(docs, texts):
+    """Each line with a letter or digit goes where it stood before; lines of signs only with a run of five words."""
+    seen, runs, want = set(), set(), Counter()
+    for _, text in sorted(set(texts)):
+        lines = text.split("\n")
+        full = [n for n, line in enumerate(lines) if line.encode().strip()]
+        gone = set()
+        for at, n in enumerate(full):
+            line = lines[n].encode().strip()
+            if any(map(str.isalnum, line.decode())):
+                gone |= {n} if line in seen else set()
+                seen.add(line)
+            end, words = at, 0
+            while end < len(full) and words < 5:
+                words += len(lines[full[end]].encode().split())
+                end += 1
+            run = tuple(lines[m].encode().strip() for m in full[at:end])
+            if words >= 5:
+                gone |= set(range(n, full[end - 1] + 1)) if run in runs else set()
+                runs.add(run)
+        want["\n".join(line for n, line in enumerate(lines) if n not in gone)] += texts.count((_, text))
+    clashing = docs.withColumns({"runs": F.lit(1), "key_a": F.lit("a"), "doc": F.lit(2), "left": F.lit(3), "id": F.lit(4)})
+    found = drop_repeated_lines(clashing)
+    assert found.columns == clashing.columns
+    assert Counter(r.text or "" for r in found.collect()) == want
+    assert near_duplicates.drop_near_duplicates(clashing).columns == clashing.columns
+
+
+def test_mentions_outside_of_matches(spark):
+    random.seed(2)
+    rows = [(doc, 0, doc % 7, start, start + random.randrange(1, 9)) for doc in range(40) for start in random.sample(range(60), 9)]
+    mentions = spark.createDataFrame([(a, b, "other" if random.random() < 0.5 else "email", s, e) for a, b, _, s, e in rows],
+                                     "key_a long, key_b long, kind string, start int, end int")
+    held = mentions.collect()
+    want = {m for m in held if m.kind == "other" and not any(
+        o.kind == "email" and o.key_a == m.key_a and o.start < m.end and o.end > m.start for o in held)}
+    assert set(outside_matches(mentions, F.col("kind") == "other", F.col("kind") == "email").collect()) == want
+
+
+def test_many_addresses_in_one_text(spark):
+    # Made-up addresses and words; with a cost per pair this would not end in time.
+    text = " ".join(f"user{i}@example.org w{i}x" for i in range(20_000))
+    began = time.monotonic()
+    [found] = personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert found.n_email == 20_000 and time.monotonic() - began < 90
+
+
 def test_mixture_reaches_the_weights(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("abcd").alias("text"),
                                     F.when(F.col("id") < 5000, "large").when(F.col("id") < 5990, "small").alias("source"))
