@@ -25,6 +25,8 @@ from patentlens.operators.name_typos import similar_names
 from patentlens.operators.next_clients import likely_next_clients as clients_near_firms
 from patentlens.operators.numbering import number_within_groups
 from patentlens.operators.prior_art import prior_art_candidates as similar_earlier_applications
+from patentlens.operators.saved_searches import compare_with_saved, saved_searches
+from patentlens.operators.search import match_targets
 from patentlens.operators.watch_versions import hits_by_watch_version as first_finds
 from patentlens.plans import analytics as A
 from patentlens.plans import dashboards as D
@@ -244,7 +246,7 @@ def keyword_landscape(spark: SparkSession, folder: str, out_dir: str | None = No
 
 def cpc_landscape(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Applications of each watched code; writes table, reports and dashboard numbers."""
-    return _pipeline(spark, folder, "cpc", out_dir, dashboard_cpc, landscape_report).select(*P.CPC_COLUMNS)
+    return _pipeline(spark, folder, "cpc", out_dir, dashboard_cpc, _landscape_reports).select(*P.CPC_COLUMNS)
 
 
 def firm_profile(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -448,11 +450,19 @@ def filing_trend(spark: SparkSession, folder: str) -> DataFrame:
     return A.filing_trend(_cpc(spark, folder))
 
 
-def landscape_report(spark: SparkSession, folder: str) -> DataFrame:
+def _landscape_reports(spark: SparkSession, folder: str) -> DataFrame:
     rows = _cpc(spark, folder)
     return RP.landscape_report(rows, A.top_companies_cpc(rows), A.top_firms_cpc(rows))
 
 
+def landscape_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One text report per watched classification code, also written as one
+    file per code."""
+    reports = _landscape_reports(spark, folder)
+    _publish(Feed(spark, folder), "reports", out_dir, lambda run: S.write_reports(reports, "cpc", "cpc_code", run))
+    return reports
+
+
 def dashboard_cpc(spark: SparkSession, folder: str) -> DataFrame:
     rows = _cpc(spark, folder)
     return D.cpc_dashboard(A.top_companies_cpc(rows), A.top_firms_cpc(rows), A.filing_trend(rows))
@@ -520,10 +530,17 @@ def read_processed_tables(spark: SparkSession, folder: str, out_dir: str | None
     return S.read_processed(spark, run, "company").select(*P.COMPANY_COLUMNS)
 
 
+def read_legacy_tables(spark: SparkSession, files: str, kind: str = "company") -> DataFrame:
+    """Processed tables of one kind that were saved as one CSV file per target,
+    from the folder ``files``.  They carry no positions, so each target's rows
+    are numbered anew, newest filing first."""
+    return S.read_legacy_processed(spark, files, kind)
+
+
 def write_reports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write one text file per classification-code report and read them back."""
     run = _publish(Feed(spark, folder), "reports", out_dir,
-                   lambda run: S.write_reports(landscape_report(spark, folder), "cpc", "cpc_code", run))
+                   lambda run: S.write_reports(_landscape_reports(spark, folder), "cpc", "cpc_code", run))
     return S.read_reports(spark, run, "cpc_code")
 
 
@@ -557,6 +574,15 @@ def import_raw_hit_files(spark: SparkSession, folder: str, out_dir: str | None =
     return spark.read.parquet(f"{run}/hits")
 
 
+def rerun_saved_searches(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The searches that earlier projects saved, run again over today's corpus:
+    which applications are new, gone, changed or the same."""
+    saved = import_raw_hit_files(spark, folder, out_dir)
+    searches = saved_searches(saved)
+    feed = Feed(spark, folder)
+    return compare_with_saved(saved, materialize(match_targets(feed.corpus, searches), "saved_search_matches"), feed.corpus)
+
+
 def import_processed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Processed tables that earlier projects saved as CSV, as one typed table."""
     return SF.read_processed_files(read_table(spark, folder, "saved_files"))

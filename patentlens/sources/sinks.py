@@ -71,7 +71,9 @@ def publish(spark: SparkSession, out_dir: str, version: str, write: Callable[[st
         staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
         with intermediates_removed(spark):
             write(staging)
-        fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target)
+        # Another run may have published the same version meanwhile.
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target) and not fs.exists(target):
+            raise OSError(f"could not move {staging} to {final}")
     return final
 
 

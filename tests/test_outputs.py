@@ -4,6 +4,7 @@ Python versions computed from the same records."""
 from __future__ import annotations
 
 import bisect
+import csv
 import glob
 import json
 import re
@@ -15,7 +16,8 @@ import pytest
 
 from patentlens.plans import jobs
 from patentlens.plans.feed import Feed
-from patentlens.sources.sinks import RAW_HIT_FIELDS, raw_hit_lines, read_processed, read_reports
+from patentlens.sources.sinks import (CSV_HEADERS, LEGACY_NAMES, RAW_HIT_FIELDS, TARGET_COLUMN, raw_hit_lines,
+                                      read_processed, read_reports)
 from tests.compare import diff, normalised_rows
 
 
@@ -51,6 +53,31 @@ def test_reports_read_back_byte_for_byte(spark, sf001):
     assert normalised_rows(got) == normalised_rows(want)
 
 
+def test_landscape_reports_are_written_one_file_per_code(spark, odd):
+    out = _fresh()
+    want = {r.cpc_code: r.report for r in jobs.landscape_report(spark, odd, out).collect()}
+    files = glob.glob(f"{out}/version=*/slug=*/target=*/*.txt")
+    assert sorted(open(file, encoding="utf-8", newline="").read()[:-1] for file in files) == sorted(want.values()) and want
+
+
+@pytest.mark.parametrize("kind", CSV_HEADERS)
+def test_tables_saved_per_target_get_positions(spark, tmp_path, kind):
+    """Made-up files of two targets, in the form of earlier project folders."""
+    headers = [header for _, header in CSV_HEADERS[kind]]
+    dates = ["2024-01-05", "", "2025-03-01", "2025-03-01"]
+    for target in ("a", "b"):
+        with open(tmp_path / LEGACY_NAMES[kind].replace("*", target), "w", newline="") as file:
+            rows = csv.writer(file, lineterminator="\n")
+            rows.writerow(headers)
+            for n, date in enumerate(dates):
+                rows.writerow([target if source == TARGET_COLUMN[kind] else date if source == "filing_date" else f' "x", {9 - n}\n' if source == "raw_status" else f"v{9 - n}"
+                               for source, _ in CSV_HEADERS[kind]])
+    found = sorted(jobs.read_legacy_tables(spark, str(tmp_path), kind).collect(), key=lambda r: (r[TARGET_COLUMN[kind]], r.pos))
+    assert [(r[TARGET_COLUMN[kind]], r.pos, str(r.filing_date), r.raw_status) for r in found] == [
+        (target, pos, date, f' "x", {9 - n}\n') for target in ("a", "b")
+        for pos, (date, n) in enumerate([("2025-03-01", 3), ("2025-03-01", 2), ("2024-01-05", 0), ("None", 1)])]
+
+
 def test_raw_hit_export_rerun_leaves_one_line_per_hit(spark, odd):
     out = _fresh()
     jobs.export_raw_hits(spark, odd, out).collect()

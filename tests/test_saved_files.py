@@ -10,7 +10,9 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from patentlens.operators.saved_searches import compare_with_saved
 from patentlens.plans import jobs
+from patentlens.plans.feed import Feed
 from patentlens.sources import saved_files as S
 
 
@@ -82,3 +84,46 @@ def test_watch_lists_match_csv(spark, sf001, files):
                     want.setdefault((f["file_id"], target), description or None)
     got = {(r["file_id"], r["target"]): r["description"] for r in jobs.import_watch_lists(spark, sf001).collect()}
     assert got == want and want
+
+
+def test_saved_searches_against_the_corpus(spark, sf001):
+    """Phrases in titles and in any text, and codes; firms are also searched by their partners' names."""
+    def norm(text) -> str:
+        return " " + re.sub(r"(?:[^\w]|_)+", " ", (text or "").lower()) + " "
+
+    def strings(value) -> list[str]:
+        if isinstance(value, dict):
+            value = list(value.values())
+        return [value] if isinstance(value, str) else [s for part in value for s in strings(part)] if isinstance(value, list) else []
+
+    corpus = {r.app_number: r for r in Feed(spark, sf001).corpus.collect()}
+    texts = {app: (norm(r.title), {re.sub(r"\s", "", c).upper() for c in r.codes}, "|".join(map(norm, strings(json.loads(r.doc)))))
+             for app, r in corpus.items()}
+    saved = {}
+    for r in sorted(jobs.import_raw_hit_files(spark, sf001).collect(), key=lambda r: (r.file_id, r.pos)):
+        if r.target.strip() not in ("", "Unknown"):
+            found = saved.setdefault((r.kind, r.target.strip()), {})
+            if r.app_number is not None:
+                found[r.app_number] = (r.category, r.owner, r.firm)
+    want = {}
+    for (kind, target), then in saved.items():
+        found = {app for app, (title, codes, everything) in texts.items() if {
+            "keyword": norm(target) in title, "cpc": re.sub(r"\s", "", target).upper() in codes}.get(kind, norm(target) in everything)}
+        for app in found | then.keys():
+            now = (corpus[app].category, corpus[app].owner, corpus[app].firm) if app in found else None
+            change = "new" if app not in then else "gone" if not now else "same" if now == then[app] else "changed"
+            want[kind, target, app] = (change, then[app][0] if app in then else None, now and now[0])
+    got = {(r.kind, r.target, r.app_number): (r.change, r.old_category, r.new_category) for r in jobs.rerun_saved_searches(spark, sf001).collect()}
+    assert {k: v for k, v in got.items() if k[0] != "firm"} == {k: v for k, v in want.items() if k[0] != "firm"} != {}
+    assert {change for change, _, _ in got.values()} >= {"new", "gone", "changed"}
+    assert all(got.get(k) == v for k, v in want.items() if v[0] in ("new", "same", "changed"))
+
+
+def test_saved_rows_that_are_the_same(spark):
+    # Made-up hits: the later file counts, and two nulls are equal.
+    saved = spark.createDataFrame([(1, 0, "cpc", " A ", "7", "Pending", "X", None), (2, 0, "cpc", "A", "7", None, "X", None),
+                                   (2, 1, "cpc", "A", None, None, "X", None), (2, 2, "cpc", " ", "8", None, "X", None)],
+                                  "file_id long, pos int, kind string, target string, app_number string, category string, owner string, firm string")
+    matches = spark.createDataFrame([("cpc", "A", "7")], "kind string, target string, app_number string")
+    corpus = saved.where("pos = 0 and file_id = 2").select("app_number", "category", "owner", "firm")
+    assert list(map(tuple, compare_with_saved(saved, matches, corpus).collect())) == [("cpc", "A", "7", "same", None, None)]
