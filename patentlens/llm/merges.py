@@ -11,7 +11,7 @@ from __future__ import annotations
 from typing import Any
 
 # Remembered entries per generation; see Recent.
-MEMORY = 300_000
+MEMORY = 100_000
 
 
 class Recent(dict):
@@ -47,8 +47,8 @@ class Merges:
         self.ranks = ranks
         self.tokens = list(ranks)
         self.lengths = [len(token) for token in self.tokens]
-        self.pairs = Recent()
-        self.edges: tuple[dict, dict] = ({}, {})
+        self.pairs = Recent(200_000)  # about as many as occur in practice
+        self.edges = Recent(20_000), Recent(20_000)
 
     def merge(self, piece: Any, least: int = 1) -> list:
         """The definition: join the best-ranked neighbours, the leftmost of
@@ -62,12 +62,15 @@ class Merges:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def edge(self, token: Any, side: int) -> list[tuple] | None:
+    def edge(self, token: Any, side: int) -> list[tuple]:
         """What stands at the token's left (0) or right (-1) edge while it is
         being joined, last state first: (part, its rank, rank of the join that
-        ends it).  None if the ranks don't rise from join to join."""
+        ends it).  Empty if the ranks don't rise from join to join."""
         known = self.edges[side]
-        if token not in known:
+        states = known.get(token)
+        if states is None:
+            states = known.recall(token)
+        if states is None:
             own = self.ranks.get(token, -1) if len(token) > 1 else -1
             states = [(token, own, float("inf"))]
             if len(token) > 1:
@@ -75,11 +78,11 @@ class Merges:
                 inner = self.edge(halves[side], side)
                 other = self.edge(halves[-1 - side], side)
                 if not inner or not other or max(inner[0][1], other[0][1]) >= own:
-                    states = None
+                    states = []
                 else:
                     states += [(inner[0][0], inner[0][1], own), *inner[1:]]
-            known[token] = states
-        return known[token]
+            known.keep(token, states)
+        return states
 
     def go_together(self, left: int, right: int) -> bool:
         """Whether the text of both tokens encodes to just these two."""
