@@ -10,6 +10,7 @@ of its words are in place.
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import DataFrame
@@ -41,7 +42,19 @@ GNU_LICENCES = [
     ("agpl", "affero general public license", "gnu affero general public license"),
 ]
 
-# Notices: label, mandatory phrase, opening words of the notice.
+# Creative Commons licences: the short code and the name of each.
+CREATIVE_COMMONS = {
+    "by": "attribution",
+    "by sa": "attribution sharealike",
+    "by nd": "attribution noderivatives",
+    "by nc": "attribution noncommercial",
+    "by nc sa": "attribution noncommercial sharealike",
+    "by nc nd": "attribution noncommercial noderivatives",
+}
+# Words that would make a name or code that of another licence.
+NOT_LONGER = "(?! sa | nd | nc | sharealike | noderivatives | noderivs | noncommercial )"
+
+# Notices: label, mandatory phrase (a pattern), opening words of the notice or of the licence's text.
 NOTICES = [
     ("apache", "apache license", "licensed under the apache license version 2 0"),
     ("apache", "apache license", "licensed under the apache license version 2 0 the license you may not use this file"
@@ -49,15 +62,32 @@ NOTICES = [
     *[(label, phrase, f"this work is licensed under the {name} version 3") for label, phrase, name in GNU_LICENCES],
     *[(label, phrase, f"{'this program is free software ' if label == 'gpl' else ''}you can redistribute it and or modify"
        f" it under the terms of the {name} as published by the free software foundation") for label, phrase, name in GNU_LICENCES],
-    ("cc-by", "cc by", "licensed under cc by 4 0"),
-    ("cc-by", "creative commons attribution", "this work is licensed under a creative commons attribution 4 0"
-     " international license"),
-    ("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
+    ("gpl", "gnu general public license", "the gnu general public license is a free copyleft license for software and other"
+     " kinds of works"),
+    ("agpl", "affero general public license", "the gnu affero general public license is a free copyleft license for software"
+     " and other kinds of works specifically designed to ensure cooperation with the community"),
+    ("lgpl", "lesser general public license", "this version of the gnu lesser general public license incorporates the terms"
+     " and conditions of version 3"),
+    ("apache", "terms and conditions for use reproduction and distribution", "license shall mean the terms and conditions for"
+     " use reproduction and distribution as defined by sections 1 through 9 of this document"),
+    *[(f"cc {code}".replace(" ", "-"), f"cc {code}{NOT_LONGER}", f"licensed under cc {code} 4 0") for code in CREATIVE_COMMONS],
+    *[(f"cc {code}".replace(" ", "-"), f"creative commons {pattern}{NOT_LONGER}", f"{opening} creative commons {name} 4 0 international {end}")
+      for code, name in CREATIVE_COMMONS.items() for pattern in [name.replace("noderivatives", "noderiv(?:ative)?s")]
+      for opening, end in [("this work is licensed under a", "license"),
+                           ("you accept and agree to be bound by the terms and conditions of this", "public license")]],
+    ("cc0", "cc0|public domain", "the person who associated a work with this deed has dedicated the work to the public domain"),
     ("mit", "mit license", "released under the mit license"),
     ("mit", "free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this"
      " software and associated documentation files"),
     ("bsd", "source and binary forms", "redistribution and use in source and binary forms with or without modification"
      " are permitted provided that the following conditions are met"),
+    ("bsd", "copyright holders and contributors", "this software is provided by the copyright holders and contributors as is and"
+     " any express or implied warranties including but not limited to the implied warranties of merchantability"),
+    ("zlib", "altered source versions", "altered source versions must be plainly marked as such and must not be misrepresented"
+     " as being the original software"),
+    ("boost", "person or organization", "permission is hereby granted free of charge to any person or organization obtaining a"
+     " copy of the software and accompanying documentation covered by this license"),
+    ("epl", "eclipse public license", "the accompanying program is provided under the terms of this eclipse public license"),
     ("isc", "with or without fee", "permission to use copy modify and or distribute this software for any purpose with"
      " or without fee is hereby granted"),
     ("mpl", "mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0"),
@@ -88,7 +118,7 @@ class NoticeIndex:
 
     def __init__(self, documents: dict[str, int], rare_words: int, least_share: float):
         self.least_share = least_share
-        self.notices = [(label, f" {phrase} ".encode(), notice.encode().split()) for label, phrase, notice in NOTICES]
+        self.notices = [(label, re.compile(f" (?:{phrase}) ".encode()), notice.encode().split()) for label, phrase, notice in NOTICES]
         self.postings = defaultdict(list)
         for number, (_, _, words) in enumerate(self.notices):
             rarest = sorted(set(words), key=lambda word: (documents.get(word.decode(), 0), word))[:rare_words]
@@ -109,7 +139,7 @@ class NoticeIndex:
             if count < 2:
                 continue
             window = words[max(begin, 0):begin + len(notice) + 2]
-            if phrase not in b" " + b" ".join(window) + b" ":
+            if not phrase.search(b" " + b" ".join(window) + b" "):
                 continue
             in_place = sum(begin + i >= 0 and words[begin + i:begin + i + 1] == [word] for i, word in enumerate(notice))
             share = in_place / len(notice)
