@@ -95,15 +95,15 @@ def sample_by_language(labelled: DataFrame, id: str, text: str, lang: str, docum
 
 
 def fit_language_filter(labelled: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang",
-                        sample_documents: int = 1000, ngrams: int = 30_000, least_share: float = 0.5,
-                        slot_bits: int = 19) -> LanguageFilter:
+                        sample_documents: int = 1000, least_share: float = 0.5, slot_bits: int = 19) -> LanguageFilter:
     """Fill a filter from labelled documents.
 
     About ``sample_documents`` documents of each language are used.  A
     language holds an n-gram if its relative frequency there is at least
-    ``least_share`` of that in the language that uses it most; of those, its
-    ``ngrams`` most frequent ones go in.  Rows without a letter or without a
-    language are passed over.
+    ``least_share`` of that in the language that uses it most.  The filter has
+    2 ** ``slot_bits`` slots, or more if a language holds so many n-grams that
+    they would fill over a quarter of them.  Rows without a letter or without
+    a language are passed over.
     """
     def start():
         letters = letter_table()
@@ -123,15 +123,14 @@ def fit_language_filter(labelled: DataFrame, id: str = "doc_id", text: str = "te
     counted = map_values(sample, ["language", "size"], F.col("body"), fields, start) \
         .groupBy("language", "code").agg(F.max("size").alias("size"), F.sum("count").alias("count"))
     share = counted.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("language")))
-    typical = share.withColumn("most", F.max("share").over(Window.partitionBy("code"))) \
-        .where(F.col("share") >= least_share * F.col("most"))
-    place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "code"))
-    held = typical.withColumn("place", place).where(F.col("place") <= ngrams).select("language", "size", "code").toArrow()
+    held = share.withColumn("most", F.max("share").over(Window.partitionBy("code"))) \
+        .where(F.col("share") >= least_share * F.col("most")).select("language", "size", "code").toArrow()
 
     size_of = dict(zip(held["language"].to_pylist(), held["size"].to_pylist()))
     languages = sorted(size_of, key=lambda language: (-size_of[language], language))
-    masks = np.zeros((len(languages) // 64 + 1, 1 << slot_bits), np.uint64)
     codes, of = held["code"].to_numpy().view(np.uint64), np.array(held["language"].to_pylist())
+    most = max((int(np.count_nonzero(of == language)) for language in languages), default=0)
+    masks = np.zeros((len(languages) // 64 + 1, 1 << max(slot_bits, (4 * HASHES * most).bit_length())), np.uint64)
     for number, language in enumerate(languages):
         for slot in slots(codes[of == language], masks.shape[1]):
             masks[number // 64, slot] |= np.uint64(1 << number % 64)
