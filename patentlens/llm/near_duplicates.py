@@ -31,6 +31,7 @@ from patentlens.operators.components import component_labels
 BAND_ROWS = 4
 # Most pairs at the very threshold that may share no band.
 MISSED = 1e-9
+# Widest signature; smaller sets get narrower ones.
 SIGNATURE_BITS = 4096
 TILE_SHINGLES = 1_000_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -139,21 +140,32 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
         .select("digest", *KEY, F.explode(F.concat(tiles(-1), tiles(0), tiles(1))).alias("tile"), "block")
 
 
+def bitmap_signatures(sets: list[np.ndarray], largest: int) -> np.ndarray:
+    """One row of bits per set, wide enough for sets of up to ``largest`` shingles."""
+    bits = min(SIGNATURE_BITS, max(64, 1 << int(4 * largest - 1).bit_length()))
+    signatures = np.zeros((len(sets), bits), bool)
+    for row, shingles in zip(signatures, sets, strict=True):
+        row[shingles % np.uint64(bits)] = True
+    return np.packbits(signatures, axis=1).view(np.uint64)
+
+
 def linked_pairs(digests: list[bytes], sets: list[np.ndarray], percent: int) -> list[tuple[bytes, bytes]]:
     """Links that connect all sets of the tile which similar pairs connect."""
     order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), digests[i]))
     digests, sets = [digests[i] for i in order], [sets[i] for i in order]
     sizes = np.array([len(shingles) for shingles in sets])
-    signatures = np.zeros((len(sets), SIGNATURE_BITS), bool)
-    for row, shingles in zip(signatures, sets, strict=True):
-        row[shingles % np.uint64(SIGNATURE_BITS)] = True
-    signatures = np.packbits(signatures, axis=1).view(np.uint64)
     group = np.arange(len(sets))
     links = []
+    begin = stop = 0
     for i in range(len(sets)):
         end = np.searchsorted(sizes, sizes[i] * 100 // percent, "right")
+        if i == stop:
+            # Sets of up to twice this size, and those that they can be similar to.
+            begin, largest = i, 2 * sizes[i]
+            stop = np.searchsorted(sizes, largest)
+            signatures = bitmap_signatures(sets[begin:np.searchsorted(sizes, largest * 100 // percent, "right")], largest)
         others = i + 1 + np.flatnonzero(group[i + 1:end] != group[i])
-        apart = np.bitwise_count(signatures[others] ^ signatures[i]).sum(axis=1, dtype=np.int64)
+        apart = np.bitwise_count(signatures[others - begin] ^ signatures[i - begin]).sum(axis=1, dtype=np.int64)
         both = sizes[others] + sizes[i]
         # Sets that differ in `apart` bits differ in that many shingles at least.
         others = others[(100 + percent) * ((both - apart) // 2) >= percent * both]

@@ -9,7 +9,9 @@ import random
 import re
 import time
 from collections import Counter, defaultdict
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,6 +146,35 @@ def test_near_duplicates(docs, texts, tile, monkeypatch):
     assert len(found) == len(texts)
 
 
+def test_links_among_sets_of_all_sizes():
+    """Short and long sets in one tile, against all pairs."""
+    draw = np.random.default_rng(5)
+    sets = [np.unique(draw.integers(0, 1 << 62, size, dtype=np.uint64)) for size in [1, 1, 2, 3, 5, 9, 20, 33, 70, 400, 3000] for _ in range(4)]
+    sets += [np.unique(np.append(held[len(held) // 12:], draw.integers(0, 1 << 62, extra, dtype=np.uint64))) for held in sets for extra in (0, 1, 5)]
+    links = near_duplicates.linked_pairs([str(i).encode() for i in range(len(sets))], sets, 80)
+
+    def groups(pairs):
+        label = list(range(len(sets)))
+        for a, b in pairs:
+            label = [label[a] if old == label[b] else old for old in label]
+        return {frozenset(i for i, held in enumerate(label) if held == name) for name in label}
+
+    def similar(a, b):
+        both = len(np.intersect1d(sets[a], sets[b]))
+        return 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both)
+    assert all(similar(int(a), int(b)) for a, b in links)
+    assert groups((int(a), int(b)) for a, b in links) == groups(pair for pair in combinations(range(len(sets)), 2) if similar(*pair))
+
+
+def test_many_short_texts_that_are_hardly_alike():
+    """A tile full of sets that no pair links is compared in seconds."""
+    draw = np.random.default_rng(6)
+    sets = [np.unique(draw.integers(0, 60, 21, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for _ in range(8000)]
+    begin = time.monotonic()
+    near_duplicates.linked_pairs([str(i).encode() for i in range(len(sets))], sets, 95)
+    assert time.monotonic() - begin < 30
+
+
 def test_one_row_of_each_near_duplicate_group_stays(spark):
     near, other, third = LONG.replace("word60", "x"), LONG.replace("word", "other"), LONG.replace("word", "third")
     rows = [(1, LONG), (1, LONG), (2, near), (2, other), (None, LONG), (None, third), (None, third), (3, ""), (3, "")]
@@ -205,8 +236,11 @@ def test_each_notice_gives_its_own_label(spark):
     names = {"GNU General Public License": "gpl", "General Public License": "gpl", "GNU Lesser General Public License": "lgpl",
              "GNU Library General Public License": "lgpl", "GNU Affero General Public License": "agpl"}
     rows = [(form.format(name), label) for form in (gnu, "This work is licensed under the {}, version 3.") for name, label in names.items()]
-    # A text that names CC BY-NC also holds the phrase "cc by".
-    rows += [(notice, "cc-by,cc-by-nc" if label == "cc-by-nc" else label) for label, _, notice in NOTICES]
+    # The short code of every such licence holds the phrase "cc by".
+    rows += [(notice, ",".join(sorted({"cc-by", label})) if " cc by" in notice else label) for label, _, notice in NOTICES]
+    commons = "This work is licensed under a Creative Commons Attribution{} License."
+    rows += [(commons.format("-ShareAlike 4.0 International"), "cc-by-sa"), (commons.format(" 3.0 Unported"), "cc-by"),
+             (commons.format("-NonCommercial-NoDerivs 3.0 Unported"), "cc-by-nc-nd"), (commons.format("-NonCommercial 2.5 Generic"), "cc-by-nc")]
     found = licence_labels(spark.createDataFrame(rows, "text string, label string"), id="text").collect()
     assert {r.text: r.labels for r in found} == dict(rows)
 
