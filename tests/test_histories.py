@@ -129,7 +129,7 @@ def test_prior_art_matches_all_pairs(spark, feed):
         doc = rows[-1][2]
         codes = {re.sub(r"\s", "", c["cpcClassificationCode"]).upper() for c in doc.get("cpcClassificationBag") or []
                  if c and c.get("cpcClassificationCode") is not None}
-        apps[app] = (_date(_md(doc).get("filingDate")), codes, _norm(_owner(doc)), set(_norm(_md(doc).get("inventionTitle")).split()))
+        apps[app] = (_date(_md(doc).get("filingDate")), codes, _norm(_owner(doc)).strip(), set(_norm(_md(doc).get("inventionTitle")).split()))
     want = {}
     for app in {r["app_number"] for r in jobs.search_company(spark, folder, 10**9).collect()}:
         filed, codes, owner, words = apps[app]
