@@ -28,3 +28,10 @@ def test_long_watch_lists_find_the_same(spark, sf0001, monkeypatch):
     few = set(map(tuple, match_targets(feed.corpus, feed.targets).collect()))
     monkeypatch.setattr("patentlens.operators.search.MAX_LISTED_KEYS", 3)
     assert set(map(tuple, match_targets(feed.corpus, feed.targets).collect())) == few and few
+
+
+def test_documents_are_not_sorted_before_they_are_dealt_out(spark, sf0001):
+    raw = Feed(spark, sf0001).raw
+    plan = corpus(raw.app_records, raw.search_pages, ["doc"])._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan[plan.index("Exchange hashpartitioning(app_number"):]
+    assert "SortAggregate" in plan and "SortAggregate" not in before_shuffle
