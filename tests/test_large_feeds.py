@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 
+from pyspark.sql import DataFrame
 
 from patentlens.operators.corpus import corpus
 from patentlens.operators.search import match_targets, possible_matches, target_keys
 from patentlens.plans.feed import Feed
+from patentlens.streaming.jobs import stream_new_hits
 
 TARGETS = [("company", "Quorvex Holdings"), ("company", "Belmire Holdings, Inc."), ("company", "Tandril Holdings")]
 
@@ -35,3 +37,10 @@ def test_documents_are_not_sorted_before_they_are_dealt_out(spark, sf0001):
     plan = corpus(raw.app_records, raw.search_pages, ["doc"])._jdf.queryExecution().executedPlan().toString()
     before_shuffle = plan[plan.index("Exchange hashpartitioning(app_number"):]
     assert "SortAggregate" in plan and "SortAggregate" not in before_shuffle
+
+
+def test_stream_batches_are_not_cached(spark, sf0001, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a batch with its documents may not fit in memory")
+    monkeypatch.setattr(DataFrame, "persist", refuse)
+    assert stream_new_hits(spark, sf0001).count() > 0
