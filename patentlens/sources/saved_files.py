@@ -81,12 +81,10 @@ def read_raw_hit_files(saved_files: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.from_json(marked, "array<string>", R.STRICT_JSON).alias("marked"))).alias("pos", "element")) \
         .where(F.col("element.marked").startswith("{")).select("record_id", "kind", "pos", "element.doc")
     # The fields of a search result are those of a received wrapper record.
-    parsed = elements.withColumn("t", R.parse_top(F.col("doc"))) \
-        .withColumn("valid", F.coalesce(R.is_json_object(F.col("t"), F.col("doc")), F.lit(False))) \
-        .withColumn("envelope", F.lit(R.WRAPPER)) \
+    tagged = elements.withColumn("envelope", F.lit(R.WRAPPER)) \
         .withColumn("page_id", F.lit(None).cast("bigint")).withColumn("received_at", F.lit(None).cast("timestamp"))
     tags = F.from_json("doc", ", ".join(f"{t} string" for t in [*TARGET_TAGS.values(), "Search_Target_Technology"]))
-    rows = R.wrapper_fields(parsed).withColumn("tags", tags)
+    rows = R.wrapper_fields(tagged).withColumn("tags", tags)
     target = F.coalesce(*[F.when(F.col("kind") == kind, F.col(f"tags.{tag}")) for kind, tag in TARGET_TAGS.items()],
                         F.lit("Unknown"))
     description = F.when(F.col("kind").isin(DESCRIBED_KINDS), F.col("tags.Search_Target_Technology"))
