@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from patentlens.operators.records import wrapper_records
+from patentlens.operators.search import match_targets, possible_matches, target_keys
 from patentlens.plans.feed import Feed
 
 
@@ -16,3 +17,16 @@ def test_filters_do_not_repeat_the_parsing(spark, sf0001):
     raw = Feed(spark, sf0001).raw
     records = wrapper_records(raw.app_records, raw.search_pages).where(F.col("app_number").isNotNull())
     assert not [line for line in _plan(records).splitlines() if "Filter" in line and "from_json" in line]
+
+
+def test_phrases_stay_within_one_value(spark):
+    # Records made up for the test.
+    docs = [(1, '{"a": "Acme", "b": "Holdings"}'), (2, '{"a": ["x", "ACME, Holdings"]}'), (3, '{"acme holdings": "x", "n": 7}'),
+            (4, '{"a": "say \\"Acme Holdings\\""}'), (5, '{"a": "acme holdings:", "b": "7"}')]
+    records = spark.createDataFrame(docs, "record_id long, doc string").selectExpr(
+        "record_id", "string(record_id) AS app_number", "date'2020-01-01' AS filing_date", "doc")
+    targets = spark.createDataFrame([("company", "Acme Holdings"), ("company", "7")], "kind string, target string")
+    found = {(r["target"], r["record_id"]) for r in match_targets(records, targets).collect()}
+    assert found == {("Acme Holdings", 2), ("Acme Holdings", 4), ("Acme Holdings", 5), ("7", 5)}
+    # The text that was searched decides alone; the document is not needed again.
+    assert "doc" not in possible_matches(records, target_keys(targets), ["any"]).columns
