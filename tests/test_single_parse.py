@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from patentlens.operators.parties import COMPANY_KEY_FRAGMENTS, with_members
 from patentlens.operators.records import wrapper_records
 from patentlens.operators.search import match_targets, possible_matches, target_keys
 from patentlens.plans.feed import Feed
@@ -30,3 +31,11 @@ def test_phrases_stay_within_one_value(spark):
     assert found == {("Acme Holdings", 2), ("Acme Holdings", 4), ("Acme Holdings", 5), ("7", 5)}
     # The text that was searched decides alone; the document is not needed again.
     assert "doc" not in possible_matches(records, target_keys(targets), ["any"]).columns
+
+
+def test_only_members_that_may_be_wanted_are_decoded(spark):
+    # The second key hides its name behind an escape.
+    text = '{"x": {"orgName": "A", "\\u006frgName": "B"}, "city": "C", "orgName": {"y": "orgName"}, "n": 5}'
+    rows = spark.createDataFrame([(text,)], "text string")
+    members = with_members(rows, "m", F.col("text"), COMPANY_KEY_FRAGMENTS).first()["m"]
+    assert [(m["key"], m["value"]) for m in members] == [("orgName", "A"), ("orgName", "B")]
