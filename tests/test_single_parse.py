@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from patentlens.operators.parties import COMPANY_KEY_FRAGMENTS, with_members
 from patentlens.operators.records import wrapper_records
 from patentlens.operators.search import match_targets, possible_matches, target_keys
+from patentlens.plans import jobs
 from patentlens.plans.feed import Feed
 
 
@@ -39,3 +40,8 @@ def test_only_members_that_may_be_wanted_are_decoded(spark):
     rows = spark.createDataFrame([(text,)], "text string")
     members = with_members(rows, "m", F.col("text"), COMPANY_KEY_FRAGMENTS).first()["m"]
     assert [(m["key"], m["value"]) for m in members] == [("orgName", "A"), ("orgName", "B")]
+
+
+def test_clients_are_resolved_before_the_walk(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(jobs, "clients_near_firms", lambda pairs, targets: pairs)
+    assert "from_json" not in _plan(jobs.likely_next_clients(spark, sf0001).where("client <> ''"))
