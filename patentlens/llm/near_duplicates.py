@@ -34,6 +34,8 @@ MISSED = 1e-9
 # Widest signature; smaller sets get narrower ones.
 SIGNATURE_BITS = 4096
 TILE_SHINGLES = 1_000_000
+# Hashes that one task keeps; they take 18 MB, a million would take 131 MB.
+REMEMBERED_WORDS = 100_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,7 +43,7 @@ class WordHashes(dict):
     """Remembered 64-bit hashes of words."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
         self[word] = value = xxh3_64_intdigest(word)
         return value

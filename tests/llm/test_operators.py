@@ -175,6 +175,13 @@ def test_many_short_texts_that_are_hardly_alike():
     assert time.monotonic() - begin < 30
 
 
+def test_tasks_remember_few_word_hashes():
+    hashes = near_duplicates.WordHashes()
+    first = hashes[b"0"]
+    assert max(len(hashes) for i in range(250_000) if hashes[b"%d" % i]) <= 100_001
+    assert hashes[b"0"] == first
+
+
 def test_one_row_of_each_near_duplicate_group_stays(spark):
     near, other, third = LONG.replace("word60", "x"), LONG.replace("word", "other"), LONG.replace("word", "third")
     rows = [(1, LONG), (1, LONG), (2, near), (2, other), (None, LONG), (None, third), (None, third), (3, ""), (3, "")]
