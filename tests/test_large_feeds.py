@@ -42,6 +42,12 @@ def test_documents_are_not_sorted_before_they_are_dealt_out(spark, sf0001):
     assert "SortAggregate" in plan and "SortAggregate" not in before_shuffle
 
 
+def test_documents_are_not_sorted_to_join_their_hits(spark, sf0001):
+    rows = Feed(spark, sf0001).hit_rows("keyword", columns=["doc"])
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_stream_batches_are_not_cached(spark, sf0001, monkeypatch):
     def refuse(*_):
         raise AssertionError("a batch with its documents may not fit in memory")
