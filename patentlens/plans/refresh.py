@@ -32,9 +32,9 @@ class StoredFeed(Feed):
     def corpus(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.run}/corpus")
 
-    @property
-    def all_hits(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.run}/hits")
+    def hits_of_kinds(self, kinds: list[str] | None = None) -> DataFrame:
+        hits = self.spark.read.parquet(f"{self.run}/hits")
+        return hits if kinds is None else hits.where(F.col("kind").isin(kinds))
 
 
 def _write_tables(stored: StoredFeed) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from patentlens.operators.corpus import corpus
 from patentlens.operators.prior_art import prior_art_candidates
-from patentlens.operators.search import match_targets, possible_matches, target_keys
+from patentlens.operators.search import _searched_text, match_targets, possible_matches, target_keys
 from patentlens.plans.feed import Feed
 from patentlens.streaming.jobs import stream_new_hits
 
@@ -48,6 +48,15 @@ def test_documents_are_not_sorted_to_join_their_hits(spark, sf0001):
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
 
 
+def test_keywords_are_searched_without_reading_documents(spark, sf0001, monkeypatch):
+    def text_of(scope):
+        assert scope == "title"
+        return _searched_text(scope)
+    monkeypatch.setattr("patentlens.operators.search._searched_text", text_of)
+    monkeypatch.setattr("patentlens.plans.feed.stored_table", lambda build, *_: build())
+    assert Feed(spark, sf0001).hits(["keyword"]).count() > 0
+
+
 def test_stream_batches_are_not_cached(spark, sf0001, monkeypatch):
     def refuse(*_):
         raise AssertionError("a batch with its documents may not fit in memory")
