@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import DataFrame
 
 from patentlens.operators.corpus import corpus
 from patentlens.operators.prior_art import prior_art_candidates
 from patentlens.operators.search import _searched_text, match_targets, possible_matches, target_keys
 from patentlens.plans.feed import Feed
+from patentlens.plans.pipelines import TABLES
 from patentlens.streaming.jobs import stream_new_hits
 
 TARGETS = [("company", "Quorvex Holdings"), ("company", "Belmire Holdings, Inc."), ("company", "Tandril Holdings")]
@@ -57,6 +59,21 @@ def test_keywords_are_searched_without_reading_documents(spark, sf0001, monkeypa
     assert Feed(spark, sf0001).hits(["keyword"]).count() > 0
 
 
+@pytest.mark.parametrize("kind", ["keyword"])
+def test_no_documents_are_moved_to_join_their_hits(spark, sf0001, kind, monkeypatch):
+    joined = []
+    hit_rows = Feed.hit_rows
+    monkeypatch.setattr(Feed, "hit_rows", lambda *args: joined.append(hit_rows(*args)) or joined[-1])
+    TABLES[kind](Feed(spark, sf0001))
+    assert joined and "doc" not in joined[0].columns
+
+
+def test_long_keyword_lists_give_the_same_table(spark, sf0001, monkeypatch):
+    few = sorted(map(str, TABLES["keyword"](Feed(spark, sf0001)).collect()))
+    monkeypatch.setattr("patentlens.operators.search.MAX_LISTED_KEYS", 3)
+    assert sorted(map(str, TABLES["keyword"](Feed(spark, sf0001)).collect())) == few and few
+
+
 def test_stream_batches_are_not_cached(spark, sf0001, monkeypatch):
     def refuse(*_):
         raise AssertionError("a batch with its documents may not fit in memory")
