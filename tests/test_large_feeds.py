@@ -59,7 +59,7 @@ def test_keywords_are_searched_without_reading_documents(spark, sf0001, monkeypa
     assert Feed(spark, sf0001).hits(["keyword"]).count() > 0
 
 
-@pytest.mark.parametrize("kind", ["keyword"])
+@pytest.mark.parametrize("kind", ["keyword", "firm"])
 def test_no_documents_are_moved_to_join_their_hits(spark, sf0001, kind, monkeypatch):
     joined = []
     hit_rows = Feed.hit_rows
