@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from patentlens.operators.corpus import corpus
 from patentlens.operators.prior_art import prior_art_candidates
 from patentlens.operators.search import _searched_text, match_targets, possible_matches, target_keys
+from patentlens.plans import jobs
 from patentlens.plans.feed import Feed
 from patentlens.plans.pipelines import TABLES
 from patentlens.streaming.jobs import stream_new_hits
@@ -74,6 +75,18 @@ def test_long_keyword_lists_give_the_same_table(spark, sf0001, monkeypatch):
     assert sorted(map(str, TABLES["keyword"](Feed(spark, sf0001)).collect())) == few and few
 
 
+def test_applications_are_written_without_sorting_documents(spark, sf0001, tmp_path, monkeypatch):
+    open_files = []
+    publish = jobs.S.publish
+
+    def publish_noting(*args):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return publish(*args)
+    monkeypatch.setattr(jobs.S, "publish", publish_noting)
+    assert jobs.ingest_applications(spark, sf0001, str(tmp_path)).count() > 0
+    assert open_files == [2] and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_stream_batches_are_not_cached(spark, sf0001, monkeypatch):
     def refuse(*_):
         raise AssertionError("a batch with its documents may not fit in memory")
