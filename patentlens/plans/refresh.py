@@ -16,6 +16,7 @@ from patentlens.operators.corpus import corpus, refresh_corpus
 from patentlens.operators.search import match_targets
 from patentlens.plans.feed import CORPUS_PAYLOAD, Feed, numbered_hits
 from patentlens.plans.pipelines import TABLES
+from patentlens.session import intermediates_removed, materialize
 from patentlens.sources.sinks import TARGET_COLUMN
 
 TARGET = ["kind", "target"]
@@ -46,7 +47,10 @@ def write_full_version(feed: Feed, records: DataFrame, run: str) -> None:
     """Corpus, hits and per-target tables of ``records``."""
     stored = StoredFeed(feed, run)
     corpus(records, feed.raw.search_pages, CORPUS_PAYLOAD).write.parquet(f"{run}/corpus")
-    numbered_hits(match_targets(stored.corpus, feed.targets), feed.targets).write.parquet(f"{run}/hits")
+    with intermediates_removed(feed.spark):
+        # Written once, as counting the hits per target and numbering them both read them.
+        found = materialize(match_targets(stored.corpus, feed.targets), "matches")
+        numbered_hits(found, feed.targets).write.parquet(f"{run}/hits")
     _write_tables(stored)
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from patentlens.operators.corpus import CURRENT_COLUMNS, corpus
 from patentlens.plans import jobs
 from patentlens.plans.corpus_store import feed_files, received_since
-from patentlens.plans.feed import Feed
+from patentlens.plans.feed import Feed, numbered_hits
 from patentlens.plans.pipelines import TABLES
-from patentlens.plans.refresh import read_version
+from patentlens.plans.refresh import read_version, write_full_version
 from tests.compare import diff, normalised_rows
 
 
@@ -54,6 +54,18 @@ def test_refresh_equals_full_rebuild(spark, which, request, tmp_path):
     assert files == sorted((p, p.stat().st_mtime_ns) for p in tmp_path.rglob("*"))
 
 
+def test_a_full_version_is_searched_once(spark, sf0001, tmp_path, monkeypatch):
+    searched = []
+
+    def numbered(matches, targets):
+        searched.append("doc" in matches._jdf.queryExecution().optimizedPlan().toString())
+        return numbered_hits(matches, targets)
+    monkeypatch.setattr("patentlens.plans.refresh.numbered_hits", numbered)
+    feed = Feed(spark, sf0001)
+    write_full_version(feed, feed.raw.app_records, str(tmp_path / "run"))
+    assert searched == [False]
+
+
 def test_new_files_are_merged_into_the_stored_corpus(spark, sf0001, tmp_path):
     records = spark.read.parquet(f"{sf0001}/app_records.parquet")
     pages = spark.read.parquet(f"{sf0001}/search_pages.parquet")
